@@ -1,0 +1,65 @@
+"""Hash buckets of terms, equal to those of Spark ML's ``HashingTF``.
+
+``HashingTF`` places a term in bucket ``murmur3_32(utf8(term), seed 42) mod n``
+with the standard x86 MurmurHash3.  Spark SQL's ``hash()`` uses an older
+variant that treats trailing bytes differently, so it cannot stand in.  The
+bucket is therefore computed in Python, vectorised per Arrow batch and applied
+to distinct terms only.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_MASK = 0xFFFFFFFF
+_C1 = 0xCC9E2D51
+_C2 = 0x1B873593
+
+
+def _rotl(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & _MASK
+
+
+def _mix_k(k: int) -> int:
+    k = (k * _C1) & _MASK
+    k = _rotl(k, 15)
+    return (k * _C2) & _MASK
+
+
+def murmur3_32(data: bytes, seed: int = 42) -> int:
+    """Standard MurmurHash3 x86 32-bit of ``data``, as a signed integer."""
+    h = seed & _MASK
+    n = len(data)
+    aligned = n - n % 4
+    for i in range(0, aligned, 4):
+        h ^= _mix_k(int.from_bytes(data[i:i + 4], "little"))
+        h = _rotl(h, 13)
+        h = (h * 5 + 0xE6546B64) & _MASK
+    tail = data[aligned:]
+    if tail:
+        h ^= _mix_k(int.from_bytes(tail, "little"))
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & _MASK
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & _MASK
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+def term_bucket_value(term: str, num_buckets: int) -> int:
+    return murmur3_32(term.encode("utf-8")) % num_buckets
+
+
+def term_bucket(term: Column, num_buckets: int) -> Column:
+    """Bucket of each term, as ``HashingTF(numFeatures=num_buckets)`` would place it."""
+
+    @F.pandas_udf("int")
+    def _bucket(terms: pd.Series) -> pd.Series:
+        uniq = pd.unique(terms)
+        lookup = {t: term_bucket_value(t, num_buckets) for t in uniq if t is not None}
+        return terms.map(lookup).astype("Int32")
+
+    return _bucket(term)
