@@ -48,3 +48,19 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     """
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
+
+
+# Target rows per partition of model-training inputs.  Iterative learners run
+# one job per iteration; tiny partitions only add scheduling overhead.
+TRAINING_ROWS_PER_PARTITION = 50_000
+
+
+def sized_for_training(df: DataFrame, rows: int, rows_per_partition: int = TRAINING_ROWS_PER_PARTITION) -> DataFrame:
+    """Repartition ``df`` (of ``rows`` rows) so each partition holds about ``rows_per_partition``."""
+    n = max(2, -(-rows // rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    if n < current:
+        return df.coalesce(n)
+    if n > current:
+        return df.repartition(n)
+    return df
