@@ -221,3 +221,257 @@ def label_changes_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     return vote_state.label_changes_after_refresh(
         _reviews(spark, data_dir), tables.read_vote_snapshots(spark, data_dir)
     )
+
+
+# --- features and models -----------------------------------------------------
+
+def _experiment_rows(spark: SparkSession, data_dir: str, with_sentiment: bool = False) -> DataFrame:
+    from plaudit.plans import experiments
+
+    lex = tables.read_lexicon(spark, data_dir) if with_sentiment else None
+    mods = tables.read_modifiers(spark, data_dir) if with_sentiment else None
+    return experiments.experiment_rows(_reviews(spark, data_dir), lexicon=lex, modifiers=mods)
+
+
+def _results_dir(spark: SparkSession, data_dir: str) -> str:
+    from plaudit.plans.scoring import model_dir
+
+    return model_dir(spark, data_dir, "results")
+
+
+def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default feature chain (TF-IDF, style numbers, scaling) fitted on the training side.
+
+    The fitted featurizer is saved for later scoring; the result lists every
+    labelled review's non-zero scaled features.
+    """
+    from plaudit.functions.vectors import vector_entries
+    from plaudit.plans import experiments, features
+    from plaudit.session import work_dir
+
+    spec = features.FeatureSpec(vectorizer="tfidf", reduction="none")
+    rows = _experiment_rows(spark, data_dir)
+    featurizer = features.fit_featurizer(experiments.train_side(rows), spec)
+    path = work_dir(spark, "featurizer")
+    featurizer.save(path)
+    saved = features.Featurizer.load(path)
+    scored = saved.transform(rows).select("review_id", "side", F.inline(vector_entries(F.col("features"))))
+    return scored.select("review_id", "side", F.col("index").alias("feature_index"), "value")
+
+
+_CLASSIFIER_COLUMNS = ("classifier", "tp", "tn", "fp", "fn", "total", "accuracy", "precision", "recall",
+                       "f1", "auc_label", "auc_score")
+
+
+def _single_classifier(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    from plaudit.plans import experiments, features
+
+    rows = _experiment_rows(spark, data_dir)
+    spec = features.FeatureSpec(vectorizer="tfidf", reduction="none")
+    run = experiments.run_cell(spark, rows, name, spec, classifiers=(name,))
+    return run.rows.select(*_CLASSIFIER_COLUMNS)
+
+
+def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _single_classifier(spark, data_dir, "logistic_regression")
+
+
+def naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _single_classifier(spark, data_dir, "naive_bayes")
+
+
+def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _single_classifier(spark, data_dir, "random_forest")
+
+
+def gradient_boost(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _single_classifier(spark, data_dir, "gradient_boost")
+
+
+def linear_svc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _single_classifier(spark, data_dir, "linear_svc")
+
+
+_CV_SCHEMA = (
+    "grid_a double, grid_b double, mean_cv_auc double, chosen boolean, tp bigint, tn bigint, fp bigint, "
+    "fn bigint, total bigint, accuracy double, precision double, recall double, f1 double, "
+    "auc_label double, auc_score double"
+)
+
+
+def _tuned_classifier(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    from plaudit.plans import classifiers, experiments, features
+
+    rows = _experiment_rows(spark, data_dir)
+    spec = features.FeatureSpec(vectorizer="tfidf", reduction="none")
+    run = experiments.run_cell(spark, rows, name, spec, classifiers=(name,))
+    metrics_row = run.rows.first().asDict()
+    table = classifiers.cv_rows(run.models[name], metrics_row)
+    return spark.createDataFrame(table, _CV_SCHEMA)
+
+
+def logistic_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tuned_classifier(spark, data_dir, "logistic_cv")
+
+
+def random_forest_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tuned_classifier(spark, data_dir, "random_forest_cv")
+
+
+def chi_square_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 500 assembled features (term counts and style numbers) most dependent on the label."""
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.feature import VectorAssembler
+    from plaudit.plans import chisq, features
+
+    spec = features.FeatureSpec(vectorizer="countvectorizer", reduction="none")
+    labeled = features.prepare(_labeled(spark, data_dir), spec)
+    text_stage = features.fit_text(labeled, spec)
+    assembled = VectorAssembler(inputCols=features.assembler_inputs(spec), outputCol="assembled").transform(
+        text_stage.transform(labeled)
+    )
+    table = chisq.chi_square_table(assembled, "assembled", "label")
+    return chisq.ranked_selection(table, spec.chi_k)
+
+
+def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Term-count vectors of labelled reviews projected on their top 500 principal axes."""
+    from pyspark.ml.functions import vector_to_array
+    from plaudit.plans import features
+    from plaudit.plans.pca import PrincipalComponents
+
+    spec = features.FeatureSpec(vectorizer="countvectorizer", reduction="none")
+    labeled = features.prepare(_labeled(spark, data_dir), spec)
+    with_text = features.fit_text(labeled, spec).transform(labeled).select("review_id", "text_vec")
+    model = PrincipalComponents(spec.pca_k, "text_vec", "pca_vec").fit(with_text)
+    projected = model.transform(with_text)
+    return projected.select("review_id", F.posexplode(vector_to_array(F.col("pca_vec"))).alias("component", "value"))
+
+
+def word2vec_review_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean skip-gram word vector of each labelled review's tokens."""
+    from pyspark.ml.functions import vector_to_array
+    from plaudit.plans import features
+
+    spec = features.FeatureSpec(vectorizer="word2vec", reduction="none")
+    labeled = features.prepare(_labeled(spark, data_dir), spec)
+    vecs = features.fit_text(labeled, spec).transform(labeled)
+    return vecs.select("review_id", vector_to_array(F.col("text_vec")).alias("vector"))
+
+
+def _cell(spark: SparkSession, data_dir: str, experiment: str) -> DataFrame:
+    from plaudit.plans import experiments
+
+    rows = _experiment_rows(spark, data_dir)
+    path = _results_dir(spark, data_dir)
+    run = experiments.run_cell(spark, rows, experiment, experiments.cell_spec(experiment), results_path=path)
+    return run.rows
+
+
+def tfidf_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cell(spark, data_dir, "tfidf_models")
+
+
+def tfidf_pca_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cell(spark, data_dir, "tfidf_pca_models")
+
+
+def tfidf_chisq_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cell(spark, data_dir, "tfidf_chisq_models")
+
+
+def counts_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cell(spark, data_dir, "counts_models")
+
+
+def counts_pca_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cell(spark, data_dir, "counts_pca_models")
+
+
+def counts_chisq_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cell(spark, data_dir, "counts_chisq_models")
+
+
+def ngram_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cell(spark, data_dir, "ngram_models")
+
+
+def ngram_pca_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cell(spark, data_dir, "ngram_pca_models")
+
+
+def ngram_chisq_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cell(spark, data_dir, "ngram_chisq_models")
+
+
+def word2vec_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cell(spark, data_dir, "word2vec_models")
+
+
+def word2vec_pca_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cell(spark, data_dir, "word2vec_pca_models")
+
+
+def word2vec_chisq_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cell(spark, data_dir, "word2vec_chisq_models")
+
+
+def tfidf_sentiment_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF and style numbers plus sentiment scores and the author's indicator vector."""
+    from dataclasses import replace
+    from plaudit.plans import experiments
+
+    rows = _experiment_rows(spark, data_dir, with_sentiment=True)
+    spec = replace(experiments.cell_spec("tfidf_models"), with_sentiment=True, with_author=True)
+    run = experiments.run_cell(spark, rows, "tfidf_sentiment_models", spec,
+                               classifiers=experiments.GRID_CLASSIFIERS,
+                               results_path=_results_dir(spark, data_dir))
+    return run.rows
+
+
+def helpfulness_experiment_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All twelve published cells; cells already in the results table are not re-run."""
+    from plaudit.plans import experiments
+
+    rows = _experiment_rows(spark, data_dir)
+    return experiments.run_grid(spark, rows, _results_dir(spark, data_dir))
+
+
+def best_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    from plaudit.plans import experiments
+
+    return experiments.best_experiment(helpfulness_experiment_grid(spark, data_dir))
+
+
+def score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out reviews scored by the saved best model (trained and saved first if missing)."""
+    from plaudit.plans import experiments, scoring
+
+    reviews_df = _reviews(spark, data_dir)
+    model = scoring.ensure_model(spark, reviews_df, scoring.model_dir(spark, data_dir))
+    test = experiments.test_side(experiments.experiment_rows(reviews_df))
+    scored = model.score(test)
+    return scored.select("review_id", F.col("label").cast("int").alias("label"), "prediction", "score")
+
+
+def rank_unvoted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unvoted reviews scored by the saved model and ranked within each product; written as a table."""
+    from plaudit.plans import scoring
+    from plaudit.session import work_dir
+
+    reviews_df = _reviews(spark, data_dir)
+    model = scoring.ensure_model(spark, reviews_df, scoring.model_dir(spark, data_dir))
+    ranked = scoring.rank_unvoted(model, reviews_df)
+    path = work_dir(spark, "ranked_unvoted")
+    ranked.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("item_id", "review_id", "score", "rank")
+
+
+def per_category_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published best configuration run separately for every enabled category."""
+    from plaudit.plans import experiments
+
+    sources = tables.read_category_sources(spark, data_dir)
+    return experiments.per_category_runs(
+        spark, _reviews(spark, data_dir), sources, _results_dir(spark, data_dir) + "-by-category"
+    )

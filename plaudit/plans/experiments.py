@@ -169,3 +169,60 @@ def best_experiment(grid: DataFrame) -> DataFrame:
     ).limit(1)
     return best.select("experiment", "vectorizer", "reduction", "classifier", "accuracy", "precision",
                        "recall", "f1", "total")
+
+
+PER_CATEGORY_SCHEMA = (
+    "category string, kept bigint, class_balance double, tp bigint, tn bigint, fp bigint, fn bigint, "
+    "total bigint, accuracy double, precision double, recall double, f1 double, auc_label double, auc_score double"
+)
+
+
+def _constant_prediction(rows: DataFrame) -> dict:
+    """Metrics when the training side cannot train a classifier (empty or a single label).
+
+    Every test review is predicted as the training side's majority label
+    (0 when there is no training review), scored by the training positive share.
+    """
+    from plaudit.operators import metrics as metric_ops
+
+    train = train_side(rows)
+    stats = train.agg(F.count("*").alias("n"), F.avg("label").alias("share")).first()
+    share = float(stats["share"]) if stats["n"] else 0.0
+    pred = 1 if share > 0.5 else 0
+    test = test_side(rows).select("label", F.lit(pred).alias("prediction"), F.lit(share).alias("score"))
+    return metric_ops.metrics_row(test).first().asDict()
+
+
+def per_category_runs(spark: SparkSession, reviews: DataFrame, category_sources: DataFrame,
+                      results_path: str, spec: feat.FeatureSpec | None = None) -> DataFrame:
+    """Run TF-IDF, chi-square selection and boosted trees separately for each enabled category.
+
+    Only categories enabled in ``category_sources`` are read.  Each category's
+    reviews are labelled, split and featurised on their own; sides are the
+    same as in the global split because they depend only on the review id.
+    """
+    spec = spec or cell_spec("tfidf_chisq_models")
+    enabled = [r[0] for r in category_sources.where(F.col("enabled")).select("category").distinct().collect()]
+    out = []
+    for category in sorted(enabled):
+        rows = experiment_rows(reviews.where(F.col("category") == category))
+        counts = rows.agg(
+            F.count("*").alias("kept"),
+            F.count_if((F.col("side") == "train") & (F.col("label") == 1)).alias("train_pos"),
+            F.count_if((F.col("side") == "train") & (F.col("label") == 0)).alias("train_neg"),
+        ).first()
+        if counts["kept"] == 0:
+            rows.unpersist()
+            continue
+        if counts["train_pos"] and counts["train_neg"]:
+            run = run_cell(spark, rows, f"per_category_{category}", spec, classifiers=("gradient_boost",))
+            m = run.rows.first().asDict()
+        else:
+            m = _result_row(f"per_category_{category}", spec, "gradient_boost", _constant_prediction(rows))
+        m["experiment"] = f"per_category_{category}"
+        results.write_results(spark.createDataFrame([m], results.RESULT_SCHEMA), results_path)
+        out.append({"category": category, "kept": counts["kept"], **{
+            k: m[k] for k in ("class_balance", "tp", "tn", "fp", "fn", "total", "accuracy", "precision",
+                              "recall", "f1", "auc_label", "auc_score")}})
+        rows.unpersist()
+    return spark.createDataFrame(out, PER_CATEGORY_SCHEMA)
