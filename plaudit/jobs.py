@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from plaudit.operators import approx, metrics, reports, reviews, sentiment, split, terms, vote_state
 from plaudit.operators import features as feature_rows
+from plaudit.session import materialize
 from plaudit.sources import tables
 
 
@@ -53,10 +54,10 @@ def lexicon_valence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valence_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = _reviews(spark, data_dir)
-    val = sentiment.lexicon_valence(r, tables.read_lexicon(spark, data_dir))
-    ratings = reviews.distinct_reviews(r, {"rating": F.col("overall")})
-    return ratings.join(val, "review_id").groupBy("rating").agg(
+    val = sentiment.lexicon_valence(
+        _reviews(spark, data_dir), tables.read_lexicon(spark, data_dir), carry={"rating": F.col("overall")}
+    )
+    return val.groupBy("rating").agg(
         F.count("*").alias("reviews"),
         F.count_if(F.col("matched") > 0).alias("with_matches"),
         F.avg("valence_sum").alias("mean_valence_sum"),
@@ -103,7 +104,8 @@ def duplicate_review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_text_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.split_text_leakage(split.with_side(_labeled(spark, data_dir)))
+    labeled = _labeled(spark, data_dir).select("review_id", "text", "label")
+    return reports.split_text_leakage(materialize(split.with_side(labeled)))
 
 
 def top_helpful_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +149,7 @@ def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    labeled = _labeled(spark, data_dir)
+    labeled = materialize(_labeled(spark, data_dir).select("review_id", "text"))
     return terms.count_vector_rows(labeled, terms.term_vocabulary(labeled))
 
 
@@ -183,7 +185,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    labeled = _labeled(spark, data_dir)
+    labeled = materialize(_labeled(spark, data_dir).select("review_id", "text", "rating"))
     return feature_rows.scaled_rows(feature_rows.assembled_rows(labeled), labeled)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from plaudit.functions import style, votes
 from plaudit.operators import ranking, terms
+from plaudit.session import materialize
 
 STYLE_FEATURES = ("rating_flag", *style.STYLE_COUNT_COLUMNS, *style.STYLE_RATIO_COLUMNS)
 
@@ -27,8 +28,9 @@ def author_index(labeled: DataFrame) -> DataFrame:
 
 def author_one_hot(labeled: DataFrame) -> DataFrame:
     """Author of each kept review as an indicator position over all authors but the last."""
+    labeled = materialize(labeled.select("review_id", "reviewer_id"))
     index = author_index(labeled)
-    k = index.select(F.count("*")).scalar()
+    k = labeled.select(F.count_distinct("reviewer_id")).scalar()
     joined = labeled.select("review_id", "reviewer_id").join(index, "reviewer_id")
     idx = F.col("author_index").cast("int")
     return joined.select(
@@ -57,7 +59,8 @@ def style_rows(labeled: DataFrame, offset) -> DataFrame:
 
 def assembled_rows(labeled: DataFrame, vocab_size: int = 5000, min_docs: int = 5) -> DataFrame:
     """Term counts over the fitted vocabulary, then the ten style numbers."""
-    vocab = terms.term_vocabulary(labeled, vocab_size, min_docs)
+    labeled = materialize(labeled.select("review_id", "text", "rating"))
+    vocab = materialize(terms.term_vocabulary(labeled, vocab_size, min_docs))
     width_text = vocab.select(F.count("*")).scalar()
     counts = terms.count_vector_rows(labeled, vocab).select(
         "review_id", F.col("term_index").alias("feature_index"), F.col("count").alias("value")
@@ -86,6 +89,7 @@ def feature_deviations(rows: DataFrame, documents: DataFrame) -> DataFrame:
 
 def scaled_rows(rows: DataFrame, documents: DataFrame) -> DataFrame:
     """Each value divided by its feature's deviation over ``documents`` (0 when that is 0)."""
+    rows = materialize(rows)
     sd = feature_deviations(rows, documents)
     # One row per feature: bounded by the feature width.
     out = rows.join(F.broadcast(sd), "feature_index", "left")

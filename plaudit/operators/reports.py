@@ -220,20 +220,17 @@ def item_review_summary(reviews: DataFrame, rule: LabelRule = DEFAULT_RULE) -> D
             **_vote_flags(rule),
         },
     )
-    # Most frequent category per item (ties: smaller name), from (item, category) counts.
-    cat_counts = per_review.groupBy("item_id", "category").count()
-    top_cat = cat_counts.groupBy("item_id").agg(
-        F.min_by("category", F.struct((-F.col("count")).alias("n"), F.col("category"))).alias("category")
-    )
     aggs = _kept_helpful_aggs(rule)
     summary = per_review.groupBy("item_id").agg(
+        # Most frequent category; ``deterministic`` breaks ties by the smaller name.
+        F.mode("category", True).alias("category"),
         F.count("*").alias("reviews"),
         F.count_distinct("reviewer_id").alias("reviewers"),
         F.avg("rating").alias("mean_rating"),
         aggs[0], aggs[1], aggs[2],
         F.coalesce(F.sum("total_votes"), F.lit(0)).cast("bigint").alias("votes"),
     )
-    return summary.join(top_cat, "item_id").select(
+    return summary.select(
         "item_id", "category", "reviews", "reviewers", "mean_rating", "voted", "votes", "kept",
         F.try_divide(F.col("helpful").cast("double"), F.col("kept")).alias("helpful_share"),
     )

@@ -45,12 +45,17 @@ def _token_valences(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     return joined.withColumn("valence", F.coalesce("_v1", "_v2")).drop("_k1", "_k2", "_v1", "_v2")
 
 
-def lexicon_valence(reviews: DataFrame, lexicon: DataFrame, alpha: float = COMPOUND_ALPHA) -> DataFrame:
-    """Matched tokens, summed valence and compound score of each distinct review."""
-    docs = distinct_reviews(reviews, {"tokens": text.whitespace_tokens(F.col("review_text"))})
-    tokens = docs.select("review_id", F.explode_outer("tokens").alias("token"))
+def lexicon_valence(reviews: DataFrame, lexicon: DataFrame, alpha: float = COMPOUND_ALPHA,
+                    carry: dict[str, Column] | None = None) -> DataFrame:
+    """Matched tokens, summed valence and compound score of each distinct review.
+
+    ``carry`` adds per-review columns (computed from the raw row) to the result.
+    """
+    carry = carry or {}
+    docs = distinct_reviews(reviews, {"tokens": text.whitespace_tokens(F.col("review_text")), **carry})
+    tokens = docs.select("review_id", *carry, F.explode_outer("tokens").alias("token"))
     scored = _token_valences(tokens, lexicon)
-    per_review = scored.groupBy("review_id").agg(
+    per_review = scored.groupBy("review_id", *carry).agg(
         F.count("valence").alias("matched"),
         F.coalesce(F.sum("valence"), F.lit(0.0)).alias("valence_sum"),
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from plaudit.functions import hashing, text
 from plaudit.operators.reviews import distinct_reviews
+from plaudit.session import materialize
 
 
 def review_tokens(reviews: DataFrame) -> DataFrame:
@@ -90,6 +91,7 @@ def tfidf_rows(hashed: DataFrame, documents: DataFrame, min_doc_freq: int = 5) -
     ``N`` is the number of ``documents``; df comes from ``hashed`` restricted
     to those documents, so fitting on a training side is a matter of passing it.
     """
+    hashed = materialize(hashed)
     fit_rows = hashed.join(documents.select("review_id"), "review_id", "left_semi")
     n_docs = documents.select(F.count("*")).scalar()
     df_table = fit_rows.groupBy("bucket").agg(F.count("*").alias("df"))
@@ -109,8 +111,8 @@ def ngram_count_vector_rows(labeled: DataFrame, vocab_size: int = 2500) -> DataF
     """Counts of the top unigrams, then the top bigrams (index offset by the unigram vocabulary size)."""
     toks = labeled.select("review_id", text.tokenize(F.col("text")).alias("unigrams"))
     grams = toks.select("review_id", "unigrams", text.bigrams(F.col("unigrams")).alias("bigrams"))
-    uni_tf = term_frequencies(grams, "unigrams", "ngram")
-    bi_tf = term_frequencies(grams, "bigrams", "ngram")
+    uni_tf = materialize(term_frequencies(grams, "unigrams", "ngram"))
+    bi_tf = materialize(term_frequencies(grams, "bigrams", "ngram"))
     uni_vocab = fit_vocabulary(uni_tf, vocab_size, 1, "ngram")
     bi_vocab = fit_vocabulary(bi_tf, vocab_size, 1, "ngram")
     n_uni = uni_vocab.select(F.count("*")).scalar()
@@ -129,9 +131,9 @@ def top_terms_by_label(labeled: DataFrame, k: int = 20, stop_words=text.DEFAULT_
         "review_id", "label",
         F.array_distinct(text.remove_stop_words(text.tokenize(F.col("text")), stop_words)).alias("terms"),
     )
-    per_label = docs.select("label", F.explode("terms").alias("term")).groupBy("label", "term").agg(
+    per_label = materialize(docs.select("label", F.explode("terms").alias("term")).groupBy("label", "term").agg(
         F.count("*").alias("reviews")
-    )
+    ))
     label_sizes = labeled.groupBy("label").agg(F.count("*").alias("n"))
     parts = []
     for lab in (0, 1):

@@ -37,46 +37,49 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def merged_votes(reviews: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Current votes of every distinct review: from its latest snapshot, else from the archive."""
-    archived = vote_helpfulness(reviews).select("review_id", "helpful_votes", "total_votes")
+def refreshed_votes(reviews: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Archived and current votes of every distinct review, in one table.
+
+    Current votes come from the review's latest valid snapshot when it has
+    one, else from the archive.  Snapshots of reviews the archive does not
+    hold fall away in the left join.
+    """
+    archived = vote_helpfulness(reviews).select(
+        "review_id", F.col("helpful_votes").alias("old_helpful"), F.col("total_votes").alias("old_total"))
     latest = latest_snapshots(snapshots).select(
         "review_id",
         F.col("helpful_votes").alias("s_helpful"),
         F.col("total_votes").alias("s_total"),
         F.col("observed_at").alias("as_of"),
     )
-    # Snapshots of reviews the archive does not hold fall away in the left join.
     joined = archived.join(latest, "review_id", "left")
     has = F.col("as_of").isNotNull()
     return joined.select(
-        "review_id",
-        F.when(has, F.col("s_helpful")).otherwise(F.col("helpful_votes")).alias("helpful_votes"),
-        F.when(has, F.col("s_total")).otherwise(F.col("total_votes")).alias("total_votes"),
+        "review_id", "old_helpful", "old_total",
+        F.when(has, F.col("s_helpful")).otherwise(F.col("old_helpful")).alias("helpful_votes"),
+        F.when(has, F.col("s_total")).otherwise(F.col("old_total")).alias("total_votes"),
         "as_of",
         F.when(has, F.lit("snapshot")).otherwise(F.lit("review")).alias("source"),
     )
 
 
+def merged_votes(reviews: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Current votes of every distinct review: from its latest snapshot, else from the archive."""
+    return refreshed_votes(reviews, snapshots).select("review_id", "helpful_votes", "total_votes", "as_of", "source")
+
+
 def label_changes_after_refresh(reviews: DataFrame, snapshots: DataFrame, rule: LabelRule = DEFAULT_RULE) -> DataFrame:
     """Reviews whose helpfulness label (null when not kept) changes with refreshed counts."""
-    old = vote_helpfulness(reviews).select(
-        "review_id", F.col("total_votes").alias("old_total"), F.col("helpfulness").alias("old_share")
-    )
-    new = merged_votes(reviews, snapshots).select(
-        "review_id",
-        F.col("total_votes").alias("new_total"),
-        votes.helpfulness(F.col("helpful_votes"), F.col("total_votes")).alias("new_share"),
-    )
 
-    def label(total, share):
+    def label(helpful, total):
+        share = votes.helpfulness(helpful, total)
         return F.when(total >= rule.min_votes, votes.threshold_label(share, rule.threshold))
 
-    both = old.join(new, "review_id")
+    both = refreshed_votes(reviews, snapshots)
     out = both.select(
         "review_id",
-        label(F.col("old_total"), F.col("old_share")).alias("old_label"),
-        label(F.col("new_total"), F.col("new_share")).alias("new_label"),
-        "old_total", "new_total",
+        label(F.col("old_helpful"), F.col("old_total")).alias("old_label"),
+        label(F.col("helpful_votes"), F.col("total_votes")).alias("new_label"),
+        "old_total", F.col("total_votes").alias("new_total"),
     )
     return out.where(~F.col("old_label").eqNullSafe(F.col("new_label")))

@@ -39,6 +39,19 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(base, "plaudit", purpose, uuid.uuid4().hex)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back from there.
+
+    Used where one intermediate feeds several branches of a job: the branches
+    read the checkpointed rows instead of each re-scanning and re-shuffling
+    the input, and a lost executor only costs re-reading those files.  The
+    result keeps the input's partitioning, so a following aggregation on the
+    same key does not shuffle again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it has at most ``limit`` rows.
 
