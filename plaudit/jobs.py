@@ -477,3 +477,15 @@ def per_category_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.per_category_runs(
         spark, _reviews(spark, data_dir), sources, _results_dir(spark, data_dir) + "-by-category"
     )
+
+
+def reviewer_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors whose display names differ only by case or surrounding spaces."""
+    return reports.reviewer_name_variants(_reviews(spark, data_dir))
+
+
+def helpfulness_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the saved model's scores match the observed helpful share on the test side."""
+    from plaudit.plans import scoring
+
+    return scoring.calibration(score_reviews(spark, data_dir))

@@ -297,3 +297,21 @@ def top_helpful_per_item(labeled: DataFrame, k: int = 3) -> DataFrame:
         "item_id", order, k, salt_key="review_id",
     )
     return top.select("item_id", "rank", "review_id", "helpfulness", "total_votes")
+
+
+def reviewer_name_variants(reviews: DataFrame) -> DataFrame:
+    """Display names of one author that differ only by letter case or surrounding spaces.
+
+    One row per author and exact name, for authors with at least two exact
+    names sharing one normalised form (lower case, trimmed): the name, the
+    normalised form, the reviews written under it and the number of exact
+    variants of that form.  No author's names are collected into one value.
+    """
+    per_review = distinct_reviews(reviews.where(F.col("reviewer_name").isNotNull()), ["reviewer_id", "reviewer_name"])
+    names = per_review.groupBy("reviewer_id", "reviewer_name").agg(F.count("*").alias("reviews")).withColumn(
+        "normalised", F.lower(F.trim(F.col("reviewer_name")))
+    )
+    forms = names.groupBy("reviewer_id", "normalised").agg(F.count("*").alias("variants")).where(F.col("variants") >= 2)
+    return names.join(forms, ["reviewer_id", "normalised"]).select(
+        "reviewer_id", "reviewer_name", "normalised", "reviews", "variants"
+    )

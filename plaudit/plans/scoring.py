@@ -103,3 +103,28 @@ def rank_unvoted(model: SavedModel, reviews: DataFrame) -> DataFrame:
 
     scored = model.score(unvoted_reviews(reviews)).select("item_id", "review_id", "score")
     return rank_within_groups(scored, "item_id", [F.col("score").desc(), F.col("review_id").asc()])
+
+
+CALIBRATION_BINS = 10
+
+
+def calibration(scored: DataFrame, bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Scores cut into equal-width bins: reviews, mean score and observed helpful share per bin.
+
+    ``scored`` holds ``label`` and ``score``; every bin from 0 to ``bins - 1``
+    is listed, empty ones with zero reviews and null means.
+    """
+    b = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int")
+    aggs, cells = [], []
+    for i in range(bins):
+        inside = b == i
+        aggs += [
+            F.count_if(inside).alias(f"n{i}"),
+            F.avg(F.when(inside, F.col("score"))).alias(f"s{i}"),
+            F.avg(F.when(inside, F.col("label").cast("double"))).alias(f"y{i}"),
+        ]
+        cells.append(F.struct(
+            F.lit(i).alias("bin"), F.lit(i / bins).alias("score_from"), F.lit((i + 1) / bins).alias("score_to"),
+            F.col(f"n{i}").alias("reviews"), F.col(f"s{i}").alias("mean_score"), F.col(f"y{i}").alias("helpful_share"),
+        ))
+    return scored.agg(*aggs).select(F.inline(F.array(*cells)))

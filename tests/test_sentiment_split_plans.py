@@ -103,3 +103,14 @@ def test_style_scan_reads_only_needed_columns(spark, sf0001):
     r = tables.read_reviews(spark, sf0001)
     plan = _plan(reviews.style_by_label(r))
     assert "ReadSchema: struct<review_id:bigint,votes:array<bigint>,review_text:string>" in plan
+
+
+def test_calibration_bins_cover_all_rows(spark):
+    from plaudit.plans.scoring import calibration
+
+    rows = [(1, 0.95), (0, 0.05), (1, 1.0), (0, 0.55), (1, 0.55)]
+    got = {r["bin"]: r for r in calibration(spark.createDataFrame(rows, "label int, score double")).collect()}
+    assert len(got) == 10 and sum(r["reviews"] for r in got.values()) == 5
+    assert got[9]["reviews"] == 2 and got[9]["helpful_share"] == 1.0
+    assert got[5]["reviews"] == 2 and got[5]["helpful_share"] == 0.5
+    assert got[3]["reviews"] == 0 and got[3]["mean_score"] is None
