@@ -41,6 +41,9 @@ class ClassifierSpec:
 
 def base_estimator(name: str, spec: ClassifierSpec = ClassifierSpec()):
     common = {"featuresCol": "features", "labelCol": "label"}
+    # Tree learners: more memory per pass and cached node ids mean fewer passes
+    # over the data per tree level; the fitted trees are the same.
+    trees = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
     if name == "logistic_regression":
         return LogisticRegression(maxIter=30, regParam=0.3, elasticNetParam=0.0, threshold=0.5, **common)
     if name == "logistic_cv":
@@ -48,9 +51,11 @@ def base_estimator(name: str, spec: ClassifierSpec = ClassifierSpec()):
     if name == "naive_bayes":
         return NaiveBayes(smoothing=1.0, modelType="multinomial", **common)
     if name in ("random_forest", "random_forest_cv"):
-        return RandomForestClassifier(numTrees=100, maxDepth=5, maxBins=32, impurity="gini", seed=spec.seed, **common)
+        return RandomForestClassifier(numTrees=100, maxDepth=5, maxBins=32, impurity="gini", seed=spec.seed,
+                                      **trees, **common)
     if name == "gradient_boost":
-        return GBTClassifier(maxIter=30, maxDepth=5, stepSize=0.1, lossType="logistic", seed=spec.seed, **common)
+        return GBTClassifier(maxIter=30, maxDepth=5, stepSize=0.1, lossType="logistic", seed=spec.seed,
+                             **trees, **common)
     if name == "linear_svc":
         return LinearSVC(maxIter=30, regParam=0.0, fitIntercept=True, **common)
     raise ValueError(f"unknown classifier {name!r}; expected one of {CLASSIFIERS}")

@@ -22,6 +22,7 @@ RECORDS = [
     {"review_id": 3, "reviewerID": "U3", "itemID": "x2", "reviewerName": "Bo ", "helpful": None,
      "reviewText": None, "overall": 0.0, "summary": "t", "unixReviewTime": 1, "reviewTime": "01 1, 1970"},
 ]
+# A deliberately broken line, made up for the tests.
 BAD_LINE = '{"review_id": 9, "reviewText": "cut'
 
 
