@@ -432,7 +432,7 @@ def tfidf_sentiment_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def helpfulness_experiment_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All twelve published cells; cells already in the results table are not re-run."""
+    """All twelve cells of the experiment grid; cells already in the results table are not re-run."""
     from plaudit.plans import experiments
 
     rows = _experiment_rows(spark, data_dir)
@@ -470,7 +470,7 @@ def rank_unvoted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def per_category_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published best configuration run separately for every enabled category."""
+    """The grid's best configuration (TF-IDF, chi-square, boosted trees) run for each enabled category."""
     from plaudit.plans import experiments
 
     sources = tables.read_category_sources(spark, data_dir)

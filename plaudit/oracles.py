@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs whose results SQL can state exactly.
+"""Independent SQL statements of what the jobs return, where SQL can state it exactly.
 
 Each ``plaudit/operators/sql/<job>.sql`` file computes, over the input tables
 registered as views under their own names, what the job of the same name

@@ -1,6 +1,6 @@
 """Experiment runs: features fitted on the training side, classifiers scored on the test side.
 
-The published job compares four vectorisers, each with no reduction, PCA and
+The standard experiment grid compares four vectorisers, each with no reduction, PCA and
 chi-square selection, training tuned logistic regression and boosted trees
 (plus a linear SVM in the first cell).  The labelled reviews, their split and
 folds are computed once and persisted; each vectoriser is fitted once on the
@@ -24,7 +24,7 @@ from plaudit.plans import features as feat
 from plaudit.session import sized_for_training
 from plaudit.sources import results
 
-# Experiment cells of the published grid: name -> (vectoriser, reduction).
+# Cells of the standard experiment grid: name -> (vectoriser, reduction).
 CELLS = {
     "tfidf_models": ("tfidf", "none"),
     "tfidf_pca_models": ("tfidf", "pca"),

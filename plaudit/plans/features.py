@@ -43,7 +43,7 @@ SENTIMENT_INPUTS = ("neg", "neu", "pos", "compound")
 
 @dataclass(frozen=True)
 class FeatureSpec:
-    """Settings of one feature chain; defaults are those of the published experiments."""
+    """Settings of one feature chain; defaults are those of the standard experiment grid."""
 
     vectorizer: str = "countvectorizer"
     reduction: str = "none"

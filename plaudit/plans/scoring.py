@@ -1,6 +1,6 @@
 """The saved helpfulness model: fitted once, loaded by every job that scores reviews.
 
-The model is the published best configuration: TF-IDF and style numbers,
+The model is the best configuration of the experiment grid: TF-IDF and style numbers,
 chi-square selection of 500 features, scaling, and boosted trees, all fitted
 on the training side of the labelled reviews.  It is saved under a model
 folder; a ``_READY`` note naming the finished copy is written last, so a

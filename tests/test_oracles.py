@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what that SQL returns."""
+"""Every job with an SQL statement of its result returns exactly what that SQL returns."""
 
 from __future__ import annotations
 

@@ -63,7 +63,7 @@ def test_split_is_stable_disjoint_and_complete(spark):
     assert 0.67 < share < 0.73
 
 
-def test_split_matches_published_formula(spark):
+def test_split_matches_md5_formula(spark):
     import hashlib
 
     ids = spark.createDataFrame([(i,) for i in (1, 42, 1002135587861)], "review_id long")
