@@ -17,15 +17,26 @@ from pyspark.ml.stat import ChiSquareTest, Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plaudit.functions.vectors import vector_entries
+
 MAX_CATEGORIES = 10_000
 BINS = 1_000
 
 
 def _too_many_values(df: DataFrame, features_col: str, limit: int) -> list[int]:
-    """Indices of features with more than ``limit`` distinct values (zeros included)."""
-    cells = df.select(F.posexplode(vector_to_array(F.col(features_col))).alias("j", "v"))
-    distinct = cells.groupBy("j", "v").agg(F.lit(1).alias("one")).groupBy("j").count()
-    return [r["j"] for r in distinct.where(F.col("count") > limit).select("j").collect()]
+    """Indices of features with more than ``limit`` distinct values (zero counts as a value).
+
+    Only stored non-zero entries are exploded, so sparse vectors cost their
+    non-zeros; a feature also takes the value 0 when it has fewer non-zero
+    entries than there are rows.
+    """
+    n_rows = df.count()
+    cells = df.select(F.inline(vector_entries(F.col(features_col)))).select(
+        F.col("index").alias("j"), F.col("value").alias("v"))
+    per_value = cells.groupBy("j", "v").agg(F.count("*").alias("n"))
+    per_feature = per_value.groupBy("j").agg(F.count("*").alias("nonzero_values"), F.sum("n").alias("nnz"))
+    distinct = F.col("nonzero_values") + F.when(F.col("nnz") < n_rows, 1).otherwise(0)
+    return [r["j"] for r in per_feature.where(distinct > limit).select("j").collect()]
 
 
 def binned_features(df: DataFrame, features_col: str, wide: list[int], out_col: str, bins: int = BINS) -> DataFrame:

@@ -1,9 +1,15 @@
-"""A Parquet table kept current by replacing rows per key (copy on write).
+"""Parquet tables kept current per key.
 
-Each change writes a complete new version into ``<path>/version=<n>``;
-readers take the highest version.  Replacing rows with the same key and the
-same values again leaves the content unchanged, so a re-executed streaming
-batch does no harm.
+Two layouts:
+
+* versions (``replace_rows``): each change writes a complete new version into
+  ``<path>/version=<n>`` and readers take the highest one.  Suited to batch
+  merges, where the whole table is rewritten anyway.
+* a batch log (``append_batch``): each streaming batch writes only its updated
+  rows into ``<path>/batch=<id>`` and readers keep, per key, the row of the
+  latest batch.  Writes cost the batch, not the table.
+
+Both are idempotent: writing the same rows again leaves the content unchanged.
 """
 
 from __future__ import annotations
@@ -34,3 +40,23 @@ def replace_rows(spark: SparkSession, rows: DataFrame, path: str, key: list[str]
 def read_current(spark: SparkSession, path: str, schema: str) -> DataFrame:
     stored, _ = current(spark, path)
     return stored if stored is not None else spark.createDataFrame([], schema)
+
+
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Log one batch of updated rows under ``<path>/batch=<batch_id>``.
+
+    Writing costs only the batch.  A batch that runs again overwrites its own
+    folder with the same rows, so replays never duplicate.
+    """
+    rows.write.mode("overwrite").parquet(f"{path}/batch={int(batch_id)}")
+
+
+def read_latest(spark: SparkSession, path: str, key: list[str], schema: str) -> DataFrame:
+    """Current rows of a batch log: for each key, the row from the latest batch."""
+    try:
+        logged = spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    value_cols = [c for c in logged.columns if c not in key and c != "batch"]
+    latest = logged.groupBy(*key).agg(F.max_by(F.struct(*value_cols), F.col("batch")).alias("_row"))
+    return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in value_cols])

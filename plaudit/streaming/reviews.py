@@ -49,7 +49,7 @@ def start_monthly_counts(spark: SparkSession, source: str, table_path: str, chec
     """Running (category, month) counts; late rows update their own month (no watermark)."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.replace_rows(batch.sparkSession, batch, table_path, ["category", "month"])
+        keyed_table.append_batch(batch, table_path, batch_id)
 
     counts = monthly_counts_stream(read_review_stream(spark, source))
     w = counts.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
@@ -57,7 +57,7 @@ def start_monthly_counts(spark: SparkSession, source: str, table_path: str, chec
 
 
 def read_monthly_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    return keyed_table.read_current(spark, table_path, MONTHLY_SCHEMA).select(
+    return keyed_table.read_latest(spark, table_path, ["category", "month"], MONTHLY_SCHEMA).select(
         "category", "month", "reviews", "voted", "kept")
 
 

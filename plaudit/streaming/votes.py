@@ -5,7 +5,8 @@ Redelivered snapshots are dropped by a stateful de-duplication on
 review, the latest valid snapshot (greatest observation time, then later
 arrival, then larger id) and the number of distinct valid snapshots.  No
 watermark is set, so late rows count however late they are.  Each batch's
-updated reviews replace their rows in a keyed table.
+updated reviews are logged under the batch id; readers take each review's
+row from its latest batch.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def start_latest_votes(spark: SparkSession, source: str, table_path: str, checkp
     snapshots = spark.readStream.schema(SNAPSHOT_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.replace_rows(batch.sparkSession, batch, table_path, ["review_id"])
+        keyed_table.append_batch(batch, table_path, batch_id)
 
     w = latest_votes_stream(snapshots).writeStream.outputMode("update").foreachBatch(upsert).option(
         "checkpointLocation", checkpoint)
@@ -49,6 +50,6 @@ def start_latest_votes(spark: SparkSession, source: str, table_path: str, checkp
 
 
 def read_latest_votes(spark: SparkSession, table_path: str) -> DataFrame:
-    return keyed_table.read_current(spark, table_path, LATEST_SCHEMA).select(
+    return keyed_table.read_latest(spark, table_path, ["review_id"], LATEST_SCHEMA).select(
         "review_id", "helpful_votes", "total_votes", "observed_at", "snapshots"
     )

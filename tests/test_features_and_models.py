@@ -179,3 +179,10 @@ def test_cross_validation_picks_first_best(spark):
     assert rows[chosen]["mean_cv_auc"] == best
     assert all(r["mean_cv_auc"] < best for r in rows[:chosen])
     assert [(r["grid_a"], r["grid_b"]) for r in rows] == [(0.1, 0.0), (0.1, 0.1), (0.3, 0.0), (0.3, 0.1)]
+
+
+def test_distinct_value_count_includes_implicit_zeros(spark):
+    rows = [(Vectors.sparse(2, [0], [float(v)]) if v else Vectors.sparse(2, [], []),) for v in range(6)]
+    df = spark.createDataFrame(rows, ["f"])
+    assert chisq._too_many_values(df, "f", 5) == [0]
+    assert chisq._too_many_values(df, "f", 6) == []

@@ -113,3 +113,12 @@ def test_latest_votes_stream_counts_redelivered_snapshots_once(spark, scratch):
     got = {r["review_id"]: (r["helpful_votes"], r["total_votes"], r["snapshots"])
            for r in vote_streams.read_latest_votes(spark, table).collect()}
     assert got == {7: (3, 4, 3)}
+
+
+def test_batch_log_keeps_latest_row_per_key(spark, scratch):
+    path = os.path.join(scratch, "log")
+    keyed_table.append_batch(spark.createDataFrame([(1, "x"), (2, "y")], "k long, v string"), path, 0)
+    keyed_table.append_batch(spark.createDataFrame([(2, "z")], "k long, v string"), path, 1)
+    keyed_table.append_batch(spark.createDataFrame([(2, "z")], "k long, v string"), path, 1)
+    got = sorted(tuple(r) for r in keyed_table.read_latest(spark, path, ["k"], "k long, v string").collect())
+    assert got == [(1, "x"), (2, "z")]
