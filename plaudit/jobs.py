@@ -210,11 +210,15 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- crawled votes -----------------------------------------------------------
 
 def vote_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merged vote state, kept current in a table keyed by review id."""
+    """Merged vote state, kept current in one vote table per data folder, keyed by review id.
+
+    Every run merges the latest snapshots into that table; running again with
+    the same snapshots leaves its content unchanged.
+    """
+    from plaudit.plans.scoring import model_dir
     from plaudit.sources import vote_table
-    from plaudit.session import work_dir
 
-    path = work_dir(spark, "vote_state")
+    path = model_dir(spark, data_dir, "vote_state")
     merged = vote_state.merged_votes(_reviews(spark, data_dir), tables.read_vote_snapshots(spark, data_dir))
     return vote_table.upsert_votes(spark, merged, path)
 

@@ -122,3 +122,19 @@ def test_batch_log_keeps_latest_row_per_key(spark, scratch):
     keyed_table.append_batch(spark.createDataFrame([(2, "z")], "k long, v string"), path, 1)
     got = sorted(tuple(r) for r in keyed_table.read_latest(spark, path, ["k"], "k long, v string").collect())
     assert got == [(1, "x"), (2, "z")]
+
+
+def test_vote_table_rerun_changes_nothing(spark, scratch):
+    import datetime as dt
+
+    from plaudit.sources import vote_table
+
+    path = os.path.join(scratch, "votes")
+    rows = spark.createDataFrame(
+        [(1, 3, 4, dt.datetime(2015, 1, 1), "snapshot"), (2, 0, 0, None, "review")], vote_table.VOTE_SCHEMA)
+    first = sorted(tuple(r) for r in vote_table.upsert_votes(spark, rows, path).collect())
+    again = sorted(tuple(r) for r in vote_table.upsert_votes(spark, rows, path).collect())
+    assert first == again and len(first) == 2
+    newer = spark.createDataFrame([(2, 5, 9, dt.datetime(2015, 2, 1), "snapshot")], vote_table.VOTE_SCHEMA)
+    merged = {r["review_id"]: r["total_votes"] for r in vote_table.upsert_votes(spark, newer, path).collect()}
+    assert merged == {1: 4, 2: 9}
