@@ -100,13 +100,6 @@ def style_ratio_table(reviews: DataFrame) -> DataFrame:
     return distinct_reviews(reviews, ratios)
 
 
-def with_style(df: DataFrame, text_col: str = "text", rating_col: str = "rating") -> DataFrame:
-    """Add the rating flag, five style counts and four ratios to rows with text."""
-    out = df.withColumns({"rating_flag": votes.rating_flag(F.col(rating_col))})
-    out = out.withColumns(style.style_count_columns(F.col(text_col)))
-    return out.withColumns(style.style_ratio_columns())
-
-
 def style_by_label(reviews: DataFrame, rule: LabelRule = DEFAULT_RULE) -> DataFrame:
     """Mean per-sentence style ratios of helpful (1) and other (0) kept reviews.
 
