@@ -36,7 +36,7 @@ TUNED = ("logistic_cv", "random_forest_cv")
 class ClassifierSpec:
     seed: int = 42
     folds: int = 5
-    parallelism: int = 4
+    parallelism: int = 8
 
 
 def base_estimator(name: str, spec: ClassifierSpec = ClassifierSpec()):
