@@ -86,8 +86,11 @@ def _plan(df) -> str:
 
 def test_labelling_style_and_sentiment_plans_stay_in_the_jvm(spark, sf0001):
     r = tables.read_reviews(spark, sf0001)
+    scored = sentiment.sentiment_scores(
+        reviews.labeled_reviews(r).select("review_id", "text"),
+        tables.read_lexicon(spark, sf0001), tables.read_modifiers(spark, sf0001))
     for df in (reviews.style_by_label(r), reviews.labeled_reviews(r), reviews.style_count_table(r),
-               sentiment.lexicon_valence(r, tables.read_lexicon(spark, sf0001))):
+               sentiment.lexicon_valence(r, tables.read_lexicon(spark, sf0001)), scored):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
