@@ -102,3 +102,16 @@ def test_cross_validation_folds_cover_training_side(spark, sf0001):
     assert set(folds.values()) <= set(range(5))
     if len(train) >= 50:
         assert set(folds.values()) == set(range(5))
+
+
+def test_per_category_models_laws(spark, sf0001):
+    rows = jobs.per_category_models(spark, sf0001).collect()
+    labeled = jobs.labeled_reviews(spark, sf0001)
+    sides = jobs.train_test_split(spark, sf0001)
+    enabled = {r["category"] for r in tables.read_category_sources(spark, sf0001).where("enabled").collect()}
+    per_cat = {r["category"]: (r["kept"], r["test"]) for r in labeled.join(sides, "review_id").groupBy("category").agg(
+        F.count("*").alias("kept"), F.count_if(F.col("side") == "test").alias("test")).collect()}
+    assert {r["category"] for r in rows} == {c for c in per_cat if c in enabled}
+    for r in rows:
+        assert r["tp"] + r["tn"] + r["fp"] + r["fn"] == r["total"]
+        assert (r["kept"], r["total"]) == per_cat[r["category"]]
