@@ -29,7 +29,8 @@ BEST_SPEC = feat.FeatureSpec(vectorizer="tfidf", reduction="chisq")
 
 def model_dir(spark: SparkSession, data_dir: str, name: str = "best") -> str:
     """A model folder below the shared checkpoint folder, one per input data folder."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    where = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    key = hashlib.sha1(where.encode()).hexdigest()[:16]
     base = checkpoint_root(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
