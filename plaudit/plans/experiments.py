@@ -202,7 +202,9 @@ def per_category_runs(spark: SparkSession, reviews: DataFrame, category_sources:
     same as in the global split because they depend only on the review id.
     """
     spec = spec or cell_spec("tfidf_chisq_models")
-    enabled = [r[0] for r in category_sources.where(F.col("enabled")).select("category").distinct().collect()]
+    from plaudit.sources.category_sources import enabled_sources
+
+    enabled = {src["category"] for src in enabled_sources(category_sources)}
     out = []
     for category in sorted(enabled):
         rows = experiment_rows(reviews.where(F.col("category") == category))
