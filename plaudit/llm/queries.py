@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.llm import decontaminate, quality_rules, sharding, simhash
+from plaudit.llm import decontaminate, html_text, licenses, packing, quality_rules, sharding, simhash
 from plaudit.llm.common import read_table
 
 
@@ -55,3 +55,23 @@ def byte_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFram
     placed = sharding.shard_by_bytes(docs, shards, F.col("size"), F.col("key"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of at most 4096 tokens."""
+    pieces = packing.pack(read_table(spark, data_dir, "documents"))
+    return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", html_text.extract(F.col("html")).alias("text"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known licences that each document states, as its whole text or on a line of its own."""
+    found = licenses.scan(read_table(spark, data_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "whole_license", F.array_join("line_licenses", ",").alias("line_licenses"),
+                        "n_license_lines")
