@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.llm import decontaminate, html_text, licenses, packing, quality_rules, sharding, simhash
+from plaudit.llm import decontaminate, html_text, licenses, packing, personal_data, quality_model, quality_rules, sharding, simhash
 from plaudit.llm.common import read_table
+from plaudit.session import materialize
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +76,31 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     found = licenses.scan(read_table(spark, data_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), "whole_license", F.array_join("line_licenses", ",").alias("line_licenses"),
                         "n_license_lines")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from three quarters of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    measured = materialize(docs.select("doc_id", held_out.alias("held_out"),
+                                       quality_model.with_measures(F.col("text")).alias("measures")))
+    rows = measured.join(labels, "doc_id", "left").withColumn("may_learn", ~F.col("held_out"))
+    model = quality_model.fit_from(rows, id_col="doc_id")
+    scored = measured.select("doc_id", "held_out", quality_model.score(model, F.col("measures")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds emails, IP addresses, card and phone numbers."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", personal_data.find_spans(F.col("text")).alias("spans"))
+    # Spans come by kind, then start.
+    written = lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])
+    clear = F.filter("spans", lambda s: s["clear"])
+    staged = docs.select("doc_id", "spans", clear.alias("clear"))
+    count = lambda kind: F.size(F.filter("clear", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = [count(kind) for kind in personal_data.KINDS]
+    return staged.select(
+        "doc_id", *counts, F.sha2(F.array_join(F.transform("clear", written), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform("spans", written), ",").alias("spans"),
+    )
