@@ -29,3 +29,11 @@ def broadcast_if_fits(df: DataFrame, row_bytes: Column, limit: int = BROADCAST_B
     """
     total = df.agg(F.coalesce(F.sum(row_bytes), F.lit(0))).first()[0]
     return F.broadcast(df) if total <= limit else df
+
+
+def as_row(df: DataFrame) -> DataFrame:
+    """All columns of ``df`` in one struct column ``row``, so that no helper column can clash with them.
+
+    ``select("row.*")`` brings them back.
+    """
+    return df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.llm.common import broadcast_if_fits, lower_ascii
+from plaudit.llm.common import as_row, broadcast_if_fits, lower_ascii
 
 WINDOW_WORDS = 10
 _NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -98,28 +98,32 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", tex
     return per_doc.select("id", "text_key", "n_words", F.array_sort(F.array_distinct(covered)).alias("hit_words"), "items")
 
 
+def _with_keys(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    row = F.col("row")
+    return as_row(docs).select("row", row[id_col].alias("row_id"), F.xxhash64(row[text_col]).alias("row_key"))
+
+
+def _same_text(found: DataFrame) -> Column:
+    return F.col("row_id").eqNullSafe(found["id"]) & (F.col("row_key") == found["text_key"])
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       n: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark window, with the input's columns."""
     bad = find_hits(docs, benchmark, id_col, text_col, n=n).where(F.size("hit_words") > 0)
-    bad = bad.select(F.col("id").alias("_bad_id"), F.col("text_key").alias("_bad_key"))
-    match = F.col(f"`{id_col}`").eqNullSafe(F.col("_bad_id")) & (F.xxhash64(F.col(f"`{text_col}`")) == F.col("_bad_key"))
-    return docs.join(bad, match, "left_anti")
+    return _with_keys(docs, id_col, text_col).join(bad, _same_text(bad), "left_anti").select("row.*")
 
 
 def cut_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              n: int = WINDOW_WORDS) -> DataFrame:
     """All rows of ``docs``, with hit words and the separators after them cut from the text."""
     bad = find_hits(docs, benchmark, id_col, text_col, n=n).where(F.size("hit_words") > 0)
-    bad = bad.select(F.col("id").alias("_bad_id"), F.col("text_key").alias("_bad_key"), F.col("hit_words").alias("_hit"))
-    text = F.col(f"`{text_col}`")
-    match = F.col(f"`{id_col}`").eqNullSafe(F.col("_bad_id")) & (F.xxhash64(text) == F.col("_bad_key"))
     word, gap = r"[0-9A-Za-z\x{80}-\x{10FFFF}]", r"[^0-9A-Za-z\x{80}-\x{10FFFF}]"
-    keep = [F.col(f"`{c}`") for c in docs.columns]
-    hit = F.col("_hit").isNotNull()
+    text = F.col("row")[text_col]
+    hit = F.col("hit_words").isNotNull()
     parts = F.when(hit, F.regexp_extract_all(text, F.lit(f"({word}+{gap}*)"), F.lit(1)))
-    staged = docs.join(bad, match, "left").select(*keep, "_hit", parts.alias("_parts"))
-    rest = F.array_except(F.sequence(F.lit(0), F.size("_parts") - 1), F.col("_hit"))
-    kept = F.concat(F.regexp_extract(text, f"^{gap}*", 0), F.array_join(F.transform(rest, lambda i: F.get("_parts", i)), ""))
-    return staged.select(*[F.when(hit, kept).otherwise(text).alias(c) if c == text_col else F.col(f"`{c}`")
-                           for c in docs.columns])
+    staged = _with_keys(docs, id_col, text_col).join(bad, _same_text(bad), "left").select("row", "hit_words", parts.alias("parts"))
+    rest = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), F.col("hit_words"))
+    kept = F.concat(F.regexp_extract(text, f"^{gap}*", 0), F.array_join(F.transform(rest, lambda i: F.get("parts", i)), ""))
+    cleaned = F.when(hit, kept).otherwise(text)
+    return staged.select(*[(cleaned if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])

@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plaudit.llm.common import as_row
+
 SPACE = r"[ \t-\r]+"
 NOT_SPACE = r"[^ \t-\r]"
 SYMBOLS = r"[#*$%&|<>]"
@@ -62,16 +64,15 @@ def _ratio(a: Column, b: Column) -> Column:
 
 
 def with_measures(docs: DataFrame, text_col: str = "text", out_col: str = "measures") -> DataFrame:
-    """Add a struct of counts and ratios of each text.
+    """Add ``out_col``, a struct of counts and ratios of each text; a column of that name is replaced.
 
     Repeated words are found from hashes of three-word windows: the windows of
     one text are sorted by hash, and those with an equal neighbour are repeats.
     Sorting keeps the cost near linear for very long texts.
     """
-    keep = [F.col(f"`{c}`") for c in docs.columns]
-    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    step = docs.select(
-        *keep,
+    text = F.coalesce(F.col("row")[text_col], F.lit(""))
+    step = as_row(docs).select(
+        "row",
         F.array_remove(F.split(text, SPACE), "").alias("_words"),
         F.filter(F.split(text, "\n"), lambda x: x.rlike(NOT_SPACE)).alias("_lines"),
     )
@@ -81,20 +82,21 @@ def with_measures(docs: DataFrame, text_col: str = "text", out_col: str = "measu
         last >= 0,
         F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2))),
     ).otherwise(F.array().cast("array<bigint>"))
-    step = step.select(*keep, "_words", "_lines", window_hashes.alias("_h"))
+    step = step.select("row", "_words", "_lines", window_hashes.alias("_h"))
     h = F.col("_h")
     sorted_windows = F.when(
         F.size(F.array_distinct(h)) < F.size(h),
         F.sort_array(F.arrays_zip(h.alias("h"), F.sequence(F.lit(0), F.size(h) - 1).alias("i"))),
     )
-    step = step.select(*keep, "_words", "_lines", sorted_windows.alias("_s"))
+    step = step.select("row", "_words", "_lines", sorted_windows.alias("_s"))
     s = F.col("_s")
     repeats = F.filter(
         s, lambda x, i: (x["h"] == F.get(s, i - 1)["h"]) | (x["h"] == F.get(s, i + 1)["h"])
     )
     covered = F.flatten(F.transform(repeats, lambda x: F.array(x["i"], x["i"] + 1, x["i"] + 2)))
     counts = {
-        "n_words": F.size(w),
+        # Not a pure function of the row for the optimizer, which else would copy all measures into filters on them.
+        "n_words": F.when(F.spark_partition_id() >= 0, F.size(w)),
         "word_chars": F.length(F.array_join(w, "")),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
         "n_exclamations": F.regexp_count(text, F.lit("!")),
@@ -103,7 +105,7 @@ def with_measures(docs: DataFrame, text_col: str = "text", out_col: str = "measu
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_repeat_words": F.coalesce(F.when(s.isNotNull(), F.size(F.array_distinct(covered))), F.lit(0)),
     }
-    step = step.select(*keep, F.struct(*[c.cast("long").alias(k) for k, c in counts.items()]).alias("_c"))
+    step = step.select("row", F.struct(*[c.cast("long").alias(k) for k, c in counts.items()]).alias("_c"))
     c = F.col("_c")
     ratios = {
         "mean_word_chars": _ratio(c["word_chars"], c["n_words"]),
@@ -114,7 +116,8 @@ def with_measures(docs: DataFrame, text_col: str = "text", out_col: str = "measu
         "repeat_share": _ratio(c["n_repeat_words"], c["n_words"]),
     }
     measures = F.struct(*[c[k].alias(k) for k in counts], *[r.alias(k) for k, r in ratios.items()])
-    return step.select(*keep, measures.alias(out_col))
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c != out_col]
+    return step.select(*kept, measures.alias(out_col))
 
 
 def broken_rules(measures: Column, rules: tuple[Rule, ...]) -> Column:
@@ -139,5 +142,5 @@ def judge(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = BAS
 
 def keep_good(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = BASE_RULES + RULES) -> DataFrame:
     """The rows whose text breaks no rule, with the input's columns."""
-    judged = judge(docs, text_col, rules, "_measures", "_broken")
-    return judged.where(F.size("_broken") == 0).select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = as_row(docs).withColumn("text", F.col("row")[text_col])
+    return judge(rows, "text", rules).where(F.size("broken") == 0).select("row.*")

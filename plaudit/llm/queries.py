@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.llm import decontaminate, html_text, licenses, packing, personal_data, quality_model, quality_rules, sharding, simhash
+from plaudit.llm import decontaminate, html_text, language_model, licenses, packing, personal_data, quality_model, quality_rules, sharding, simhash
 from plaudit.llm.common import read_table
 from plaudit.session import materialize
 
@@ -104,3 +104,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *counts, F.sha2(F.array_join(F.transform("clear", written), ","), 256).alias("base_sha256"),
         F.array_join(F.transform("spans", written), ",").alias("spans"),
     )
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a language model learned from six sevenths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = language_model.score_texts(read_table(spark, data_dir, "documents"), held_out)
+    return scored.select(F.col("id").alias("doc_id"), "held_out", "n_tokens", "n_known", "train_tokens",
+                         F.col("word_score").alias("base_score"), "score", "bits_per_byte")

@@ -73,21 +73,19 @@ def shard_by_bytes(docs: DataFrame, shards: int, size: Column, key: Column, tole
 
     ``size`` and ``key`` are expressions over ``docs``; columns named shard or slot are replaced.
     """
-    keep = [c for c in docs.columns if c not in ("shard", "slot")]
-    rows = docs.select(*[F.col(f"`{c}`") for c in keep], size.alias("_size"), key.alias("_key"))
-    narrow = materialize(rows.select(F.col("_size").alias("size"), F.col("_key").alias("key")))
-    splitters = find_splitters(narrow, shards, tolerance)
-    shard = sum((F.when(F.col("_key") >= s, 1).otherwise(0) for s in splitters), F.lit(0)).cast("int")
+    kept = [c for c in docs.columns if c not in ("shard", "slot")]
+    whole = docs.select(size.alias("size"), key.alias("key"), F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"))
+    splitters = find_splitters(materialize(whole.select("size", "key")), shards, tolerance)
+    shard = sum((F.when(F.col("key") >= s, 1).otherwise(0) for s in splitters), F.lit(0)).cast("int")
     n = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), shards)
-    dealt = rows.withColumn("shard", shard).repartitionByRange(n, "shard", "_key")
+    dealt = whole.select("row", "key", shard.alias("shard")).repartitionByRange(n, "shard", "key")
     # Written once: the places below are counted in one pass and used in another.
-    dealt = materialize(dealt.withColumn("_part", F.spark_partition_id()).withColumn("_at", F.monotonically_increasing_id()))
-    runs = dealt.groupBy("shard", "_part").agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
+    dealt = materialize(dealt.select("row", "shard", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at")))
     # One row for each shard and partition.
-    before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.select("shard", "_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    # Rows of two shards in one partition interleave, so places count within the shard's own rows there.
-    within = Window.partitionBy("_part", "shard").orderBy("_at")
-    placed = dealt.withColumn("_in", F.row_number().over(within)).join(F.broadcast(runs), ["shard", "_part"])
-    slot = (F.col("_before") + F.col("_in") - 1).cast("long").alias("slot")
-    return placed.select(*[F.col(f"`{c}`") for c in keep], "shard", slot)
+    runs = dealt.groupBy("shard", "part").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select("shard", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    within = Window.partitionBy("part", "shard").orderBy("at")
+    placed = dealt.withColumn("place", F.row_number().over(within)).join(F.broadcast(runs), ["shard", "part"])
+    slot = (F.col("before") + F.col("place") - 1).cast("long").alias("slot")
+    return placed.select(*[F.col("row")[c].alias(c) for c in kept], "shard", slot)

@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plaudit.llm.common import as_row
 from plaudit.llm.components import connected_components
 from plaudit.session import materialize
 
@@ -131,8 +132,9 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ).select(F.col("first.id").alias("_id"), F.col("first.text_key").alias("_key"))
     first = F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
     leave = groups.join(stay, first, "left_anti").select(F.col("id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    text_key = F.xxhash64(F.col(f"`{text_col}`"))
-    kept = docs.join(leave, F.col(f"`{id_col}`").eqNullSafe(F.col("_id")) & (text_key == F.col("_key")), "left_anti")
-    if groups.groupBy("id", "text_key").count().where(F.col("count") > 1).isEmpty():
-        return kept
-    return kept.withColumn("_key", text_key).dropDuplicates([id_col, "_key"]).drop("_key")
+    row = F.col("row")
+    rows = as_row(docs).select("row", row[id_col].alias("id"), F.xxhash64(row[text_col]).alias("text_key"))
+    kept = rows.join(leave, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left_anti")
+    if not groups.groupBy("id", "text_key").count().where(F.col("count") > 1).isEmpty():
+        kept = kept.dropDuplicates(["id", "text_key"])  # repeated rows have nothing else to tell them apart
+    return kept.select("row.*")
