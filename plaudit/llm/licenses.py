@@ -81,7 +81,7 @@ def canonical_lines(text: Column) -> Column:
     t = F.regexp_replace(t, r"[^\p{L}\p{N}\n]+", " ")
     for variant, form in SPELLINGS:
         t = F.replace(t, F.lit(variant), F.lit(form))
-    return F.array_remove(F.transform(F.split(t, "\n"), F.trim), "")
+    return F.array_remove(F.transform(F.split(t, "\n"), lambda x: F.trim(x)), "")
 
 
 def _digest(canonical: Column) -> Column:
