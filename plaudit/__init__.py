@@ -1,4 +1,4 @@
-"""plaudit: review-helpfulness analytics on Apache Spark.
+"""plaudit: predicts which product reviews readers will find helpful.
 
 Turns raw product reviews and their reader votes into helpfulness labels,
 writing-style and sentiment numbers, text vectors and trained classifiers,

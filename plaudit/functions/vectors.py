@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_VECTOR_JSON = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
-
 
 def vector_entries(vec: Column) -> Column:
     """Non-zero entries of a vector column as ``array<struct<index:int, value:double>>``.
 
-    A vector serialises to JSON as its sparse (indices, values) or dense
-    (values) form, so the work is proportional to the stored entries.
+    A vector is held as its sparse (indices, values) or dense (values) form, so
+    the work is proportional to the stored entries.
     """
-    parsed = F.from_json(F.to_json(F.struct(vec.alias("v"))), _VECTOR_JSON)["v"]
+    parsed = F.unwrap_udt(vec)
     values = parsed["values"]
     indices = F.coalesce(parsed["indices"], F.sequence(F.lit(0), F.size(values) - 1))
     pairs = F.arrays_zip(indices.alias("index"), values.alias("value"))
@@ -22,7 +20,3 @@ def vector_entries(vec: Column) -> Column:
     entries = F.when(F.size(values) > 0, pairs).otherwise(empty)
     return F.filter(entries, lambda e: e["value"] != 0)
 
-
-def vector_size(vec: Column) -> Column:
-    parsed = F.from_json(F.to_json(F.struct(vec.alias("v"))), _VECTOR_JSON)["v"]
-    return F.coalesce(parsed["size"], F.size(parsed["values"]))

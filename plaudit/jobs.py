@@ -248,17 +248,18 @@ def _results_dir(spark: SparkSession, data_dir: str) -> str:
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default feature chain (TF-IDF, style numbers, scaling) fitted on the training side.
 
-    The fitted featurizer is saved for later scoring; the result lists every
+    The fitted featurizer is saved under ``model_dir(spark, data_dir, "featurizer")``, where later
+    scoring finds it; the result lists every
     labelled review's non-zero scaled features.
     """
     from plaudit.functions.vectors import vector_entries
     from plaudit.plans import experiments, features
-    from plaudit.session import work_dir
+    from plaudit.plans.scoring import model_dir
 
     spec = features.FeatureSpec(vectorizer="tfidf", reduction="none")
     rows = _experiment_rows(spark, data_dir)
     featurizer = features.fit_featurizer(experiments.train_side(rows), spec)
-    path = work_dir(spark, "featurizer")
+    path = model_dir(spark, data_dir, "featurizer")
     featurizer.save(path)
     saved = features.Featurizer.load(path)
     scored = saved.transform(rows).select("review_id", "side", F.inline(vector_entries(F.col("features"))))

@@ -5,7 +5,8 @@ holds a third of the rows) runs in a single task.  These helpers instead sort
 with range partitioning, so every partition holds a slice of the order, count
 rows per partition, and add each partition's offset afterwards.  Only one small
 row per partition (or per partition and group) is aggregated separately.
-The input is checkpointed first, because it is read twice.
+Rows are checkpointed together with their partition number: they are read twice,
+and a second range partitioning could draw other bounds.
 """
 
 from __future__ import annotations
@@ -29,8 +30,7 @@ def prefix_sums(df: DataFrame, order_col: str, sum_cols: list[str]) -> DataFrame
     ``order_col`` must be unique per row (aggregate to distinct values first).
     """
     n = _partitions(df)
-    df = materialize(df)
-    tagged = df.repartitionByRange(n, F.col(order_col)).withColumn(_PART, F.spark_partition_id())
+    tagged = materialize(df.repartitionByRange(n, F.col(order_col)).withColumn(_PART, F.spark_partition_id()))
     part_totals = tagged.groupBy(_PART).agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     # One row per partition: a window over it is bounded by the partition count.
     w_parts = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
@@ -59,13 +59,10 @@ def rank_within_groups(df: DataFrame, group_col: str, order_cols: list, rank_col
     group it touches.
     """
     n = _partitions(df)
-    # Both the correction table and the rows read the input: materialise it
-    # once so that upstream work (scans, shuffles, model scoring) is not repeated.
-    df = materialize(df)
     sort_keys = [F.col(group_col)] + list(order_cols)
     ordered = df.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
-    tagged = ordered.withColumn(_PART, F.spark_partition_id()).withColumn(
-        "_plaudit_pos", F.monotonically_increasing_id()
+    tagged = materialize(
+        ordered.withColumn(_PART, F.spark_partition_id()).withColumn("_plaudit_pos", F.monotonically_increasing_id())
     )
     per_part = tagged.groupBy(_PART, group_col).agg(
         F.count("*").alias("_cnt"), F.min("_plaudit_pos").alias("_first")

@@ -11,10 +11,12 @@ per-term totals (after map-side combining) cross the network.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plaudit.functions import hashing, text
+from plaudit.functions import text
+from plaudit.functions.vectors import vector_entries
 from plaudit.operators.reviews import distinct_reviews
 from plaudit.session import materialize
 
@@ -80,9 +82,9 @@ def hashed_term_count_rows(labeled: DataFrame, num_buckets: int = 5000,
                            stop_words=text.DEFAULT_STOP_WORDS) -> DataFrame:
     """(review_id, bucket, count): filtered terms folded into hash buckets as HashingTF does."""
     docs = labeled.select("review_id", text.remove_stop_words(text.tokenize(F.col("text")), stop_words).alias("filtered"))
-    tf = term_frequencies(docs, "filtered")
-    bucketed = tf.withColumn("bucket", hashing.term_bucket(F.col("term"), num_buckets))
-    return bucketed.groupBy("review_id", "bucket").agg(F.sum("count").alias("count"))
+    hashed = HashingTF(numFeatures=num_buckets, inputCol="filtered", outputCol="counts").transform(docs.where(F.col("filtered").isNotNull()))
+    entries = hashed.select("review_id", F.inline(vector_entries(F.col("counts"))))
+    return entries.select("review_id", F.col("index").alias("bucket"), F.col("value").cast("long").alias("count"))
 
 
 def tfidf_rows(hashed: DataFrame, documents: DataFrame, min_doc_freq: int = 5) -> DataFrame:

@@ -11,6 +11,9 @@ the smaller index, and applies them with a ``VectorSlicer``.
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import ChiSquareTest, Summarizer
@@ -75,13 +78,45 @@ def chi_square_table(df: DataFrame, features_col: str, label_col: str,
     )
 
 
+def log_p_value(statistic: float, dof: int) -> float:
+    """Natural logarithm of the chi-square test's p-value, far below the smallest double.
+
+    The upper incomplete gamma function is taken from its continued fraction,
+    which converges for statistics above the degrees of freedom.
+    """
+    a, x = dof / 2, statistic / 2
+    b = x + 1 - a
+    c, d = 1e300, 1 / b
+    h = d
+    for i in range(1, 500):
+        an = -i * (i - a)
+        b += 2
+        d = 1 / (an * d + b)
+        c = b + an / c
+        h *= c * d
+        if abs(c * d - 1) < 1e-14:
+            break
+    return a * math.log(x) - x - math.lgamma(a) + math.log(h)
+
+
 def ranked_selection(table: DataFrame, k: int) -> DataFrame:
-    """The ``k`` features with the smallest p-value (ties: smaller index), ranked from 1."""
+    """The ``k`` features with the smallest p-value (ties: smaller index), ranked from 1.
+
+    P-values too small for a double read 0; their logarithms still tell them apart.
+    """
     from pyspark.sql import Window
 
-    top = table.orderBy(F.col("p_value").asc(), F.col("feature_index").asc()).limit(k)
+    @F.pandas_udf("double")
+    def tail(statistic: pd.Series, dof: pd.Series) -> pd.Series:
+        return pd.Series([log_p_value(x, k) for x, k in zip(statistic, dof)], dtype=float)
+
+    tiny = F.col("p_value") < 1e-290
+    logs = tail(F.when(tiny, F.col("statistic")).otherwise(F.lit(4.0)), F.when(tiny, F.col("dof")).otherwise(F.lit(1)))
+    table = table.withColumn("log_p", F.when(tiny, logs).otherwise(F.ln("p_value")))
+    order = [F.col("log_p").asc(), F.col("feature_index").asc()]
+    top = table.orderBy(*order).limit(k)
     # At most k rows: the window is bounded by the selection size.
-    w = Window.orderBy(F.col("p_value").asc(), F.col("feature_index").asc())
+    w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "feature_index", "statistic", "dof", "p_value")
 
 

@@ -16,13 +16,13 @@ import uuid
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from plaudit import __version__
 from plaudit.plans import classifiers as clf
 from plaudit.plans import experiments as X
 from plaudit.plans import features as feat
 from plaudit.session import checkpoint_root
+from plaudit.sources.stored import read_if_present
 
 BEST_SPEC = feat.FeatureSpec(vectorizer="tfidf", reduction="chisq")
 
@@ -63,10 +63,10 @@ def save_model(spark: SparkSession, model: SavedModel, path: str) -> None:
 
 
 def load_model(spark: SparkSession, path: str) -> SavedModel | None:
-    try:
-        copy = spark.read.text(os.path.join(path, "_READY")).first()[0]
-    except AnalysisException:
+    note = read_if_present(lambda: spark.read.text(os.path.join(path, "_READY")))
+    if note is None:
         return None
+    copy = note.first()[0]
     return SavedModel(
         feat.Featurizer.load(os.path.join(copy, "featurizer")),
         GBTClassificationModel.load(os.path.join(copy, "classifier")),

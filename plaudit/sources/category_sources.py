@@ -13,18 +13,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from plaudit.sources.json_reviews import READ_SCHEMA, clean_columns, is_malformed, read_raw_json
-
-# Longest configuration table read on the driver.
-MAX_SOURCES = 10_000
+from plaudit.sources.stored import read_if_present
 
 
 def enabled_sources(category_sources: DataFrame) -> list[dict]:
-    rows = category_sources.where(F.col("enabled")).limit(MAX_SOURCES + 1).collect()
-    if len(rows) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} enabled category sources")
+    rows = category_sources.where(F.col("enabled")).collect()
     return [r.asDict() for r in sorted(rows, key=lambda r: r["category"])]
 
 
@@ -38,9 +33,8 @@ def read_sources(spark: SparkSession, category_sources: DataFrame,
     """
     parts = []
     for src in enabled_sources(category_sources):
-        try:
-            raw = read_raw_json(spark, locate(src["uri"]), READ_SCHEMA)
-        except AnalysisException:
+        raw = read_if_present(lambda: read_raw_json(spark, locate(src["uri"]), READ_SCHEMA))
+        if raw is None:
             continue
         rows = raw.where(~is_malformed()).select(*clean_columns(F.lit(src["category"])))
         parts.append(rows)

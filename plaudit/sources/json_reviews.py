@@ -73,8 +73,10 @@ def is_malformed() -> Column:
 
 
 def quarantine_rows(raw: DataFrame) -> DataFrame:
-    """Malformed lines with the file they came from."""
-    return raw.where(is_malformed()).select(F.col("source_file"), F.col(CORRUPT).alias("line"))
+    """Lines that do not parse or hold no review id, with the file they came from."""
+    parsed = F.to_json(F.struct(*[F.col(f.name) for f in RAW_REVIEW_SCHEMA.fields]))
+    unusable = raw.where(is_malformed() | F.col("review_id").isNull())
+    return unusable.select(F.col("source_file"), F.coalesce(F.col(CORRUPT), parsed).alias("line"))
 
 
 def clean_reviews(raw: DataFrame, category: Column) -> DataFrame:
@@ -84,8 +86,9 @@ def clean_reviews(raw: DataFrame, category: Column) -> DataFrame:
 
 
 def category_from_path(path: Column) -> Column:
-    """The ``category=<name>`` folder a file sits in."""
-    return F.regexp_extract(path, r"category=([^/]+)/", 1)
+    """The ``category=<name>`` folder a file sits in; Spark states file paths percent-encoded."""
+    folder = F.regexp_extract(path, r"category=([^/]+)/", 1)
+    return F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
 
 
 def ingest_reviews(spark: SparkSession, landing: str, table_path: str, quarantine_path: str) -> DataFrame:

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from plaudit.sources.stored import read_if_present
 
 KEY_COLUMNS = ("experiment", "vectorizer", "reduction", "classifier")
 RESULT_COLUMNS = (
@@ -39,9 +40,8 @@ def write_results(rows: DataFrame, path: str) -> None:
 
 def read_results(spark: SparkSession, path: str) -> DataFrame:
     """All rows of the results table (empty when it does not exist yet)."""
-    try:
-        df = spark.read.option("basePath", path).parquet(path)
-    except AnalysisException:
+    df = read_if_present(lambda: spark.read.option("basePath", path).parquet(path))
+    if df is None:
         return spark.createDataFrame([], RESULT_SCHEMA)
     return df.select(*[F.col(c).cast(t.split()[1]) for c, t in zip(RESULT_COLUMNS, RESULT_SCHEMA.split(", "))])
 

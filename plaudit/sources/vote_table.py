@@ -10,15 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from plaudit.sources.stored import read_if_present
 
 VOTE_SCHEMA = "review_id bigint, helpful_votes bigint, total_votes bigint, as_of timestamp, source string"
 
 
 def current_version(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
+    stored = read_if_present(lambda: spark.read.parquet(path))
+    if stored is None:
         return None, 0
     latest = stored.agg(F.max("version")).first()[0]
     if latest is None:

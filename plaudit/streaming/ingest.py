@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from plaudit.sources.json_reviews import CLEAN_COLUMNS, CORRUPT, RAW_REVIEW_SCHEMA, clean_columns
+from plaudit.sources.json_reviews import CLEAN_COLUMNS, CORRUPT, RAW_REVIEW_SCHEMA, clean_columns, quarantine_rows
 
 # Landing files mix categories, so each line carries its category.
 STREAM_SCHEMA = T.StructType(
@@ -42,9 +42,7 @@ def start_review_ingest(spark: SparkSession, landing: str, table_path: str, quar
     raw = read_landing(spark, landing, max_files_per_trigger)
     good = raw.where(F.col(CORRUPT).isNull() & F.col("review_id").isNotNull())
     clean = good.select(*clean_columns(F.col("category"))).dropDuplicates(["review_id"])
-    # Spark refuses raw-file queries that reference only the corrupt-record
-    # column, so the quarantine keeps whatever review id did parse as well.
-    bad = raw.where(F.col(CORRUPT).isNotNull()).select("source_file", F.col(CORRUPT).alias("line"), "review_id")
+    bad = quarantine_rows(raw)
 
     def writer(df, name, sink, partition=None):
         w = df.writeStream.format("parquet").outputMode("append").option(

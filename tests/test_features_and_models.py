@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,11 +11,12 @@ from pyspark.ml.feature import HashingTF
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from plaudit.functions import hashing
 from plaudit.functions.vectors import vector_entries
 from plaudit.operators import features as feature_rows
 from plaudit.operators import terms
+from plaudit.operators.terms import hashed_term_count_rows
 from plaudit.plans import chisq, classifiers, features
+from plaudit.plans.chisq import log_p_value, ranked_selection
 from plaudit.plans.pca import PrincipalComponents
 
 BASE = [([1.0, 1.0, 0.0], 1.0), ([2.0, 0.0, 0.0], 0.0), ([3.0, 1.0, 1.0], 1.0), ([6.0, 0.0, 0.0], 0.0)]
@@ -24,14 +26,19 @@ def _base(spark):
     return spark.createDataFrame([(i, Vectors.dense(v), y) for i, (v, y) in enumerate(BASE)], ["review_id", "v", "label"])
 
 
-def test_murmur_buckets_equal_hashing_tf(spark):
-    htf = HashingTF(numFeatures=5000)
-    words = ["great", "book", "a", "the", "caf", "_x", "loved", "it", "é", "emoji😀", "", "abcd", "abcde"]
-    for w in words:
-        assert hashing.term_bucket_value(w, 5000) == htf.indexOf(w), w
-    df = spark.createDataFrame([(w,) for w in words], "t string")
-    got = [r[0] for r in df.select(hashing.term_bucket(F.col("t"), 5000)).collect()]
-    assert got == [htf.indexOf(w) for w in words]
+def test_hashed_counts_fold_terms_into_buckets(spark):
+    htf = HashingTF(numFeatures=50)
+    df = spark.createDataFrame([(1, "great book great loved it"), (2, ""), (3, None)], "review_id long, text string")
+    got = {(r["review_id"], r["bucket"]): r["count"] for r in hashed_term_count_rows(df, 50).collect()}
+    expected = Counter((1, htf.indexOf(w)) for w in ["great", "book", "great", "loved", "it"])
+    assert got == expected
+
+
+def test_chi_square_ranks_p_values_below_the_smallest_double(spark):
+    rows = [(0, 5000.0, 1, 0.0), (1, 9000.0, 1, 0.0), (2, 3.84, 1, 0.05), (3, 9000.0, 40, 0.0)]
+    table = spark.createDataFrame(rows, "feature_index int, statistic double, dof int, p_value double")
+    assert [r["feature_index"] for r in ranked_selection(table, 4).orderBy("rank").collect()] == [1, 3, 0, 2]
+    assert abs(log_p_value(10.0, 1) - math.log(0.001565402258)) < 1e-6
 
 
 def test_pca_matches_numpy_up_to_sign(spark):

@@ -91,3 +91,20 @@ def test_prefix_sums(spark):
     df = spark.range(0, 1000).select(F.col("id").cast("double").alias("s"), F.lit(1).alias("n"))
     got = {r["s"]: r["n_before"] for r in ranking.prefix_sums(df, "s", ["n"]).collect()}
     assert all(got[float(i)] == i for i in range(1000))
+
+
+def test_ranks_and_running_sums_are_exact_on_many_rows(spark):
+    n = 200_000
+    rows = spark.range(n).select("id", (F.col("id") * 7919 % n).alias("v"), (F.col("id") % 3 == 0).cast("int").alias("g"),
+                                 F.lit("x").alias("extra"))
+    sums = ranking.prefix_sums(rows, "v", ["g"])
+    assert sums.count() == n
+    total = sums.agg(F.sum("g_before")).first()[0]
+    values = sorted((i * 7919 % n, int(i % 3 == 0)) for i in range(n))
+    running = expected = 0
+    for _, g in values:
+        expected += running
+        running += g
+    assert total == expected
+    places = ranking.global_positions(rows, [F.col("v").desc()])
+    assert places.where(F.col("position") != n - 1 - F.col("v")).count() == 0 and places.count() == n
