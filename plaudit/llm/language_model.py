@@ -36,7 +36,7 @@ from plaudit.session import materialize
 SENT_WORDS = 500_000
 _END = b"\n"
 _BLOCK = 1 << 17  # counts that travel together
-_CHUNK = 1 << 20  # bytes of text handled at once
+_CHUNK = 1 << 18  # bytes of text handled at once
 _SEED = 42
 
 

@@ -24,6 +24,8 @@ ORDERS = (3, 5)  # context lengths in bytes; one more predictor knows the word s
 TABLE_BITS = 22
 START_WEIGHTS = (0.4, 0.4, 0.4)
 RATE = 8.0
+PRIOR = 0.05  # added to the counts of both bits
+GATE = 1.0  # an opinion from so many bits has half its weight
 STRETCH = 512  # bytes of a text that share one set of weights
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _NODE_PRIME = 0x9E3779B1
@@ -69,21 +71,20 @@ def contexts(text: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     Bytes before a text's first one count as zero.
     """
     n = len(text)
-    place = np.arange(n) - np.repeat(starts, np.diff(np.append(starts, n)))
-    past = np.zeros(n, dtype=np.uint64)
-    out = []
-    for k in range(1, max(ORDERS) + 1):
-        before = np.zeros(n, dtype=np.uint64)
-        before[k:] = text[:-k]
-        before[place < k] = 0
-        past |= before << np.uint64(8 * (k - 1))
-        if k in ORDERS:
-            out.append(past + np.uint64(k))
+    # The eight bytes before each place as one number, the last of them on top.
+    padded = np.concatenate([np.zeros(8, dtype=np.uint8), text])
+    before = np.ndarray(n, dtype="<u8", buffer=padded, strides=(1,)).copy()
+    ends = np.append(starts[1:], n)
+    for k in range(max(ORDERS)):
+        at = (starts + k)[starts + k < ends]
+        before[at] &= np.uint64((1 << 64) - (1 << (64 - 8 * k)))
+    out = [(before >> np.uint64(64 - 8 * k)) + np.uint64(k) for k in ORDERS]
     # The word so far: a polynomial over its bytes, from differences of running sums, shifted back to its start.
     power, inverse = _powers(n)
     total = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum((text.astype(np.uint64) + np.uint64(1)) * power, out=total[1:])
-    opens = (place == 0) | (np.append(np.uint8(32), text[:-1]) == 32) if n else place == 0
+    opens = padded[7:-1] == 32
+    opens[starts[starts < n]] = True
     begin = np.maximum.accumulate(np.where(opens, np.arange(n), 0))
     out.append((total[:-1] - total[begin]) * inverse[begin])
     return [(x * _PRIME >> np.uint64(32)).astype(np.uint32) for x in out]
@@ -111,21 +112,21 @@ def _slots(context: np.ndarray, n: np.ndarray, node: np.ndarray) -> np.ndarray:
     return ((np.repeat(context, n) ^ node) >> np.uint32(32 - TABLE_BITS)).astype(np.int64)
 
 
-def count_bits(code: BitCode, text: np.ndarray, starts: np.ndarray, counts: np.ndarray, at_once: int = 1 << 20) -> None:
+def count_bits(code: BitCode, text: np.ndarray, starts: np.ndarray, counts: np.ndarray, at_once: int = 1 << 17) -> None:
     """Add the text's decisions to ``counts`` (predictor, 2 * slots): even places for 0, odd ones for 1."""
     past = contexts(text, starts)
     for a in range(0, len(text), at_once):
         n, at = _decisions(code, text[a : a + at_once])
         node, bit = code.node[at], code.bit[at]
         for k, context in enumerate(past):
-            counts[k] += np.bincount(2 * _slots(context[a : a + at_once], n, node) + bit, minlength=counts.shape[1])
+            np.add.at(counts[k], 2 * _slots(context[a : a + at_once], n, node) + bit, counts.dtype.type(1))
 
 
 def opinions(counts: np.ndarray) -> np.ndarray:
     """Gated log-odds of a 1 for every slot, whose counts of 0 and 1 stand side by side on the last axis."""
     zero, one = counts[..., ::2].astype(np.float32), counts[..., 1::2].astype(np.float32)
     seen = zero + one
-    return (np.log((one + 0.2) / (zero + 0.2)) * (seen / (seen + 0.5))).astype(np.float32)
+    return (np.log((one + PRIOR) / (zero + PRIOR)) * (seen / (seen + GATE))).astype(np.float32)
 
 
 def cost_in_bits(code: BitCode, tables: np.ndarray, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
