@@ -53,6 +53,12 @@ def lexicon_valence(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.lexicon_valence(_reviews(spark, data_dir), tables.read_lexicon(spark, data_dir))
 
 
+def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negative, neutral, positive and compound sentiment of each distinct review."""
+    docs = reviews.distinct_reviews(_reviews(spark, data_dir), {"text": F.col("review_text")})
+    return sentiment.sentiment_scores(docs, tables.read_lexicon(spark, data_dir), tables.read_modifiers(spark, data_dir))
+
+
 def valence_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     val = sentiment.lexicon_valence(
         _reviews(spark, data_dir), tables.read_lexicon(spark, data_dir), carry={"rating": F.col("overall")}
@@ -220,7 +226,7 @@ def vote_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     path = model_dir(spark, data_dir, "vote_state")
     merged = vote_state.merged_votes(_reviews(spark, data_dir), tables.read_vote_snapshots(spark, data_dir))
-    return vote_table.upsert_votes(spark, merged, path)
+    return vote_table.upsert_votes(spark, merged, path).drop("ingested_at", "snapshot_id")
 
 
 def label_changes_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,6 +235,12 @@ def label_changes_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def per_category_vote_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vote_state.per_category_vote_refresh(
+        _reviews(spark, data_dir), tables.read_vote_snapshots(spark, data_dir)
+    )
+
+
 # --- features and models -----------------------------------------------------
 
 def _experiment_rows(spark: SparkSession, data_dir: str, with_sentiment: bool = False) -> DataFrame:

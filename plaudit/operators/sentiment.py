@@ -32,17 +32,22 @@ def lexicon_by_lower_token(lexicon: DataFrame) -> DataFrame:
     return lexicon.groupBy(F.lower("token").alias("key")).agg(F.avg("valence").alias("valence"))
 
 
-def _token_valences(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add ``valence`` to (…, token) rows: lower-case match, else edge-stripped match."""
-    lex = broadcast_if_small(lexicon_by_lower_token(lexicon))
-    direct = lex.select(F.col("key").alias("_k1"), F.col("valence").alias("_v1"))
-    stripped = lex.select(F.col("key").alias("_k2"), F.col("valence").alias("_v2"))
+def _matched(tokens: DataFrame, table: DataFrame, values: list[str]) -> DataFrame:
+    """Add ``values`` of ``table`` to (…, token) rows by its lower-case ``key``: match as written, else edge-stripped."""
+    table = broadcast_if_small(table)
     keyed = tokens.withColumns({
         "_k1": F.lower("token"),
         "_k2": F.lower(text.strip_edge_punctuation(F.col("token"))),
     })
-    joined = keyed.join(direct, "_k1", "left").join(stripped, "_k2", "left")
-    return joined.withColumn("valence", F.coalesce("_v1", "_v2")).drop("_k1", "_k2", "_v1", "_v2")
+    for n in (1, 2):
+        side = table.select(F.col("key").alias(f"_k{n}"), F.struct(*values).alias(f"_m{n}"))
+        keyed = keyed.join(side, f"_k{n}", "left")
+    found = F.coalesce("_m1", "_m2")
+    return keyed.withColumns({v: found[v] for v in values}).drop("_k1", "_k2", "_m1", "_m2")
+
+
+def _token_valences(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
+    return _matched(tokens, lexicon_by_lower_token(lexicon), ["valence"])
 
 
 def lexicon_valence(reviews: DataFrame, lexicon: DataFrame, alpha: float = COMPOUND_ALPHA,
@@ -71,7 +76,6 @@ class SentimentRule:
     exclaim_boost: float = 0.292     # per '!' in the review, up to exclaim_cap marks
     exclaim_cap: int = 4
     window: int = 3                  # modifiers within this many tokens before a word
-    before_contrast: float = 0.5     # weight of words before a contrast word
 
 
 DEFAULT_SENTIMENT = SentimentRule()
@@ -83,85 +87,49 @@ def sentiment_scores(docs: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
                      rule: SentimentRule = DEFAULT_SENTIMENT, text_col: str = "text") -> DataFrame:
     """neg, neu, pos and compound scores of each (review_id, text) row.
 
-    Rules: a lexicon word's valence is raised by boosters and lowered by
-    dampeners among the ``window`` tokens before it (away from zero and
-    towards zero respectively), flipped and scaled by a negation there, raised
-    when the word is written in capitals inside mixed-case text, and weighted
-    by ``before_contrast`` or the contrast word's weight when a contrast word
-    such as "but" comes later or earlier in the review.  The summed valence is
-    pushed away from zero by exclamation marks and normalised to
-    ``compound``.  ``pos``, ``neg`` and ``neu`` are the shares of positive,
-    negative and unscored tokens (adding up to 1); empty text gives zeros.
+    A lexicon word's valence is raised by boosters and lowered by dampeners
+    among the ``window`` tokens before it, raised when it is written in
+    capitals inside mixed-case text, multiplied by each negation there, and
+    weighted by the nearest contrast word anywhere before it, such as "but".
+    The summed valence is pushed away from zero by exclamation marks and
+    normalised to ``compound``.  ``pos`` and ``neg`` weigh positive and
+    negative words by their valence and one more, ``neu`` counts the other
+    tokens; the three are shares of their sum.  A text without tokens has zeros.
     """
-    mods = broadcast_if_small(modifiers.select(F.lower("token").alias("mkey"), "kind", "weight"))
+    mods = modifiers.groupBy(F.lower("token").alias("key")).agg(F.min(F.struct("kind", "weight")).alias("m"))
     body = F.coalesce(F.col(text_col), F.lit(""))
-    prepared = docs.select(
+    tokens = docs.select(
         "review_id",
-        text.whitespace_tokens(F.col(text_col)).alias("tokens"),
-        F.least(F.size(F.regexp_extract_all(body, F.lit("!"), 0)), F.lit(rule.exclaim_cap)).alias("bangs"),
+        F.least(F.regexp_count(body, F.lit("!")), F.lit(rule.exclaim_cap)).alias("bangs"),
         F.regexp_like(body, F.lit("[a-z]")).alias("mixed_case"),
+        F.posexplode_outer(text.whitespace_tokens(F.col(text_col))).alias("at", "token"),
     )
-
-    def previous(i, d):
-        return F.when(i >= d, F.lower(F.col("tokens")[i - d]))
-
-    # Attach the preceding tokens by array index before exploding, so no
-    # window over token positions is needed.
-    with_context = prepared.select(
-        "review_id", "bangs", "mixed_case",
-        F.inline_outer(F.transform(
-            "tokens",
-            lambda t, i: F.struct(
-                i.alias("pos"), t.alias("token"),
-                *[previous(i, d).alias(f"p{d}") for d in range(1, rule.window + 1)],
-            ),
-        )),
+    scored = _matched(_token_valences(tokens, lexicon), mods.select("key", "m.*"), ["kind", "weight"])
+
+    in_order = Window.partitionBy("review_id").orderBy("at")
+    weight_of = lambda *kinds: F.when(F.col("kind").isin(*kinds), F.col("weight"))
+    boost, negation = F.lit(0.0), F.lit(1.0)
+    for d in range(1, rule.window + 1):
+        boost = boost + F.coalesce(F.lag(weight_of("booster", "dampener"), d).over(in_order), F.lit(0.0))
+        negation = negation * F.coalesce(F.lag(weight_of("negation"), d).over(in_order), F.lit(1.0))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    contrast = F.coalesce(F.last(weight_of("contrast"), ignorenulls=True).over(earlier), F.lit(1.0))
+    in_caps = F.col("mixed_case") & F.regexp_like("token", F.lit("[A-Z]")) & ~F.regexp_like("token", F.lit("[a-z]"))
+    x = F.col("valence")
+    raised = x + F.signum(x) * (boost + F.when(in_caps, rule.caps_boost).otherwise(0.0))
+    v = F.col("v")
+    sums = scored.select("review_id", "bangs", "token", F.round(raised * negation * contrast, 6).alias("v")).groupBy(
+        "review_id"
+    ).agg(
+        F.round(F.coalesce(F.sum(v), F.lit(0.0)), 6).alias("t"),
+        F.coalesce(F.sum(F.when(v > 0, v + 1)), F.lit(0.0)).alias("p"),
+        F.coalesce(F.sum(F.when(v < 0, 1 - v)), F.lit(0.0)).alias("n"),
+        F.count_if(F.col("token").isNotNull() & (F.coalesce(v, F.lit(0.0)) == 0)).alias("u"),
+        F.max("bangs").alias("bangs"),
     )
-    scored = _token_valences(with_context, lexicon)
-    for d in range(0, rule.window + 1):
-        key = F.lower("token") if d == 0 else F.col(f"p{d}")
-        m = mods.select(F.col("mkey").alias(f"_mk{d}"), F.col("kind").alias(f"kind{d}"),
-                        F.col("weight").alias(f"w{d}"))
-        scored = scored.withColumn(f"_mk{d}", key).join(m, f"_mk{d}", "left").drop(f"_mk{d}")
-
-    v = F.col("valence")
-    sign = F.signum(v)
-    decay = {1: 1.0, 2: 0.95, 3: 0.9}
-    boost = sum(
-        (F.when(F.col(f"kind{d}").isin("booster", "dampener"), F.col(f"w{d}") * decay.get(d, 0.9)).otherwise(0.0)
-         for d in range(1, rule.window + 1)),
-        F.lit(0.0),
-    )
-    negation = F.coalesce(*[F.when(F.col(f"kind{d}") == "negation", F.col(f"w{d}"))
-                            for d in range(1, rule.window + 1)], F.lit(1.0))
-    is_caps = F.regexp_like(F.col("token"), F.lit("^[^a-z]*[A-Z][^a-z]*$")) & F.col("mixed_case")
-    adjusted = (v + sign * boost + F.when(is_caps, sign * rule.caps_boost).otherwise(0.0)) * negation
-
-    per_review = Window.partitionBy("review_id")
-    contrast_pos = F.max(F.when(F.col("kind0") == "contrast", F.col("pos"))).over(per_review)
-    contrast_w = F.max_by(F.when(F.col("kind0") == "contrast", F.col("w0")),
-                          F.when(F.col("kind0") == "contrast", F.col("pos"))).over(per_review)
-    weighted = scored.withColumns({"_cpos": contrast_pos, "_cw": contrast_w}).withColumn(
-        "v_adj",
-        adjusted * F.when(F.col("_cpos").isNull(), 1.0)
-        .when(F.col("pos") < F.col("_cpos"), rule.before_contrast)
-        .when(F.col("pos") > F.col("_cpos"), F.col("_cw"))
-        .otherwise(1.0),
-    )
-    sums = weighted.groupBy("review_id").agg(
-        F.coalesce(F.sum("v_adj"), F.lit(0.0)).alias("s"),
-        F.coalesce(F.sum(F.when(F.col("v_adj") > 0, F.col("v_adj") + 1.0)), F.lit(0.0)).alias("pos_sum"),
-        F.coalesce(F.sum(F.when(F.col("v_adj") < 0, F.col("v_adj") - 1.0)), F.lit(0.0)).alias("neg_sum"),
-        F.count_if(F.col("token").isNotNull() & F.coalesce(F.col("v_adj") == 0, F.lit(True))).alias("neu_n"),
-        F.first("bangs").alias("bangs"),
-    )
-    s_col = F.col("s") + F.signum("s") * F.col("bangs") * rule.exclaim_boost
-    total = F.col("pos_sum") - F.col("neg_sum") + F.col("neu_n")
-    out = sums.select(
-        "review_id",
-        F.coalesce(F.try_divide(-F.col("neg_sum"), total), F.lit(0.0)).alias("neg"),
-        F.coalesce(F.try_divide(F.col("neu_n").cast("double"), total), F.lit(0.0)).alias("neu"),
-        F.coalesce(F.try_divide(F.col("pos_sum"), total), F.lit(0.0)).alias("pos"),
-        compound(s_col, rule.alpha).alias("compound"),
+    total = F.col("p") + F.col("n") + F.col("u")
+    share = lambda part: F.coalesce(F.try_divide(F.col(part).cast("double"), total), F.lit(0.0))
+    return sums.select(
+        "review_id", share("n").alias("neg"), share("u").alias("neu"), share("p").alias("pos"),
+        compound(F.col("t") + F.signum("t") * F.col("bangs") * rule.exclaim_boost, rule.alpha).alias("compound"),
     )
-    return out

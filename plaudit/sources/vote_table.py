@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from plaudit.sources.stored import read_if_present
 
-VOTE_SCHEMA = "review_id bigint, helpful_votes bigint, total_votes bigint, as_of timestamp, source string"
+# The last two columns decide between observations of the same time.
+VOTE_SCHEMA = ("review_id bigint, helpful_votes bigint, total_votes bigint, as_of timestamp, source string, "
+               "ingested_at timestamp, snapshot_id bigint")
 
 
 def current_version(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
@@ -29,16 +31,16 @@ def current_version(spark: SparkSession, path: str) -> tuple[DataFrame | None, i
 def upsert_votes(spark: SparkSession, incoming: DataFrame, path: str) -> DataFrame:
     """Merge ``incoming`` vote states into the table at ``path`` and return the new state.
 
-    A state observed at a later ``as_of`` wins; a crawled state beats the
-    archived one (``as_of`` null); equal states are interchangeable.
+    A state observed at a later ``as_of`` wins, then one ingested later, then
+    the larger snapshot id; a crawled state beats the archived one (``as_of`` null).
     """
     stored, version = current_version(spark, path)
-    rows = incoming.select("review_id", "helpful_votes", "total_votes", "as_of", "source")
+    rows = incoming.select("review_id", "helpful_votes", "total_votes", "as_of", "source", "ingested_at", "snapshot_id")
     if stored is not None:
         rows = stored.unionByName(rows)
-    order = F.struct(F.col("as_of").isNotNull(), F.col("as_of"), F.col("total_votes"), F.col("helpful_votes"))
+    order = F.struct("as_of", "ingested_at", "snapshot_id", "total_votes", "helpful_votes")  # nulls come first
     merged = rows.groupBy("review_id").agg(
-        F.max_by(F.struct("helpful_votes", "total_votes", "as_of", "source"), order).alias("s")
+        F.max_by(F.struct("helpful_votes", "total_votes", "as_of", "source", "ingested_at", "snapshot_id"), order).alias("s")
     ).select("review_id", "s.*")
     merged.withColumn("version", F.lit(version + 1)).write.mode("append").partitionBy("version").parquet(path)
     return spark.read.parquet(path).where(F.col("version") == version + 1).drop("version")

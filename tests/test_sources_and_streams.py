@@ -131,10 +131,15 @@ def test_vote_table_rerun_changes_nothing(spark, scratch):
 
     path = os.path.join(scratch, "votes")
     rows = spark.createDataFrame(
-        [(1, 3, 4, dt.datetime(2015, 1, 1), "snapshot"), (2, 0, 0, None, "review")], vote_table.VOTE_SCHEMA)
+        [(1, 3, 4, dt.datetime(2015, 1, 1), "snapshot", dt.datetime(2015, 1, 2), 7), (2, 0, 0, None, "review", None, None)],
+        vote_table.VOTE_SCHEMA)
     first = sorted(tuple(r) for r in vote_table.upsert_votes(spark, rows, path).collect())
     again = sorted(tuple(r) for r in vote_table.upsert_votes(spark, rows, path).collect())
     assert first == again and len(first) == 2
-    newer = spark.createDataFrame([(2, 5, 9, dt.datetime(2015, 2, 1), "snapshot")], vote_table.VOTE_SCHEMA)
+    newer = spark.createDataFrame([(2, 5, 9, dt.datetime(2015, 2, 1), "snapshot", dt.datetime(2015, 2, 1), 8)], vote_table.VOTE_SCHEMA)
     merged = {r["review_id"]: r["total_votes"] for r in vote_table.upsert_votes(spark, newer, path).collect()}
     assert merged == {1: 4, 2: 9}
+    # Observed at the same time as the stored state, but ingested later: lower counts win too.
+    tie = spark.createDataFrame([(1, 1, 2, dt.datetime(2015, 1, 1), "snapshot", dt.datetime(2015, 1, 3), 1)], vote_table.VOTE_SCHEMA)
+    merged = {r["review_id"]: r["total_votes"] for r in vote_table.upsert_votes(spark, tie, path).collect()}
+    assert merged == {1: 2, 2: 9}
