@@ -53,8 +53,9 @@ class WordEncoder:
         self._known: dict[bytes, bytes] = {}
 
     def _direct(self, part: bytes) -> bytes:
-        ids = self._tokenizer.encode(part.decode("utf-8", "replace"), add_special_tokens=False).ids
-        return np.array(ids, dtype=_ID).tobytes()
+        # A batch of one: only batches can leave out the character offsets, which cost time and are not needed.
+        coded = self._tokenizer.encode_batch_fast([part.decode("utf-8", "replace")], add_special_tokens=False)
+        return np.array(coded[0].ids, dtype=_ID).tobytes()
 
     def _learn(self, parts: list[bytes]) -> None:
         """Encode ``parts`` together, a mark between neighbours."""
