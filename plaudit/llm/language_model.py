@@ -1,11 +1,13 @@
 """Scores texts with a context-mixing language model learned from the corpus.
 
 1. Every training text adds its words and bytes to corpus-wide counts.
-2. Every training text is coded bit by bit, and each hashed context's bits are
-   counted.  Tasks send their count tables in blocks; the blocks are added up
-   where they meet and turned into log-odds of two bytes each.
-3. Every text is scored with these tables, whose size is fixed.  The mixing
-   weights start anew for each text, so a score depends on no other text.
+2. Texts are gathered in batches of a few megabytes.  Each batch lists which
+   bytes follow which contexts in it, and how often.
+3. These lists meet by context.  The counts of all training texts are added up
+   there, and each batch gets back the log-odds of the contexts it holds.  So
+   what is known grows with the training texts, and no two contexts share counts.
+4. Every text is scored with the log-odds of its batch.  The mixing weights start
+   anew for each text, so a score depends on no other scored text.
 
 A word-count score is returned beside the model's, as a yardstick.  The counts
 of frequent words are sent to the tasks, at most ``SENT_WORDS`` of them; the
@@ -21,11 +23,12 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +38,10 @@ from plaudit.session import materialize
 
 SENT_WORDS = 500_000
 _END = b"\n"
-_BLOCK = 1 << 17  # counts that travel together
 _CHUNK = 1 << 18  # bytes of text handled at once
+_BATCH = 1 << 22  # bytes of text that ask for their contexts together
+_SHARE_BYTES = 1 << 24  # bytes of text for each share of the contexts
+_LEAST_SHARES = 64
 _SEED = 42
 
 
@@ -50,7 +55,7 @@ def _word_ids(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, words, repeat(_SEED)), dtype=np.uint64, count=len(words)).view(np.int64)
 
 
-def _chunks(texts: pd.Series) -> Iterator[list[bytes]]:
+def _chunks(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
     some, size = [], 0
     for t in texts:
         some.append(_plain(t))
@@ -89,33 +94,106 @@ def corpus_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(count, "is_word boolean, key long, n long").groupBy("is_word", "key").agg(F.sum("n").alias("n"))
 
 
-def learn_tables(texts: DataFrame, code: mixing.BitCode) -> np.ndarray:
-    """Log-odds of every predictor and slot, from the bits of all ``texts``."""
-    predictors, width = len(mixing.START_WEIGHTS), 2 << mixing.TABLE_BITS
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((predictors, width), dtype=np.int32)
-        for batch in batches:
-            for some in _chunks(batch["text"]):
-                mixing.count_bits(code, *_joined(some), counts)
-        blocks = counts.reshape(-1, _BLOCK)
-        for k in np.flatnonzero(blocks.any(axis=1)):
-            yield pd.DataFrame({"block": [k], "counts": [blocks[k].tobytes()]})
-
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for k, counts in zip(batch["block"], batch["counts"]):
-                total[k] = total.get(k, 0) + np.frombuffer(counts, dtype=np.int32).astype(np.int64)
-        for k, counts in total.items():
-            yield pd.DataFrame({"block": [k], "odds": [mixing.opinions(counts).astype(np.float16).tobytes()]})
+def gather_batches(rows: DataFrame) -> DataFrame:
+    """``(batch, held_out, ids, sizes, text)``: the plain texts of ``rows``, many to a row and compressed."""
+    kind = rows.schema["id"].dataType.simpleString()
 
-    partial = texts.mapInPandas(count, "block int, counts binary")
-    added = partial.repartition("block").mapInPandas(add, "block int, odds binary")
-    table = np.zeros((predictors * width // _BLOCK, _BLOCK // 2), dtype=np.float16)
-    for row in added.toLocalIterator():  # a fixed number of blocks, whatever the corpus
-        table[row["block"]] = np.frombuffer(row["odds"], dtype=np.float16)
-    return table.reshape(predictors, width // 2)
+    def gather(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batch = TaskContext.get().partitionId() << 32
+        waiting = {False: ([], []), True: ([], [])}
+
+        def packed(held_out: bool) -> pa.RecordBatch:
+            nonlocal batch
+            batch += 1
+            ids, texts = waiting[held_out]
+            waiting[held_out] = ([], [])
+            ids = pa.concat_arrays(ids)
+            return pa.RecordBatch.from_arrays([
+                pa.array([batch]), pa.array([held_out]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+                pa.array([[len(t) for t in texts]], pa.list_(pa.int64())),
+                pa.array([pa.compress(b"".join(texts), codec="zstd", asbytes=True)], pa.binary()),
+            ], ["batch", "held_out", "ids", "sizes", "text"])
+
+        size = {False: 0, True: 0}
+        for frame in frames:
+            for k, (held_out, text) in enumerate(zip(frame["held_out"].to_pylist(), frame["text"].to_pylist())):
+                ids, texts = waiting[held_out]
+                ids.append(frame["id"].slice(k, 1))
+                texts.append(_plain(text))
+                size[held_out] += len(texts[-1])
+                if size[held_out] >= _BATCH:
+                    yield packed(held_out)
+                    size[held_out] = 0
+        for held_out in (False, True):
+            if waiting[held_out][1]:
+                yield packed(held_out)
+
+    return rows.mapInArrow(gather, f"batch long, held_out boolean, ids array<{kind}>, sizes array<long>, text binary")
+
+
+def _texts(sizes: list[int], text: bytes) -> list[bytes]:
+    whole = pa.decompress(text, decompressed_size=sum(sizes), codec="zstd", asbytes=True)
+    ends = np.cumsum(sizes)
+    return [whole[b - n : b] for b, n in zip(ends, sizes)]
+
+
+def _split(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """The texts in runs of about ``_CHUNK`` bytes."""
+    run = np.cumsum([len(t) for t in texts]) // _CHUNK
+    for some in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(run)) + 1):
+        yield texts[some[0] : some[-1] + 1]
+
+
+def context_odds(batches: DataFrame, code: mixing.BitCode, shares: int) -> DataFrame:
+    """``(batch, share, odds)``: log-odds on the way to each key of a batch, in key order, from all training texts.
+
+    ``shares``, a power of two, is the number of parts the contexts are dealt into.
+    """
+    shift = np.uint64(64 - (shares.bit_length() - 1))
+
+    def uses(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for batch, held_out, sizes, text in zip(frame["batch"], frame["held_out"], frame["sizes"], frame["text"]):
+                keys = [mixing.keys_of(code, *_joined(some)) for some in _split(_texts(sizes, text))]
+                keys = np.sort(np.concatenate(keys, axis=1).ravel())
+                begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+                n = np.diff(np.append(begin, len(keys))).astype(np.int32)
+                keys = keys[begin]
+                cuts = np.flatnonzero(np.diff(keys >> shift)) + 1
+                parts = [(int(k[0] >> shift), k.tobytes(), m.tobytes()) for k, m in zip(np.split(keys, cuts), np.split(n, cuts))]
+                yield pd.DataFrame(parts, columns=["share", "keys", "n"]).assign(batch=batch, held_out=held_out)
+
+    def add_up(part: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(x, dtype=np.uint64) for x in part["keys"].to_pylist()]
+        # Held-out texts ask and add nothing.
+        n = [np.frombuffer(x, dtype=np.int32).astype(np.int64) * (not h) for x, h in zip(part["n"].to_pylist(), part["held_out"].to_pylist())]
+        every = np.concatenate(keys)
+        order = np.argsort(every)
+        every = every[order]
+        begin = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
+        known = every[begin]
+        odds = mixing.opinions(mixing.path_counts(code, known, np.add.reduceat(np.concatenate(n)[order], begin))).astype(np.float16)
+        length = code.length[known & np.uint64(255)]
+        first = np.cumsum(length) - length
+        found = (np.searchsorted(known, k) for k in keys)
+        answers = [odds[mixing.places(first[at], length[at])].tobytes() for at in found]
+        return pa.table({"batch": part["batch"], "share": part["share"], "odds": pa.array(answers, pa.binary())})
+
+    listed = batches.select("batch", "held_out", "sizes", "text").mapInPandas(
+        uses, "share int, keys binary, n binary, batch long, held_out boolean")
+    return listed.groupBy("share").applyInArrow(add_up, "batch long, share int, odds binary")
+
+
+def _batch_odds(code: mixing.BitCode, texts: list[bytes], answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All log-odds of a batch, and for each predictor and byte where its own begin."""
+    odds = np.frombuffer(b"".join(answers.sort_by("share")["odds"].to_pylist()), dtype=np.float16)
+    keys = np.concatenate([mixing.keys_of(code, *_joined(some)) for some in _split(texts)], axis=1)
+    which, distinct = pd.factorize(keys.ravel())
+    order = np.argsort(distinct)
+    length = code.length[distinct[order] & np.uint64(255)]
+    first = np.empty(len(distinct), dtype=np.int64)
+    first[order] = np.cumsum(length) - length
+    return odds, first[which].reshape(keys.shape)
 
 
 def _frequent(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -133,35 +211,38 @@ def _frequent(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return sent["key"].to_numpy(), sent["n"].to_numpy()
 
 
-def _scorer(shared) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        code, odds, keys, counts = shared.value
-        odds = odds.astype(np.float32)
-        row = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            at = 0
-            for some in _chunks(batch["text"]):
-                words = [Counter(t.split()) for t in some]
-                for w in words:
-                    w[_END] = 1
-                each = np.array([len(w) for w in words])
-                key = _word_ids([x for w in words for x in w])
-                n = np.fromiter((x for w in words for x in w.values()), dtype=np.int64, count=len(key))
-                place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-                c = np.where(keys[place] == key, counts[place], 0)
-                begin = np.cumsum(each) - each
-                rare = np.split(np.arange(len(key)), begin[1:])
-                rare = [x[c[x] == 0] for x in rare]
-                ids = batch["id"].iloc[at : at + len(some)]
-                yield pd.DataFrame({
-                    "id": ids.to_numpy(), "held_out": batch["held_out"].iloc[at : at + len(some)].to_numpy(),
-                    "row": row + np.arange(len(some)), "n_tokens": np.add.reduceat(n, begin),
-                    "n_bytes": [len(t) for t in some],
-                    "n_sent": np.add.reduceat(n * (c > 0), begin), "log_sent": np.add.reduceat(n * np.log10(c + 1), begin),
-                    "bits": mixing.cost_in_bits(code, odds, *_joined(some)),
-                    "rare": [key[x] for x in rare], "rare_n": [n[x] for x in rare],
-                })
-                row, at = row + len(some), at + len(some)
+def _scorer(shared) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def score(batch: pa.Table, answers: pa.Table) -> pa.Table:
+        code, keys, counts = shared.value
+        texts = _texts(batch["sizes"][0].as_py(), batch["text"][0].as_py())
+        odds, places = _batch_odds(code, texts, answers)
+        out, at = [], 0
+        for some in _split(texts):
+            words = [Counter(t.split()) for t in some]
+            for w in words:
+                w[_END] = 1
+            each = np.array([len(w) for w in words])
+            key = _word_ids([x for w in words for x in w])
+            n = np.fromiter((x for w in words for x in w.values()), dtype=np.int64, count=len(key))
+            place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+            c = np.where(keys[place] == key, counts[place], 0)
+            begin = np.cumsum(each) - each
+            rare = [x[c[x] == 0] for x in np.split(np.arange(len(key)), begin[1:])]
+            text, starts = _joined(some)
+            out.append(pd.DataFrame({
+                "n_tokens": np.add.reduceat(n, begin), "n_bytes": [len(t) for t in some],
+                "n_sent": np.add.reduceat(n * (c > 0), begin), "log_sent": np.add.reduceat(n * np.log10(c + 1), begin),
+                "bits": mixing.cost_in_bits(code, odds, places[:, at : at + len(text)], text, starts),
+                "rare": [key[x] for x in rare], "rare_n": [n[x] for x in rare],
+            }))
+            at += len(text)
+        scores = pd.concat(out)
+        lists = pa.list_(pa.int64())
+        return pa.table({
+            "id": batch["ids"].combine_chunks().flatten(), "held_out": pa.array([batch["held_out"][0].as_py()] * len(texts)),
+            "batch": pa.array([batch["batch"][0].as_py()] * len(texts), pa.int64()), "place": pa.array(range(len(texts)), pa.int64()),
+            **{c: pa.array(scores[c], lists if c.startswith("rare") else None) for c in scores},
+        })
 
     return score
 
@@ -182,20 +263,24 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     words = seen.where("is_word").select("key", "n")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     code = mixing.bit_code(bytes_)
-    shared = spark.sparkContext.broadcast((code, learn_tables(training, code), *_frequent(words)))
+    batches = materialize(gather_batches(rows))
+    size = batches.agg(F.coalesce(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)), F.lit(0))).first()[0]
+    shares = max(_LEAST_SHARES, 1 << (size // _SHARE_BYTES).bit_length())
+    shared = spark.sparkContext.broadcast((code, *_frequent(words)))
 
     kind = rows.schema["id"].dataType.simpleString()
-    scored = materialize(rows.mapInPandas(
+    odds = context_odds(batches, code, shares)
+    scored = materialize(batches.groupBy("batch").cogroup(odds.groupBy("batch")).applyInArrow(
         _scorer(shared),
-        f"id {kind}, held_out boolean, row long, n_tokens long, n_bytes long, n_sent long, log_sent double, bits double, "
-        "rare array<long>, rare_n array<long>",
+        f"id {kind}, held_out boolean, batch long, place long, n_tokens long, n_bytes long, n_sent long, log_sent double, "
+        "bits double, rare array<long>, rare_n array<long>",
     ))
-    others = scored.select("row", F.inline(F.arrays_zip(F.col("rare").alias("key"), F.col("rare_n").alias("times"))))
-    found = others.join(words, "key").groupBy("row").agg(
+    others = scored.select("batch", "place", F.inline(F.arrays_zip(F.col("rare").alias("key"), F.col("rare_n").alias("times"))))
+    found = others.join(words, "key").groupBy("batch", "place").agg(
         F.sum("times").alias("n_joined"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("log_joined")
     )
     log_sum = F.col("log_sent") + F.coalesce("log_joined", F.lit(0.0))
-    return scored.drop("rare", "rare_n").join(found, "row", "left").select(
+    return scored.drop("rare", "rare_n").join(found, ["batch", "place"], "left").select(
         "id", "held_out", "n_tokens", (F.col("n_sent") + F.coalesce("n_joined", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (log_sum - F.col("n_tokens") * math.log10(tokens + distinct + 1)).alias("word_score"),

@@ -1,4 +1,4 @@
-"""Logistic mixing of hashed-context bit predictors, in numpy.
+"""Logistic mixing of context-based bit predictors, in numpy.
 
 A text is coded bit by bit with a prefix code over its bytes, so frequent bytes
 take few binary decisions.  Each predictor knows one context, the last few
@@ -8,6 +8,11 @@ A weighted sum of the opinions gives the probability of each bit.  The weights
 start equal for every text and follow the gradient of its coding cost from one
 stretch of the text to the next, so they are refined as the text goes on.
 
+A byte after a context is named by one number, its key: the context in the upper
+56 bits, the byte's rank below.  Contexts of bytes keep all their bits; a word so
+far is known by 54 bits of its hash.  In sorted keys the bytes seen after one
+context are neighbours, and so are those below one node of the prefix code.
+
 All arrays are flat over the bytes, or the decisions, of many texts at once.
 """
 
@@ -21,23 +26,22 @@ from itertools import count
 import numpy as np
 
 ORDERS = (3, 5)  # context lengths in bytes; one more predictor knows the word so far
-TABLE_BITS = 22
 START_WEIGHTS = (0.4, 0.4, 0.4)
 RATE = 8.0
 PRIOR = 0.05  # added to the counts of both bits
 GATE = 1.0  # an opinion from so many bits has half its weight
 STRETCH = 512  # bytes of a text that share one set of weights
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
-_NODE_PRIME = 0x9E3779B1
 
 
 @dataclass(frozen=True)
 class BitCode:
-    """A prefix code: for each byte its number of decisions, and their tree nodes and bits in a row."""
+    """A prefix code: the rank of each byte among its leaves, and by rank the decisions, their tree nodes and bits in a row."""
 
+    rank: np.ndarray
     length: np.ndarray
     start: np.ndarray
-    node: np.ndarray  # hashed node numbers
+    node: np.ndarray
     bit: np.ndarray
 
 
@@ -59,14 +63,14 @@ def bit_code(byte_counts: np.ndarray) -> BitCode:
             path.append(parent[k])
             k = parent[k][0]
         paths.append(path[::-1])
-    length = np.array([len(p) for p in paths])
-    flat = np.array([x for p in paths for x in p])
-    node = (flat[:, 0].astype(np.uint64) * np.uint64(_NODE_PRIME)).astype(np.uint32)
-    return BitCode(length, np.cumsum(length) - length, node, flat[:, 1].astype(np.uint8))
+    leaves = sorted(range(256), key=lambda b: [bit for _, bit in paths[b]])
+    length = np.array([len(paths[b]) for b in leaves])
+    flat = np.array([x for b in leaves for x in paths[b]])
+    return BitCode(np.argsort(leaves).astype(np.uint8), length, np.cumsum(length) - length, flat[:, 0], flat[:, 1].astype(np.uint8))
 
 
-def contexts(text: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-    """For each predictor, a 32-bit hash of its context before every byte; texts begin at ``starts``.
+def keys_of(code: BitCode, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each predictor, the key of every byte; texts begin at ``starts``.
 
     Bytes before a text's first one count as zero.
     """
@@ -78,7 +82,7 @@ def contexts(text: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     for k in range(max(ORDERS)):
         at = (starts + k)[starts + k < ends]
         before[at] &= np.uint64((1 << 64) - (1 << (64 - 8 * k)))
-    out = [(before >> np.uint64(64 - 8 * k)) + np.uint64(k) for k in ORDERS]
+    past = [before >> np.uint64(64 - 8 * k) for k in ORDERS]
     # The word so far: a polynomial over its bytes, from differences of running sums, shifted back to its start.
     power, inverse = _powers(n)
     total = np.zeros(n + 1, dtype=np.uint64)
@@ -86,8 +90,10 @@ def contexts(text: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     opens = padded[7:-1] == 32
     opens[starts[starts < n]] = True
     begin = np.maximum.accumulate(np.where(opens, np.arange(n), 0))
-    out.append((total[:-1] - total[begin]) * inverse[begin])
-    return [(x * _PRIME >> np.uint64(32)).astype(np.uint32) for x in out]
+    past.append((total[:-1] - total[begin]) * inverse[begin] * _PRIME >> np.uint64(10))
+    # An odd factor spreads the contexts over all 56 bits and keeps them apart.
+    rank = code.rank[text]
+    return np.stack([((x << np.uint64(2) | np.uint64(k)) * _PRIME << np.uint64(8)) | rank for k, x in enumerate(past)])
 
 
 @lru_cache(maxsize=1)
@@ -101,59 +107,64 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return power[:n], inverse[:n]
 
 
-def _decisions(code: BitCode, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number of decisions of each byte, and the place of every decision in the code's rows."""
-    n = code.length[text]
+def places(first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The numbers from each of ``first`` on, ``n`` of them, in a row."""
     ends = np.cumsum(n)
-    return n, np.repeat(code.start[text] - (ends - n), n) + np.arange(ends[-1] if len(ends) else 0)
-
-
-def _slots(context: np.ndarray, n: np.ndarray, node: np.ndarray) -> np.ndarray:
-    return ((np.repeat(context, n) ^ node) >> np.uint32(32 - TABLE_BITS)).astype(np.int64)
-
-
-def count_bits(code: BitCode, text: np.ndarray, starts: np.ndarray, counts: np.ndarray, at_once: int = 1 << 17) -> None:
-    """Add the text's decisions to ``counts`` (predictor, 2 * slots): even places for 0, odd ones for 1."""
-    past = contexts(text, starts)
-    for a in range(0, len(text), at_once):
-        n, at = _decisions(code, text[a : a + at_once])
-        node, bit = code.node[at], code.bit[at]
-        for k, context in enumerate(past):
-            np.add.at(counts[k], 2 * _slots(context[a : a + at_once], n, node) + bit, counts.dtype.type(1))
+    return np.repeat(first - (ends - n), n) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def path_counts(code: BitCode, keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """How often each decision on the way to each key went to 0 and to 1, if the sorted keys were seen ``n`` times."""
+    rank, context = (keys & np.uint64(255)).astype(np.int64), keys >> np.uint64(8)
+    length = code.length[rank]
+    first = np.cumsum(length) - length
+    out = np.zeros((int(length.sum()), 2), dtype=np.int64)
+    live = np.arange(len(keys))
+    for depth in range(int(length.max(initial=0))):
+        live = live[length[live] > depth]
+        at = code.start[rank[live]] + depth
+        node, past, times = code.node[at], context[live], n[live]
+        new = np.append(True, (past[1:] != past[:-1]) | (node[1:] != node[:-1]))
+        begin, run = np.flatnonzero(new), np.cumsum(new) - 1
+        one = np.add.reduceat(times * code.bit[at], begin)
+        out[first[live] + depth] = np.stack([np.add.reduceat(times, begin) - one, one], axis=1)[run]
+    return out
 
 
 def opinions(counts: np.ndarray) -> np.ndarray:
-    """Gated log-odds of a 1 for every slot, whose counts of 0 and 1 stand side by side on the last axis."""
-    zero, one = counts[..., ::2].astype(np.float32), counts[..., 1::2].astype(np.float32)
+    """Gated log-odds of a 1, from the counts of 0 and 1 on the last axis."""
+    zero, one = counts[..., 0].astype(np.float32), counts[..., 1].astype(np.float32)
     seen = zero + one
-    return (np.log((one + PRIOR) / (zero + PRIOR)) * (seen / (seen + GATE))).astype(np.float32)
+    return np.log((one + PRIOR) / (zero + PRIOR)) * (seen / (seen + GATE))
+
 
+def cost_in_bits(code: BitCode, odds: np.ndarray, begins: np.ndarray, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Coding cost of each text, whose bytes stand in a row from ``starts``.
 
-def cost_in_bits(code: BitCode, tables: np.ndarray, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Coding cost of each text, whose bytes stand in a row from ``starts``."""
+    ``begins`` says for each predictor and byte where its opinions begin in ``odds``.
+    """
     docs = len(starts)
     sizes = np.diff(np.append(starts, len(text)))
     cost = np.zeros(docs)
     weights = np.tile(np.array(START_WEIGHTS, dtype=np.float32), (docs, 1))
-    past = contexts(text, starts)
+    rank = code.rank[text]
     for begin in range(0, int(sizes.max(initial=0)), STRETCH):
         live = np.flatnonzero(sizes > begin)
         width = np.minimum(sizes[live] - begin, STRETCH)
-        ends = np.cumsum(width)
-        at = np.repeat(starts[live] + begin - (ends - width), width) + np.arange(ends[-1])
-        n, place = _decisions(code, text[at])
-        node, bit = code.node[place], code.bit[place]
-        first = (np.cumsum(n) - n)[ends - width]  # first decision of each live text
+        at = places(starts[live] + begin, width)
+        n = code.length[rank[at]]
+        bit = code.bit[places(code.start[rank[at]], n)]
+        first = (np.cumsum(n) - n)[np.cumsum(width) - width]  # first decision of each live text
         each = np.diff(np.append(first, len(bit)))
-        views = [tables[k].take(_slots(past[k][at], n, node), mode="clip") for k in range(len(tables))]
+        views = [odds[places(p[at], n)].astype(np.float32) for p in begins]
         z = np.zeros(len(bit), dtype=np.float32)
         for k, v in enumerate(views):
             z += np.repeat(weights[live, k], each) * v
         z = np.clip(z, -12, 12)
         z *= 1 - 2 * bit.astype(np.float32)  # log-odds against what came
-        odds = np.exp(z)
-        cost[live] += np.add.reduceat(np.log1p(odds), first, dtype=np.float64)
-        error = odds / (1 + odds) * (2 * bit.astype(np.float32) - 1)
+        odds_against = np.exp(z)
+        cost[live] += np.add.reduceat(np.log1p(odds_against), first, dtype=np.float64)
+        error = odds_against / (1 + odds_against) * (2 * bit.astype(np.float32) - 1)
         for k, v in enumerate(views):
             weights[live, k] += RATE * np.add.reduceat(error * v, first) / (each + 500) / 4
     return cost / np.log(2)

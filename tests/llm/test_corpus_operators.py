@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from plaudit.llm import (
-    decontaminate, html_text, language_model, licenses, packing, personal_data, quality_model, quality_rules, sharding, simhash,
+    decontaminate, html_text, language_model, licenses, mixing, packing, personal_data, quality_model, quality_rules, sharding,
+    simhash,
 )
 from plaudit.llm.components import connected_components
 
@@ -181,6 +182,31 @@ def test_language_model_counts_and_beats_chance(docs, texts, nothing):
     assert language_model.score_texts(nothing, held_out).count() == 0
 
 
+def test_language_model_keeps_every_context_apart():
+    # Random bytes, made up for the test: nearly every place has a context of its own.
+    text = np.random.default_rng(3).integers(97, 123, 1_500_000).astype(np.uint8)
+    code = mixing.bit_code(np.bincount(text, minlength=256))
+    keys = mixing.keys_of(code, text, np.array([0]))
+    raw = b"\0" * 5 + text.tobytes()
+    for k, order in enumerate(mixing.ORDERS):
+        seen = Counter(raw[i + 5 - order : i + 6] for i in range(len(text)))
+        found, n = np.unique(keys[k], return_counts=True)
+        assert len(found) == len(seen) and sorted(n) == sorted(seen.values())
+
+
+def test_decisions_are_counted_by_context():
+    texts = [b"moss and stone and moss\n", b"stones\n"]
+    text = np.frombuffer(b"".join(texts), dtype=np.uint8)
+    code = mixing.bit_code(np.bincount(text, minlength=256))
+    keys, n = np.unique(mixing.keys_of(code, text, np.array([0, len(texts[0])])), return_counts=True)
+    path = lambda key: [(int(key) >> 8, int(code.node[at]), int(code.bit[at])) for r in [int(key) & 255] for at in range(code.start[r], code.start[r] + code.length[r])]
+    seen = Counter()
+    for key, times in zip(keys, n):
+        seen.update(dict.fromkeys(path(key), int(times)))
+    expected = [[seen[c, node, 0], seen[c, node, 1]] for key in keys for c, node, _ in path(key)]
+    assert mixing.path_counts(code, keys, n).tolist() == expected
+
+
 # Numbers and addresses here are made up for the test.
 def test_personal_data_is_found_and_masked(spark, nothing):
     rows = [(1, "Write to jo.lee@mail7.example.com, or +1 (555) 010-2030.", "r", None), (2, None, "r", None), (3, "", "r", None),
