@@ -4,10 +4,11 @@
 2. Texts are gathered in batches of a few megabytes.  Each batch lists which
    bytes follow which contexts in it, and how often.
 3. These lists meet by context.  The counts of all training texts are added up
-   there, and each batch gets back the log-odds of the contexts it holds.  So
-   what is known grows with the training texts, and no two contexts share counts.
-4. Every text is scored with the log-odds of its batch.  The mixing weights start
-   anew for each text, so a score depends on no other scored text.
+   there, and each batch gets back the counts of the contexts it holds.  So what
+   is known grows with the training texts, and no two contexts share counts.
+4. The mixing weights are fitted to every batch of training texts, with its own
+   counts taken off, as a new text has none.  The fits are merged.
+5. Every text is scored with the counts of its batch, from the merged weights on.
 
 A word-count score is returned beside the model's, as a yardstick.  The counts
 of frequent words are sent to the tasks, at most ``SENT_WORDS`` of them; the
@@ -39,7 +40,7 @@ from plaudit.session import materialize
 SENT_WORDS = 500_000
 _END = b"\n"
 _CHUNK = 1 << 18  # bytes of text handled at once
-_BATCH = 1 << 22  # bytes of text that ask for their contexts together
+_BATCH = 1 << 23  # bytes of text that ask for their contexts together
 _SHARE_BYTES = 1 << 24  # bytes of text for each share of the contexts
 _LEAST_SHARES = 64
 _SEED = 42
@@ -144,8 +145,19 @@ def _split(texts: list[bytes]) -> Iterator[list[bytes]]:
         yield texts[some[0] : some[-1] + 1]
 
 
-def context_odds(batches: DataFrame, code: mixing.BitCode, shares: int) -> DataFrame:
-    """``(batch, share, odds)``: log-odds on the way to each key of a batch, in key order, from all training texts.
+def _packed(numbers: np.ndarray) -> bytes:
+    """The numbers compressed, first bytes first: the high bytes of small numbers are all alike."""
+    planes = np.ascontiguousarray(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, decompressed_size=8 * n, codec="zstd", asbytes=True), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).ravel()
+
+
+def context_counts(batches: DataFrame, code: mixing.BitCode, shares: int) -> DataFrame:
+    """``(batch, share, passed)``: ``path_counts`` of a batch's keys, in key order, over all training texts.
 
     ``shares``, a power of two, is the number of parts the contexts are dealt into.
     """
@@ -157,43 +169,86 @@ def context_odds(batches: DataFrame, code: mixing.BitCode, shares: int) -> DataF
                 keys = [mixing.keys_of(code, *_joined(some)) for some in _split(_texts(sizes, text))]
                 keys = np.sort(np.concatenate(keys, axis=1).ravel())
                 begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-                n = np.diff(np.append(begin, len(keys))).astype(np.int32)
+                n = np.diff(np.append(begin, len(keys)))
                 keys = keys[begin]
                 cuts = np.flatnonzero(np.diff(keys >> shift)) + 1
-                parts = [(int(k[0] >> shift), k.tobytes(), m.tobytes()) for k, m in zip(np.split(keys, cuts), np.split(n, cuts))]
-                yield pd.DataFrame(parts, columns=["share", "keys", "n"]).assign(batch=batch, held_out=held_out)
+                parts = [(int(k[0] >> shift), len(k), _packed(np.diff(k, prepend=np.uint64(0)).view(np.int64)), _packed(m))
+                         for k, m in zip(np.split(keys, cuts), np.split(n, cuts))]
+                yield pd.DataFrame(parts, columns=["share", "size", "keys", "n"]).assign(batch=batch, held_out=held_out)
 
     def add_up(part: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x, dtype=np.uint64) for x in part["keys"].to_pylist()]
+        sizes = part["size"].to_pylist()
+        keys = [np.cumsum(_unpacked(x, m).view(np.uint64), dtype=np.uint64) for x, m in zip(part["keys"].to_pylist(), sizes)]
         # Held-out texts ask and add nothing.
-        n = [np.frombuffer(x, dtype=np.int32).astype(np.int64) * (not h) for x, h in zip(part["n"].to_pylist(), part["held_out"].to_pylist())]
+        n = [_unpacked(x, m) * (not h) for x, m, h in zip(part["n"].to_pylist(), sizes, part["held_out"].to_pylist())]
         every = np.concatenate(keys)
         order = np.argsort(every)
         every = every[order]
         begin = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
         known = every[begin]
-        odds = mixing.opinions(mixing.path_counts(code, known, np.add.reduceat(np.concatenate(n)[order], begin))).astype(np.float16)
-        length = code.length[known & np.uint64(255)]
-        first = np.cumsum(length) - length
+        passed = mixing.path_counts(code, known, np.add.reduceat(np.concatenate(n)[order], begin))
+        nodes = code.length[known & np.uint64(255)] + 1
+        first = np.cumsum(nodes) - nodes
         found = (np.searchsorted(known, k) for k in keys)
-        answers = [odds[mixing.places(first[at], length[at])].tobytes() for at in found]
-        return pa.table({"batch": part["batch"], "share": part["share"], "odds": pa.array(answers, pa.binary())})
+        answers = [_packed(passed[mixing.places(first[at], nodes[at])]) for at in found]
+        return pa.table({"batch": part["batch"], "share": part["share"], "passed": pa.array(answers, pa.binary())})
 
     listed = batches.select("batch", "held_out", "sizes", "text").mapInPandas(
-        uses, "share int, keys binary, n binary, batch long, held_out boolean")
-    return listed.groupBy("share").applyInArrow(add_up, "batch long, share int, odds binary")
-
-
-def _batch_odds(code: mixing.BitCode, texts: list[bytes], answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """All log-odds of a batch, and for each predictor and byte where its own begin."""
-    odds = np.frombuffer(b"".join(answers.sort_by("share")["odds"].to_pylist()), dtype=np.float16)
-    keys = np.concatenate([mixing.keys_of(code, *_joined(some)) for some in _split(texts)], axis=1)
-    which, distinct = pd.factorize(keys.ravel())
-    order = np.argsort(distinct)
-    length = code.length[distinct[order] & np.uint64(255)]
-    first = np.empty(len(distinct), dtype=np.int64)
+        uses, "share int, size long, keys binary, n binary, batch long, held_out boolean")
+    return listed.groupBy("share").applyInArrow(add_up, "batch long, share int, passed binary")
+
+
+def _keys(code: mixing.BitCode, texts: list[bytes], shares: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+    """Sorted keys of a batch, how often each occurs, where its log-odds begin for each predictor and byte, and the nodes of each share."""
+    keys = [list(k) for k in zip(*(mixing.keys_of(code, *_joined(some)) for some in _split(texts)))]
+    which, distinct, n = [], [], []
+    for k in range(len(keys)):
+        at, some = pd.factorize(np.concatenate(keys[k]))
+        keys[k] = None
+        which.append(at.astype(np.int32))
+        distinct.append(some)
+        n.append(np.bincount(at))
+    every = np.concatenate(distinct)
+    order = np.argsort(every)
+    known = every[order]
+    length = code.length[known & np.uint64(255)]
+    first = np.empty(len(every), dtype=np.int32)
     first[order] = np.cumsum(length) - length
-    return odds, first[which].reshape(keys.shape)
+    begins = [f[at] for f, at in zip(np.split(first, np.cumsum([len(d) for d in distinct])[:-1]), which)]
+    share = (known >> np.uint64(64 - (shares.bit_length() - 1))).astype(np.int64)
+    nodes = np.bincount(share, length + 1).astype(np.int64)
+    return known, np.concatenate(n)[order], np.stack(begins), nodes[nodes > 0].tolist()
+
+
+def _passed(answers: list[bytes], nodes: list[int]) -> np.ndarray:
+    return np.concatenate([_unpacked(x, n) for x, n in zip(answers, nodes)])
+
+
+def fit_batches(batches: DataFrame, counts: DataFrame, code: mixing.BitCode, shares: int) -> DataFrame:
+    """``batches`` with their counts, in ``passed``, and the mixing weights' ``fit`` to each batch of training texts."""
+
+    def fit(batch: pa.Table, answers: pa.Table) -> pa.Table:
+        passed = answers.sort_by("share")["passed"].to_pylist()
+        fitted = None
+        if not batch["held_out"][0].as_py():
+            texts = _texts(batch["sizes"][0].as_py(), batch["text"][0].as_py())
+            keys, n, begins, nodes = _keys(code, texts, shares)
+            others = _passed(passed, nodes) - mixing.path_counts(code, keys, n)
+            fitted = mixing.fit_weights(code, mixing.opinions(code, keys, others), begins, _joined(texts)[0]).ravel().tolist()
+        batch = batch.append_column("passed", pa.array([passed], pa.list_(pa.binary())))
+        return batch.append_column("fit", pa.array([fitted], pa.list_(pa.float64())))
+
+    kind = batches.schema["ids"].dataType.simpleString()
+    return batches.groupBy("batch").cogroup(counts.groupBy("batch")).applyInArrow(
+        fit, f"batch long, held_out boolean, ids {kind}, sizes array<long>, text binary, passed array<binary>, fit array<double>")
+
+
+def learned_weights(fitted: DataFrame) -> np.ndarray:
+    """Mixing weights from the fits to all training texts."""
+    total = np.zeros((mixing.SETS, mixing.PREDICTORS, mixing.PREDICTORS + 1))
+    for r in fitted.select(F.posexplode("fit").alias("place", "value")).groupBy("place").agg(F.sum("value").alias("value")).collect():
+        total.flat[r["place"]] = r["value"]
+    return mixing.merged_weights(total)
 
 
 def _frequent(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -211,12 +266,14 @@ def _frequent(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return sent["key"].to_numpy(), sent["n"].to_numpy()
 
 
-def _scorer(shared) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def score(batch: pa.Table, answers: pa.Table) -> pa.Table:
-        code, keys, counts = shared.value
+def _scorer(shared, shares: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def score(batch: pa.RecordBatch) -> pa.RecordBatch:
+        code, weights, keys, counts = shared.value
         texts = _texts(batch["sizes"][0].as_py(), batch["text"][0].as_py())
-        odds, places = _batch_odds(code, texts, answers)
-        out, at = [], 0
+        known, _, begins, nodes = _keys(code, texts, shares)
+        odds = mixing.opinions(code, known, _passed(batch["passed"][0].as_py(), nodes))
+        bits = mixing.cost_in_bits(code, odds, begins, *_joined(texts), weights)
+        out = []
         for some in _split(texts):
             words = [Counter(t.split()) for t in some]
             for w in words:
@@ -228,23 +285,20 @@ def _scorer(shared) -> Callable[[pa.Table, pa.Table], pa.Table]:
             c = np.where(keys[place] == key, counts[place], 0)
             begin = np.cumsum(each) - each
             rare = [x[c[x] == 0] for x in np.split(np.arange(len(key)), begin[1:])]
-            text, starts = _joined(some)
             out.append(pd.DataFrame({
                 "n_tokens": np.add.reduceat(n, begin), "n_bytes": [len(t) for t in some],
                 "n_sent": np.add.reduceat(n * (c > 0), begin), "log_sent": np.add.reduceat(n * np.log10(c + 1), begin),
-                "bits": mixing.cost_in_bits(code, odds, places[:, at : at + len(text)], text, starts),
                 "rare": [key[x] for x in rare], "rare_n": [n[x] for x in rare],
             }))
-            at += len(text)
-        scores = pd.concat(out)
+        scores = pd.concat(out).assign(bits=bits)
         lists = pa.list_(pa.int64())
-        return pa.table({
-            "id": batch["ids"].combine_chunks().flatten(), "held_out": pa.array([batch["held_out"][0].as_py()] * len(texts)),
+        return pa.RecordBatch.from_pydict({
+            "id": batch["ids"].flatten(), "held_out": pa.array([batch["held_out"][0].as_py()] * len(texts)),
             "batch": pa.array([batch["batch"][0].as_py()] * len(texts), pa.int64()), "place": pa.array(range(len(texts)), pa.int64()),
             **{c: pa.array(scores[c], lists if c.startswith("rare") else None) for c in scores},
         })
 
-    return score
+    return lambda frames: (score(frame.slice(k, 1)) for frame in frames for k in range(frame.num_rows))
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -266,14 +320,14 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     batches = materialize(gather_batches(rows))
     size = batches.agg(F.coalesce(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)), F.lit(0))).first()[0]
     shares = max(_LEAST_SHARES, 1 << (size // _SHARE_BYTES).bit_length())
-    shared = spark.sparkContext.broadcast((code, *_frequent(words)))
+    fitted = materialize(fit_batches(batches, context_counts(batches, code, shares), code, shares))
+    shared = spark.sparkContext.broadcast((code, learned_weights(fitted), *_frequent(words)))
 
     kind = rows.schema["id"].dataType.simpleString()
-    odds = context_odds(batches, code, shares)
-    scored = materialize(batches.groupBy("batch").cogroup(odds.groupBy("batch")).applyInArrow(
-        _scorer(shared),
+    scored = materialize(fitted.drop("fit").mapInArrow(
+        _scorer(shared, shares),
         f"id {kind}, held_out boolean, batch long, place long, n_tokens long, n_bytes long, n_sent long, log_sent double, "
-        "bits double, rare array<long>, rare_n array<long>",
+        "rare array<long>, rare_n array<long>, bits double",
     ))
     others = scored.select("batch", "place", F.inline(F.arrays_zip(F.col("rare").alias("key"), F.col("rare_n").alias("times"))))
     found = others.join(words, "key").groupBy("batch", "place").agg(

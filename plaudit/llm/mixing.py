@@ -4,9 +4,10 @@ A text is coded bit by bit with a prefix code over its bytes, so frequent bytes
 take few binary decisions.  Each predictor knows one context, the last few
 bytes, and looks up how often a decision went either way after that context in
 the training texts.  Its opinion is a log-odds, gated by the evidence behind it.
-A weighted sum of the opinions gives the probability of each bit.  The weights
-start equal for every text and follow the gradient of its coding cost from one
-stretch of the text to the next, so they are refined as the text goes on.
+A weighted sum of the opinions gives the probability of each bit.  Which of the
+predictors know their context chooses the set of weights.  The sets are fitted to
+training texts; each scored text starts from them and moves its own copy along
+the gradient of its coding cost every few bytes.
 
 A byte after a context is named by one number, its key: the context in the upper
 56 bits, the byte's rank below.  Contexts of bytes keep all their bits; a word so
@@ -26,11 +27,13 @@ from itertools import count
 import numpy as np
 
 ORDERS = (3, 5)  # context lengths in bytes; one more predictor knows the word so far
-START_WEIGHTS = (0.4, 0.4, 0.4)
-RATE = 8.0
+PREDICTORS = len(ORDERS) + 1
+SETS = 1 << PREDICTORS
+START_WEIGHT = 0.4  # of every opinion, before any text is seen
+RATE = 0.006
 PRIOR = 0.05  # added to the counts of both bits
 GATE = 1.0  # an opinion from so many bits has half its weight
-STRETCH = 512  # bytes of a text that share one set of weights
+STEP = 16  # bytes of a text between two changes of its weights
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -114,57 +117,103 @@ def places(first: np.ndarray, n: np.ndarray) -> np.ndarray:
 
 
 def path_counts(code: BitCode, keys: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """How often each decision on the way to each key went to 0 and to 1, if the sorted keys were seen ``n`` times."""
+    """How often each node on the way to each key was passed, the key itself last, if the sorted keys were seen ``n`` times."""
     rank, context = (keys & np.uint64(255)).astype(np.int64), keys >> np.uint64(8)
     length = code.length[rank]
-    first = np.cumsum(length) - length
-    out = np.zeros((int(length.sum()), 2), dtype=np.int64)
+    last = np.cumsum(length + 1) - 1
+    out = np.empty(int((length + 1).sum()), dtype=np.int64)
+    out[last] = n
     live = np.arange(len(keys))
     for depth in range(int(length.max(initial=0))):
         live = live[length[live] > depth]
-        at = code.start[rank[live]] + depth
-        node, past, times = code.node[at], context[live], n[live]
+        node, past = code.node[code.start[rank[live]] + depth], context[live]
         new = np.append(True, (past[1:] != past[:-1]) | (node[1:] != node[:-1]))
-        begin, run = np.flatnonzero(new), np.cumsum(new) - 1
-        one = np.add.reduceat(times * code.bit[at], begin)
-        out[first[live] + depth] = np.stack([np.add.reduceat(times, begin) - one, one], axis=1)[run]
+        out[last[live] - length[live] + depth] = np.add.reduceat(n[live], np.flatnonzero(new))[np.cumsum(new) - 1]
     return out
 
 
-def opinions(counts: np.ndarray) -> np.ndarray:
-    """Gated log-odds of a 1, from the counts of 0 and 1 on the last axis."""
-    zero, one = counts[..., 0].astype(np.float32), counts[..., 1].astype(np.float32)
-    seen = zero + one
-    return np.log((one + PRIOR) / (zero + PRIOR)) * (seen / (seen + GATE))
+def opinions(code: BitCode, keys: np.ndarray, passed: np.ndarray) -> np.ndarray:
+    """Gated log-odds of a 1 for the decisions on the way to each key, from its ``path_counts``."""
+    rank = (keys & np.uint64(255)).astype(np.int64)
+    length = code.length[rank]
+    last = np.cumsum(length + 1) - 1
+    seen, went = np.delete(passed, last).astype(np.float32), np.delete(passed, last - length).astype(np.float32)
+    odds = np.log((went + PRIOR) / (seen - went + PRIOR)) * (seen / (seen + GATE))
+    return np.where(code.bit[places(code.start[rank], length)], odds, -odds).astype(np.float32)
+
+
+def _views(code: BitCode, odds: np.ndarray, begins: np.ndarray, rank: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For the bytes ``at``: decisions of each, their bits, every predictor's opinions and the weight sets these choose."""
+    n = code.length[rank[at]]
+    bit = code.bit[places(code.start[rank[at]], n)].astype(np.float32)
+    views = np.stack([odds[places(b[at], n)] for b in begins]).astype(np.float32, copy=False)
+    return n, bit, views, sum((v != 0).astype(np.int64) << k for k, v in enumerate(views))
 
 
-def cost_in_bits(code: BitCode, odds: np.ndarray, begins: np.ndarray, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def fit_weights(code: BitCode, odds: np.ndarray, begins: np.ndarray, text: np.ndarray, at_once: int = 1 << 16) -> np.ndarray:
+    """Weight sets that code ``text`` well, by Newton steps from one part of it to the next.
+
+    For each set the curvature of the cost and, in a last column, its product with the weights.  Such results of
+    several texts are added up and turned into weights by ``merged_weights``.
+    """
+    rank = code.rank[text]
+    weights = np.full((SETS, PREDICTORS), START_WEIGHT)
+    curvature = np.tile(np.eye(PREDICTORS), (SETS, 1, 1))
+    for a in range(0, len(text), at_once):
+        _, bit, views, chosen = _views(code, odds, begins, rank, np.arange(a, min(a + at_once, len(text))))
+        one = 1 / (1 + np.exp(-np.clip((weights.T[:, chosen] * views).sum(axis=0), -12, 12)))
+        total = lambda x: np.bincount(chosen, x, SETS)
+        slope = np.stack([total((bit - one) * v) for v in views], axis=1)
+        bend = one * (1 - one)
+        for i in range(PREDICTORS):
+            for j in range(i + 1):
+                more = total(bend * views[i] * views[j])
+                curvature[:, i, j] += more
+                if i != j:
+                    curvature[:, j, i] += more
+        weights += np.linalg.solve(curvature, slope[..., None])[..., 0]
+    return np.concatenate([curvature, curvature @ weights[..., None]], axis=2)
+
+
+def merged_weights(fits: np.ndarray) -> np.ndarray:
+    """The weights of each set from the sum of ``fit_weights`` results; without any, the weights to start with."""
+    if not fits.any():
+        return np.full((SETS, PREDICTORS), START_WEIGHT)
+    return np.linalg.solve(fits[..., :-1], fits[..., -1:])[..., 0]
+
+
+def cost_in_bits(code: BitCode, odds: np.ndarray, begins: np.ndarray, text: np.ndarray, starts: np.ndarray,
+                 weights: np.ndarray, at_once: int = 1 << 17) -> np.ndarray:
     """Coding cost of each text, whose bytes stand in a row from ``starts``.
 
     ``begins`` says for each predictor and byte where its opinions begin in ``odds``.
     """
     docs = len(starts)
     sizes = np.diff(np.append(starts, len(text)))
-    cost = np.zeros(docs)
-    weights = np.tile(np.array(START_WEIGHTS, dtype=np.float32), (docs, 1))
     rank = code.rank[text]
-    for begin in range(0, int(sizes.max(initial=0)), STRETCH):
-        live = np.flatnonzero(sizes > begin)
-        width = np.minimum(sizes[live] - begin, STRETCH)
-        at = places(starts[live] + begin, width)
-        n = code.length[rank[at]]
-        bit = code.bit[places(code.start[rank[at]], n)]
-        first = (np.cumsum(n) - n)[np.cumsum(width) - width]  # first decision of each live text
-        each = np.diff(np.append(first, len(bit)))
-        views = [odds[places(p[at], n)].astype(np.float32) for p in begins]
-        z = np.zeros(len(bit), dtype=np.float32)
-        for k, v in enumerate(views):
-            z += np.repeat(weights[live, k], each) * v
-        z = np.clip(z, -12, 12)
-        z *= 1 - 2 * bit.astype(np.float32)  # log-odds against what came
-        odds_against = np.exp(z)
-        cost[live] += np.add.reduceat(np.log1p(odds_against), first, dtype=np.float64)
-        error = odds_against / (1 + odds_against) * (2 * bit.astype(np.float32) - 1)
-        for k, v in enumerate(views):
-            weights[live, k] += RATE * np.add.reduceat(error * v, first) / (each + 500) / 4
+    doc = np.repeat(np.arange(docs, dtype=np.int32), sizes)
+    step = ((np.arange(len(text)) - starts[doc]) // STEP).astype(np.int32)
+    order = np.argsort(step, kind="stable")
+    ends = np.cumsum(np.bincount(step))  # of each step, in bytes
+    own = [np.tile(w.astype(np.float32), docs) for w in weights.T]  # one entry for each text and set
+    cost, done, s = np.zeros(docs), 0, 0
+    while s < len(ends):
+        # Many steps are looked up together, at least one.
+        upto = max(s + 1, int(np.searchsorted(ends, done + at_once, side="right")))
+        at = order[done : ends[upto - 1]]
+        n, bit, views, chosen = _views(code, odds, begins, rank, at)
+        whose = np.repeat(doc[at], n)
+        slot = whose * SETS + chosen
+        against = 1 - 2 * bit
+        odds_against = np.empty(len(bit), dtype=np.float32)
+        cuts = np.cumsum(n)[ends[s:upto] - done - 1]
+        for a, b in zip([0, *cuts[:-1].tolist()], cuts.tolist()):
+            seen, side = slot[a:b], against[a:b]
+            z = sum(w[seen] * v for w, v in zip(own, views[:, a:b]))
+            odds_against[a:b] = e = np.exp(np.minimum(np.maximum(z, -12), 12) * side)
+            move = e / (1 + e) * side * -RATE
+            for w, v in zip(own, views[:, a:b]):
+                np.add.at(w, seen, move * v)
+        cost += np.bincount(whose, np.log1p(odds_against), docs)
+        done, s = int(ends[upto - 1]), upto
     return cost / np.log(2)

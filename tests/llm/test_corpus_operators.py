@@ -199,14 +199,37 @@ def test_decisions_are_counted_by_context():
     text = np.frombuffer(b"".join(texts), dtype=np.uint8)
     code = mixing.bit_code(np.bincount(text, minlength=256))
     keys, n = np.unique(mixing.keys_of(code, text, np.array([0, len(texts[0])])), return_counts=True)
-    path = lambda key: [(int(key) >> 8, int(code.node[at]), int(code.bit[at])) for r in [int(key) & 255] for at in range(code.start[r], code.start[r] + code.length[r])]
+    path = lambda key: [(int(key) >> 8, int(x)) for r in [int(key) & 255] for x in code.node[code.start[r] : code.start[r] + code.length[r]]]
     seen = Counter()
     for key, times in zip(keys, n):
-        seen.update(dict.fromkeys(path(key), int(times)))
-    expected = [[seen[c, node, 0], seen[c, node, 1]] for key in keys for c, node, _ in path(key)]
+        for node in path(key):
+            seen[node] += int(times)
+    expected = [x for key, times in zip(keys, n) for x in [*(seen[node] for node in path(key)), times]]
     assert mixing.path_counts(code, keys, n).tolist() == expected
 
 
+def test_mixing_weights_are_learned_and_move_within_short_texts(monkeypatch):
+    # Random bytes and opinions, made up for the test: the first predictor is right, the others guess.
+    rng = np.random.default_rng(4)
+    text = rng.integers(97, 123, 30_000).astype(np.uint8)
+    code = mixing.bit_code(np.bincount(text, minlength=256))
+    rank = code.rank[text]
+    n = code.length[rank]
+    bit = code.bit[mixing.places(code.start[rank], n)]
+    right = (2.0 * bit - 1) * rng.uniform(0.5, 2, len(bit))
+    odds = np.concatenate([right, *rng.normal(0, 2, (2, len(bit)))]).astype(np.float16)
+    begins = np.cumsum(n) - n + len(bit) * np.arange(3)[:, None]
+    start = mixing.merged_weights(np.zeros((mixing.SETS, 3, 4)))
+    learned = mixing.merged_weights(2 * mixing.fit_weights(code, odds, begins, text))
+    assert learned[7, 0] > 1 > 0.1 > abs(learned[7, 1:]).max()
+    starts = np.arange(0, len(text), 300)
+    cost = lambda weights: mixing.cost_in_bits(code, odds, begins, text, starts, weights).sum()
+    assert cost(learned) < cost(start)
+    moved = cost(start)
+    monkeypatch.setattr(mixing, "RATE", 0.0)
+    assert moved < 0.9 * cost(start)
+
+
 # Numbers and addresses here are made up for the test.
 def test_personal_data_is_found_and_masked(spark, nothing):
     rows = [(1, "Write to jo.lee@mail7.example.com, or +1 (555) 010-2030.", "r", None), (2, None, "r", None), (3, "", "r", None),
