@@ -1,9 +1,11 @@
 """Main text of web pages by two passes over their text blocks.
 
 A page is cut into blocks at its block-level tags.  The first pass decides the
-clear blocks: text in menus, footers, forms and similar elements, or mostly
-made of links, is boilerplate; long text, and text rich in stop words, is
-content.  Short blocks between are open.  The second pass gives each open block
+clear blocks: text in menus, footers and similar elements, or mostly made of
+links, is boilerplate; long text, and text rich in stop words, is content.
+Inside forms, and elements whose class, id or role hints at boilerplate, only
+much longer running text is content.  Such a hint says nothing if the element
+holds the page's longest article or most of its text.  Short blocks between are open.  The second pass gives each open block
 the label of its nearest decided neighbour, blocks of the same page region first.
 
 Defined results: a null or empty page has no text.  Unclosed or stray tags are
@@ -23,16 +25,19 @@ from pyspark.sql import functions as F
 from plaudit.llm.quality_rules import STOP_WORDS
 
 LONG_WORDS = 12  # a block of so many words is decided by its own text
+HINTED_WORDS = 40  # the same for a block inside an element that hints at boilerplate
 STOP_SHARE = 0.15  # of a shorter block that counts as running text
+ARTICLE_SHARE = 0.2  # of a page's text, from which its longest article is what the page is about
+TEASER_CHARS = 500  # an article of so many characters counts whatever its share
 LINK_SHARE = 0.5  # of characters inside links, from which a block is boilerplate
 
-# Elements whose content is never shown as text.
-_HIDDEN = ("script", "style", "noscript", "template", "svg", "head", "iframe", "object", "canvas")
+# Elements whose content is never shown as text.  A head holds only these and empty elements, and may stay open.
+_HIDDEN = ("script", "style", "noscript", "template", "svg", "title", "iframe", "object", "canvas")
 # Elements that hold no part of an article.
-_BOILERPLATE = frozenset("nav footer aside form button select menu dialog textarea fieldset".split())
+_BOILERPLATE = frozenset("nav footer aside button select menu dialog textarea fieldset".split())
 # Elements that make a region of their own.
-_REGIONS = _BOILERPLATE | {"article", "main", "header", "section"}
-# Words in class, id or role that mark boilerplate.
+_REGIONS = _BOILERPLATE | {"form", "article", "main", "header", "section"}
+# Words in class, id or role that hint at boilerplate.
 _MARKS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies disclaimer "
     "footer masthead menu nav navbar navigation newsletter notice notices popup promo related respond share sharing sidebar social "
@@ -46,10 +51,11 @@ _BLOCKS = frozenset(
 # Block elements that often stay open: they end with the next one.
 _LOOSE = frozenset("p li dd dt hr td th tr tbody thead tfoot option h1 h2 h3 h4 h5 h6 body html".split())
 
+_ATTRS = r"(?:[^'\">]++|\"[^\"]*+\"|'[^']*+')*+"
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<(?P<hidden>{'|'.join(_HIDDEN)})\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9-]*)(?P<attrs>(?:[^'\">]++|\"[^\"]*+\"|'[^']*+')*+)>"
+    rf"|<(?P<hidden>{'|'.join(_HIDDEN)})(?![\w-])(?:{_ATTRS}(?<=/)>|[^>]*>.*?(?:</(?P=hidden)\s*>|\Z))"
+    rf"|<(?P<close>/?)(?P<name>[a-z][a-z0-9-]*)(?P<attrs>{_ATTRS})>"
     r"|<[!?/a-z][^>]*>",
     re.I | re.S,
 )
@@ -64,6 +70,7 @@ class Block:
     boilerplate: bool  # by the elements around it
     article: bool
     region: int
+    hints: tuple[int, ...]  # elements around it that hint at boilerplate
 
 
 def _marked(attrs: str) -> bool:
@@ -74,15 +81,24 @@ def blocks(html: str) -> list[Block]:
     """Text blocks in page order, white space folded and character references decoded."""
     out: list[Block] = []
     parts: list[str] = []
-    # Open elements: name, boilerplate, article, region.
-    stack: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
+    # Open elements: name, boilerplate, article, region, hints, number of the outermost article.
+    stack: list[tuple[str, bool, bool, int, tuple[int, ...], int]] = [("", False, False, 0, (), -1)]
+    articles: list[tuple[int, ...]] = []  # the hints around each outermost article
+    article_chars: list[int] = []
+    hint_chars: list[int] = []
     in_link, links, regions, at = False, [], 0, 0
 
     def close_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            _, bad, article, region = stack[-1]
-            out.append(Block(text, sum(len(" ".join(unescape(x).split())) for x in links), bad, article, region))
+            _, bad, article, region, hints, number = stack[-1]
+            out.append(Block(text, sum(len(" ".join(unescape(x).split())) for x in links), bad, article, region, hints))
+            if not bad:
+                own = max(0, len(text) - out[-1].link_chars)
+                for h in hints:
+                    hint_chars[h] += own
+                if number >= 0:
+                    article_chars[number] += own
         parts.clear()
         links.clear()
 
@@ -109,16 +125,32 @@ def blocks(html: str) -> list[Block]:
                 if stack[k][0] == name:
                     del stack[k:]
                     break
-        else:
-            _, bad, article, region = stack[-1]
+        elif not (m["attrs"] or "").endswith("/"):
+            _, bad, article, region, hints, number = stack[-1]
             if name in _REGIONS:
                 regions += 1
                 region = regions
             page_header = name == "header" and not article
-            bad = bad or name in _BOILERPLATE or page_header or bool(m["attrs"]) and _marked(m["attrs"])
-            stack.append((name, bad, article or name in ("article", "main"), region))
+            bad = bad or name in _BOILERPLATE or page_header
+            if name == "form" or m["attrs"] and _marked(m["attrs"]):
+                hints += (len(hint_chars),)
+                hint_chars.append(0)
+            if name in ("article", "main") and not article:
+                article, number = True, len(articles)
+                articles.append(hints)
+                article_chars.append(0)
+            stack.append((name, bad, article, region, hints, number))
     parts.append(html[at:])
     close_block()
+    total = sum(max(0, len(b.text) - b.link_chars) for b in out if not b.boilerplate)
+    longest = max(article_chars, default=0)
+    void: set[int] = set()
+    if longest and longest >= min(TEASER_CHARS, ARTICLE_SHARE * total):
+        void.update(articles[article_chars.index(longest)])
+    if longest < ARTICLE_SHARE * total:
+        void |= {h for h, n in enumerate(hint_chars) if 2 * n > total}
+    for b in out:
+        b.hints = tuple(h for h in b.hints if h not in void)
     return out
 
 
@@ -127,9 +159,11 @@ def _first_pass(b: Block) -> bool | None:
     if b.boilerplate or b.link_chars > LINK_SHARE * len(b.text):
         return False
     words = b.text.lower().split()
-    if len(words) >= LONG_WORDS:
+    if len(words) >= LONG_WORDS and not b.hints:
         return True
     stops = sum(w.strip(".,;:!?") in _STOP for w in words)
+    if b.hints:
+        return len(words) >= HINTED_WORDS and stops >= STOP_SHARE * len(words)
     return True if len(words) > 3 and stops >= STOP_SHARE * len(words) else None
 
 

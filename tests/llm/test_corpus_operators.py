@@ -264,6 +264,19 @@ def test_main_text_leaves_the_frame_out():
     assert html_text.main_text(None) == html_text.main_text("") == ""
 
 
+@pytest.mark.parametrize("page", [
+    '<body><div class="content-sidebar-wrap"><div>{0}{0}{0}</div></div><div class="sidebar">{1}</div>',
+    '<body><div class="has-sidebar"><article>{0}{0}{0}</article></div><div class="comments">{1}</div>',
+    '<body><div class="has-sidebar">{0}{0}{0}</div><div class="related"><article>{1}</article></div>',
+    '<form action="/page"><div>{0}{0}{0}</div></form><aside>{1}</aside>',
+    "<html><head><title>T</title><meta charset=utf-8><body>{0}{0}{0}<nav>{1}</nav>",
+    '<body><svg class="x"/>{0}<script src="a.js" />{0}<div class="menu"/>{0}<footer>{1}</footer>',
+])
+def test_main_text_keeps_articles_in_odd_frames(page):
+    text, other = "This is the long text of the article, and it is on the main part of the page.", "All of the other news of the day"
+    assert html_text.main_text(page.format(f"<p>{text}</p>", f"<p>{other}</p>")) == "\n".join([text] * 3)
+
+
 def test_licences_in_other_spellings(spark, nothing):
     name, text = licenses.KNOWN_TEXTS[0]
     rows = [(1, "Copyright (c) 2020 A. Person\n\n" + text.upper().replace(" ", "  "), "r", None), (2, "Hello\nReleased under the MIT licence\nBye", "r", None),
