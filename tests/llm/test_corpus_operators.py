@@ -284,3 +284,14 @@ def test_licences_in_other_spellings(spark, nothing):
     found = {r["id"]: (r["whole_license"], r["line_licenses"]) for r in licenses.scan(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found == {1: (name, []), 2: (None, ["MIT"]), 3: (None, []), 4: (None, [])}
     assert licenses.scan(nothing).count() == 0
+
+
+def test_full_licence_texts_are_found(spark):
+    full = dict(reversed(licenses.full_texts()))
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause"} <= set(full)
+    rows = [(name, "\n".join(text.split("\n\n"))) for name, text in licenses.full_texts()]
+    other = full["BSD-3-Clause"].replace("the University", "Moss Ltd.").replace("THE REGENTS AND CONTRIBUTORS", "THE COPYRIGHT HOLDERS").replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")
+    rows += [("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2020, Moss Ltd.\nAll rights reserved.\n\n" + other),
+             ("GPL-2.0", full["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA 02111-1307"))]
+    found = licenses.scan(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(found) == len(set(rows)) and all(r["whole_license"] == r["id"] for r in found)
