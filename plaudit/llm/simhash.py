@@ -108,7 +108,10 @@ def links_between(prints: DataFrame) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(id, text_key, fingerprint, component_id)`` of every row; a component is named by its smallest id."""
+    """``(id, text_key, fingerprint, root, component_id)`` of every row.
+
+    Rows of one group share ``root``, its smallest fingerprint; ``component_id``, its smallest id, is only a label.
+    """
     rows = materialize(fingerprints(docs, id_col, text_col, shingle_words))
     prints = rows.groupBy("fingerprint").agg(F.min("id").alias("least_id"))
     linked = connected_components(links_between(prints.select("fingerprint")))
@@ -117,17 +120,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
     members = materialize(members)
     names = members.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    named = members.join(names, "root").select("fingerprint", "component_id")
-    return rows.join(named, "fingerprint").select("id", "text_key", "fingerprint", "component_id")
+    named = members.join(names, "root").select("fingerprint", "root", "component_id")
+    return rows.join(named, "fingerprint").select("id", "text_key", "fingerprint", "root", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One row of each group: the smallest id, then the smallest text hash.  Columns stay as they are."""
     groups = materialize(near_duplicate_groups(docs, id_col, text_col, shingle_words))
-    # A group without any id is named by its fingerprint.
-    group = [F.col("component_id"), F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("unnamed")]
-    stay = groups.groupBy(*group).agg(
+    stay = groups.groupBy("root").agg(
         F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")).alias("first")
     ).select(F.col("first.id").alias("_id"), F.col("first.text_key").alias("_key"))
     first = F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))

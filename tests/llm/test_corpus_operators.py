@@ -104,6 +104,13 @@ def test_near_duplicate_groups_match_all_pairs(docs, texts, nothing):
     assert simhash.keep_one_per_group(nothing).count() == 0
 
 
+def test_groups_that_share_an_id_stay_apart(spark, texts):
+    rows = [(1, texts[5], "r", None), (2, texts[5], "r", None), (1, texts[6], "r", None), (3, texts[6], "r", None),
+            (None, texts[7], "r", None), (None, texts[7] + " moss", "r", None)]
+    kept = [r["text"] for r in simhash.keep_one_per_group(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert len(kept) == 3 and {texts[5], texts[6]} < set(kept)
+
+
 def test_crowded_fingerprints_keep_every_link(spark):
     rng = random.Random(3)
     values = {sum(1 << b for b in range(40) if rng.random() < 0.05) for _ in range(400)}  # many within a few bits
