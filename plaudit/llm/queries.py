@@ -48,14 +48,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """Each document's place in one of eight shards of near-equal bytes."""
-    text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, data_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        sharding.sort_key(F.col("text"), F.col("doc_id")).alias("key"),
-    )
-    placed = sharding.shard_by_bytes(docs, shards, F.col("size"), F.col("key"))
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-                         F.lit(None).cast("int").alias("grown_shard"))
+    size = (F.octet_length(F.coalesce("text", F.lit(""))) + 1).cast("long")
+    key = sharding.sort_key(F.col("text"), F.col("doc_id"))
+    placed = sharding.shard_by_bytes(read_table(spark, data_dir, "documents"), shards, size, key)
+    return placed.select("doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+                         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

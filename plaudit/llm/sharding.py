@@ -78,14 +78,13 @@ def shard_by_bytes(docs: DataFrame, shards: int, size: Column, key: Column, tole
     splitters = find_splitters(materialize(whole.select("size", "key")), shards, tolerance)
     shard = sum((F.when(F.col("key") >= s, 1).otherwise(0) for s in splitters), F.lit(0)).cast("int")
     n = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), shards)
-    dealt = whole.select("row", "key", shard.alias("shard")).repartitionByRange(n, "shard", "key")
+    dealt = whole.select("row", "key", shard.alias("shard")).repartitionByRange(n, "shard", "key").sortWithinPartitions("shard", "key")
     # Written once: the places below are counted in one pass and used in another.
     dealt = materialize(dealt.select("row", "shard", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at")))
-    # One row for each shard and partition.
-    runs = dealt.groupBy("shard", "part").agg(F.count("*").alias("n"))
+    # One row for each shard and partition, whose rows are numbered without a gap from ``first`` on.
+    runs = dealt.groupBy("shard", "part").agg(F.count("*").alias("n"), F.min("at").alias("first"))
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.select("shard", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    within = Window.partitionBy("part", "shard").orderBy("at")
-    placed = dealt.withColumn("place", F.row_number().over(within)).join(F.broadcast(runs), ["shard", "part"])
-    slot = (F.col("before") + F.col("place") - 1).cast("long").alias("slot")
+    runs = runs.select("shard", "part", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    placed = dealt.join(F.broadcast(runs), ["shard", "part"])
+    slot = (F.col("before") + F.col("at") - F.col("first")).cast("long").alias("slot")
     return placed.select(*[F.col("row")[c].alias(c) for c in kept], "shard", slot)

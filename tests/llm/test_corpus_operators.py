@@ -104,6 +104,16 @@ def test_near_duplicate_groups_match_all_pairs(docs, texts, nothing):
     assert simhash.keep_one_per_group(nothing).count() == 0
 
 
+def test_sharded_rows_are_numbered_where_they_lie(docs):
+    key = sharding.sort_key(F.col("text"), F.col("doc_id"))
+    placed = sharding.shard_by_bytes(docs, 3, F.octet_length(F.coalesce("text", F.lit(""))) + 1, key)
+    assert "hashpartitioning(part" not in placed._jdf.queryExecution().executedPlan().toString()  # no second exchange of the rows
+    slots = defaultdict(list)
+    for r in placed.collect():
+        slots[r["shard"]].append(r["slot"])
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
 def test_groups_that_share_an_id_stay_apart(spark, texts):
     rows = [(1, texts[5], "r", None), (2, texts[5], "r", None), (1, texts[6], "r", None), (3, texts[6], "r", None),
             (None, texts[7], "r", None), (None, texts[7] + " moss", "r", None)]
