@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.llm import decontaminate, html_text, language_model, licenses, packing, personal_data, quality_model, quality_rules, sharding, simhash
+from plaudit.llm import (
+    decontaminate, fill_in_middle, html_text, language_model, licenses, packing, personal_data, phrases, quality_model,
+    quality_rules, sharding, simhash, toxicity_model,
+)
 from plaudit.llm.common import read_table
 from plaudit.session import materialize
 
@@ -109,3 +112,29 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = language_model.score_texts(read_table(spark, data_dir, "documents"), held_out)
     return scored.select(F.col("id").alias("doc_id"), "held_out", "n_tokens", "n_known", "train_tokens",
                          F.col("word_score").alias("base_score"), "score", "bits_per_byte")
+
+
+def middle_arrangements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for learning to fill in its middle, with digests of both texts."""
+    made = fill_in_middle.rearrange(read_table(spark, data_dir, "documents"))
+    output, form = F.col("output"), F.col("form")
+    return made.select(
+        F.col("id").alias("doc_id"), F.col("tokens").alias("n"), "form", "prefix_chars", "middle_chars",
+        fill_in_middle.digest(F.col("text"), F.col("pieces")).alias("output_sha256"),
+        fill_in_middle.digest(output, fill_in_middle.original_order(output, form)).alias("restored_sha256"),
+    )
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words most keep together."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of the labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity_model.fit(docs.where(~held_out).join(labels.where(F.col("label").isNotNull()), "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_model.score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
