@@ -38,7 +38,8 @@ LONGEST = 3
 PHRASES_PER_LANGUAGE = 2000
 FILTER_BITS = 26
 RARE = "\t"  # stands for a rare word and all that follows it; no word holds a tab
-_CHUNK_CHARS = 4_000_000
+_CHUNK_CHARS = 2_000_000
+_BATCH_ROWS = 100_000
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 _WORD, _BLANK, _BREAK = 0, 1, 2
@@ -94,10 +95,11 @@ def frequent_words(rows: DataFrame, least: int) -> np.ndarray:
     return found
 
 
-def _count_edges(frequent: Callable[[], np.ndarray], longest: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count_edges(frequent: Callable[[], np.ndarray],
+                 longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = frequent()
-        for lang, texts in _chunks(batches):
+        for lang, texts in _chunks(b.to_pandas() for b in batches):
             codes, names, pieces = _words(texts)
             if not len(codes):
                 continue
@@ -122,7 +124,11 @@ def _count_edges(frequent: Callable[[], np.ndarray], longest: int) -> Callable[[
             spelled = pa.concat_arrays([names, pa.array([None, RARE], type=names.type)])
             joined = pc.binary_join_element_wise(*[spelled.take(pa.array(c[first])) for c in columns],
                                                  pa.scalar(" ", names.type), null_handling="skip")
-            yield pd.DataFrame({"lang": lang, "edge": joined.to_pandas(), "n": np.bincount(number)})
+            counts = pa.array(np.bincount(number))
+            for at in range(0, len(joined), _BATCH_ROWS):
+                some = joined[at : at + _BATCH_ROWS].cast(pa.string())
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(some), pa.string()), some, counts[at : at + _BATCH_ROWS]],
+                                                 names=["lang", "phrase", "n"])
 
     return counted
 
@@ -140,17 +146,16 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     lang = F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit("und"))
     rows = docs.select(lang.alias("lang"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
     bitmap = docs.sparkSession.sparkContext.broadcast(frequent_words(rows, least))
-    edges = rows.mapInPandas(_count_edges(lambda: bitmap.value, longest), "lang string, edge string, n long")
-    edges = edges.groupBy("lang", "edge").agg(F.sum("n").alias("n"))
-    # An edge flows out of the node of each shorter phrase that it begins with; one that ends early is the correction
-    # for a piece that ends there.
-    begins = [F.lit("")] + [F.substring_index("edge", " ", k) for k in range(1, longest + 1)]
-    size = _size(F.col("edge"))
-    counted = [F.lit(True)] + [size >= k for k in range(1, longest)] + [(size == longest) & (F.col("n") >= least)]
-    flows = edges.select("lang", "n", F.explode(F.array_compact(F.array(*[F.when(c, b) for b, c in zip(begins, counted)]))).alias("phrase"))
-    flows = flows.where(~F.col("phrase").contains(RARE))
-    sums = flows.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return sums.where((F.col("n") >= least) | (F.col("phrase") == ""))
+    edges = rows.mapInArrow(_count_edges(lambda: bitmap.value, longest), "lang string, phrase string, n long")
+    counts = edges.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    for size in range(longest - 1, -1, -1):
+        # All that flows out of a phrase's node begins with the phrase; what has no more words than it ends a piece there.
+        words, phrase = _size(F.col("phrase")), F.col("phrase")
+        stays = (words == size + 1) & (F.col("n") >= least) & ~phrase.contains(RARE) | (words > size + 1)
+        begins = F.when(words <= size + 1, F.substring_index("phrase", " ", size) if size else F.lit(""))
+        flows = counts.select("lang", "n", F.explode(F.array(F.when(stays, phrase), begins)).alias("phrase"))
+        counts = flows.where("phrase is not null").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return counts
 
 
 def unbranched_paths(edges: DataFrame, longest: int = LONGEST) -> DataFrame:

@@ -135,6 +135,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = toxicity_model.fit(docs.where(~held_out).join(labels.where(F.col("label").isNotNull()), "doc_id"))
+    model = toxicity_model.fit(toxicity_model.labelled_texts(docs, labels.where(~held_out)))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_model.score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

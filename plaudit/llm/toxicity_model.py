@@ -7,8 +7,9 @@ kept, each scaled by the logarithm of its two shares' ratio, and a linear
 classifier is fitted to them.  A feature's value is how often it occurs in a
 thousand characters, so that texts of every length are judged alike.
 
-All labelled texts take part in the counts and in the fit, which runs as a Spark
-ML job; only the kept features' numbers reach the driver.
+The classifier learns from at most ``MOST_LABELLED`` labelled texts, drawn by the
+hash of their id, so that only those texts are moved.  The fit runs as a Spark ML
+job; only the kept features' numbers reach the driver.
 
 Defined results: a null text is scored like an empty one, by the classifier's
 intercept.  Repeated rows count and score each for themselves.  Labels other than
@@ -33,11 +34,13 @@ from plaudit.session import materialize
 SHORTEST, LONGEST = 3, 6
 BITS = 20
 KEPT_FEATURES = 4096
+MOST_LABELLED = 40_000
 PENALTY = 1e-3
 _MOST = 3.0  # occurrences in a thousand characters beyond which a feature says no more
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 _BLOCK = 1 << 20  # characters hashed at once
+_FITTING_TASKS = 16
 
 
 def ngram_features(text: str | None) -> Iterator[np.ndarray]:
@@ -115,10 +118,19 @@ def log_count_ratios(labelled: DataFrame, toxic_texts: int, clean_texts: int, ke
     return counts.orderBy(sureness.desc(), "feature").limit(kept).select("feature", ratio.alias("ratio"))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   most: int = MOST_LABELLED) -> DataFrame:
+    """``(text, label)`` of at most ``most`` labels and their documents; ``labels`` holds ``id_col`` and ``label``."""
+    drawn = labels.where(F.col("label").isin(0, 1)).select(F.col(f"`{id_col}`").alias("id"), "label")
+    drawn = drawn.orderBy(F.xxhash64("id"), "label").limit(most)
+    texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    return texts.join(F.broadcast(drawn), "id").select("text", "label")
+
+
 def fit(labelled: DataFrame, kept: int = KEPT_FEATURES) -> ToxicityModel:
     """Fit on ``labelled`` rows of ``text`` and ``label`` (1 for toxic, 0 for clean)."""
-    spark = labelled.sparkSession
     labelled = labelled.where(F.col("label").isin(0, 1)).select("text", F.col("label").cast("int").alias("label"))
+    labelled = materialize(labelled.repartition(_FITTING_TASKS))
     toxic, every = labelled.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
     none = np.zeros(0)
     if not toxic or toxic == every:
@@ -135,9 +147,7 @@ def fit(labelled: DataFrame, kept: int = KEPT_FEATURES) -> ToxicityModel:
 
     width = len(features)
     vector = F.udf(lambda columns, values: Vectors.sparse(width, columns, values), VectorUDT())
-    # A few hundred bytes for each text, dealt evenly for the many short passes over them.
-    rows = labelled.select(F.col("label").cast("double").alias("label"), scaled(F.col("text")).alias("x"))
-    rows = materialize(rows.repartition(spark.sparkContext.defaultParallelism))
+    rows = materialize(labelled.select(F.col("label").cast("double").alias("label"), scaled(F.col("text")).alias("x")))
     rows = rows.select("label", vector("x.columns", "x.values").alias("features")).persist()
     learner = LogisticRegression(maxIter=100, regParam=PENALTY, elasticNetParam=0.0, standardization=False)
     fitted = learner.fit(rows)
