@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from plaudit.operators import approx, metrics, reports, reviews, sentiment, split, terms, vote_state
 from plaudit.operators import features as feature_rows
-from plaudit.session import materialize
+from plaudit.session import cached, materialize
 from plaudit.sources import tables
 
 
@@ -221,10 +221,10 @@ def vote_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     Every run merges the latest snapshots into that table; running again with
     the same snapshots leaves its content unchanged.
     """
-    from plaudit.plans.scoring import model_dir
+    from plaudit.plans.scoring import table_dir
     from plaudit.sources import vote_table
 
-    path = model_dir(spark, data_dir, "vote_state")
+    path = table_dir(spark, data_dir, "vote_state")
     merged = vote_state.merged_votes(_reviews(spark, data_dir), tables.read_vote_snapshots(spark, data_dir))
     return vote_table.upsert_votes(spark, merged, path).drop("ingested_at", "snapshot_id")
 
@@ -251,27 +251,27 @@ def _experiment_rows(spark: SparkSession, data_dir: str, with_sentiment: bool =
     return experiments.experiment_rows(_reviews(spark, data_dir), lexicon=lex, modifiers=mods)
 
 
-def _results_dir(spark: SparkSession, data_dir: str) -> str:
+def _results_dir(spark: SparkSession, data_dir: str, name: str = "results") -> str:
+    """The results table of these very reviews; changed reviews start a new one."""
     from plaudit.plans.scoring import model_dir
 
-    return model_dir(spark, data_dir, "results")
+    return model_dir(spark, _reviews(spark, data_dir), name)
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default feature chain (TF-IDF, style numbers, scaling) fitted on the training side.
 
-    The fitted featurizer is saved under ``model_dir(spark, data_dir, "featurizer")``, where later
-    scoring finds it; the result lists every
-    labelled review's non-zero scaled features.
+    The fitted featurizer is saved under ``model_dir(spark, reviews, "featurizer")``, where later
+    scoring finds it; the result lists every labelled review's non-zero scaled features.
     """
     from plaudit.functions.vectors import vector_entries
     from plaudit.plans import experiments, features
     from plaudit.plans.scoring import model_dir
 
     spec = features.FeatureSpec(vectorizer="tfidf", reduction="none")
-    rows = _experiment_rows(spark, data_dir)
+    rows = materialize(_experiment_rows(spark, data_dir))
     featurizer = features.fit_featurizer(experiments.train_side(rows), spec)
-    path = model_dir(spark, data_dir, "featurizer")
+    path = model_dir(spark, _reviews(spark, data_dir), "featurizer")
     featurizer.save(path)
     saved = features.Featurizer.load(path)
     scored = saved.transform(rows).select("review_id", "side", F.inline(vector_entries(F.col("features"))))
@@ -285,9 +285,9 @@ _CLASSIFIER_COLUMNS = ("classifier", "tp", "tn", "fp", "fn", "total", "accuracy"
 def _single_classifier(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     from plaudit.plans import experiments, features
 
-    rows = _experiment_rows(spark, data_dir)
     spec = features.FeatureSpec(vectorizer="tfidf", reduction="none")
-    run = experiments.run_cell(spark, rows, name, spec, classifiers=(name,))
+    with cached(_experiment_rows(spark, data_dir)) as rows:
+        run = experiments.run_cell(spark, rows, name, spec, classifiers=(name,))
     return run.rows.select(*_CLASSIFIER_COLUMNS)
 
 
@@ -321,9 +321,9 @@ _CV_SCHEMA = (
 def _tuned_classifier(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     from plaudit.plans import classifiers, experiments, features
 
-    rows = _experiment_rows(spark, data_dir)
     spec = features.FeatureSpec(vectorizer="tfidf", reduction="none")
-    run = experiments.run_cell(spark, rows, name, spec, classifiers=(name,))
+    with cached(_experiment_rows(spark, data_dir)) as rows:
+        run = experiments.run_cell(spark, rows, name, spec, classifiers=(name,))
     metrics_row = run.rows.first().asDict()
     table = classifiers.cv_rows(run.models[name], metrics_row)
     return spark.createDataFrame(table, _CV_SCHEMA)
@@ -381,10 +381,9 @@ def word2vec_review_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cell(spark: SparkSession, data_dir: str, experiment: str) -> DataFrame:
     from plaudit.plans import experiments
 
-    rows = _experiment_rows(spark, data_dir)
     path = _results_dir(spark, data_dir)
-    run = experiments.run_cell(spark, rows, experiment, experiments.cell_spec(experiment), results_path=path)
-    return run.rows
+    with cached(_experiment_rows(spark, data_dir)) as rows:
+        return experiments.run_cell(spark, rows, experiment, experiments.cell_spec(experiment), results_path=path).rows
 
 
 def tfidf_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -440,20 +439,28 @@ def tfidf_sentiment_models(spark: SparkSession, data_dir: str) -> DataFrame:
     from dataclasses import replace
     from plaudit.plans import experiments
 
-    rows = _experiment_rows(spark, data_dir, with_sentiment=True)
     spec = replace(experiments.cell_spec("tfidf_models"), with_sentiment=True, with_author=True)
-    run = experiments.run_cell(spark, rows, "tfidf_sentiment_models", spec,
-                               classifiers=experiments.GRID_CLASSIFIERS,
-                               results_path=_results_dir(spark, data_dir))
-    return run.rows
+    with cached(_experiment_rows(spark, data_dir, with_sentiment=True)) as rows:
+        return experiments.run_cell(spark, rows, "tfidf_sentiment_models", spec, classifiers=experiments.GRID_CLASSIFIERS,
+                                    results_path=_results_dir(spark, data_dir)).rows
 
 
 def helpfulness_experiment_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """All twelve cells of the experiment grid; cells already in the results table are not re-run."""
     from plaudit.plans import experiments
 
-    rows = _experiment_rows(spark, data_dir)
-    return experiments.run_grid(spark, rows, _results_dir(spark, data_dir))
+    return experiments.run_grid(spark, _reviews(spark, data_dir), _results_dir(spark, data_dir))
+
+
+def published_model_comparison(spark: SparkSession, data_dir: str, classifiers: tuple[str, ...] | None = None) -> DataFrame:
+    """Four vectorisers, three reductions and four classifiers compared: 48 models in one table.
+
+    Models already in the results table, the grid's included, are not trained again.
+    """
+    from plaudit.plans import experiments
+
+    return experiments.run_grid(spark, _reviews(spark, data_dir), _results_dir(spark, data_dir),
+                                classifiers=classifiers or experiments.COMPARED_CLASSIFIERS)
 
 
 def best_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -467,7 +474,7 @@ def score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     from plaudit.plans import experiments, scoring
 
     reviews_df = _reviews(spark, data_dir)
-    model = scoring.ensure_model(spark, reviews_df, scoring.model_dir(spark, data_dir))
+    model = scoring.ensure_model(spark, reviews_df)
     test = experiments.test_side(experiments.experiment_rows(reviews_df))
     scored = model.score(test)
     return scored.select("review_id", F.col("label").cast("int").alias("label"), "prediction", "score")
@@ -479,7 +486,7 @@ def rank_unvoted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     from plaudit.session import work_dir
 
     reviews_df = _reviews(spark, data_dir)
-    model = scoring.ensure_model(spark, reviews_df, scoring.model_dir(spark, data_dir))
+    model = scoring.ensure_model(spark, reviews_df)
     ranked = scoring.rank_unvoted(model, reviews_df)
     path = work_dir(spark, "ranked_unvoted")
     ranked.write.mode("overwrite").parquet(path)
@@ -492,7 +499,7 @@ def per_category_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
     sources = tables.read_category_sources(spark, data_dir)
     return experiments.per_category_runs(
-        spark, _reviews(spark, data_dir), sources, _results_dir(spark, data_dir) + "-by-category"
+        spark, _reviews(spark, data_dir), sources, _results_dir(spark, data_dir, "results_by_category")
     )
 
 

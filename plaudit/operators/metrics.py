@@ -80,6 +80,32 @@ def score_auc(pred: DataFrame, label: str = "label", score: str = "score") -> Da
     ).select(F.try_divide(F.col("u"), F.col("n_pos") * F.col("n_neg")).alias("auc_score"))
 
 
+def metrics_by(pred: DataFrame, key: str, label: str = "label", prediction: str = "prediction",
+               score: str = "score") -> DataFrame:
+    """The metrics of :func:`metrics_row` for every value of ``key``, from one pass over the rows.
+
+    Rows are aggregated by key and score.  The running count of negatives goes
+    on over all keys in a row; what earlier keys add to it is taken off again.
+    """
+    from plaudit.operators.ranking import prefix_sums
+
+    y, p = F.col(label), F.col(prediction)
+    scored = F.col("at.s").isNotNull()
+    by_score = pred.groupBy(F.struct(F.col(key).alias("k"), F.col(score).cast("double").alias("s")).alias("at")).agg(
+        F.count_if((y == 1) & (p == 1)).alias("tp"), F.count_if((y == 0) & (p == 0)).alias("tn"),
+        F.count_if((y == 0) & (p == 1)).alias("fp"), F.count_if((y == 1) & (p == 0)).alias("fn"),
+        F.count("*").alias("total"), F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg"),
+    ).withColumns({c: F.when(scored, F.col(c)).otherwise(0) for c in ("pos", "neg")})
+    sums = prefix_sums(by_score, "at", ["neg"]).groupBy(F.col("at.k").alias(key)).agg(
+        *[F.sum(c).alias(c) for c in ("tp", "tn", "fp", "fn", "total")],
+        F.try_divide(
+            F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / 2.0)) - F.sum("pos") * F.min("neg_before"),
+            F.sum("pos") * F.sum("neg"),
+        ).alias("auc_score"),
+    )
+    return with_scores(sums).select(key, *METRIC_COLUMNS)
+
+
 def metrics_row(pred: DataFrame, label: str = "label", prediction: str = "prediction",
                 score: str | None = "score") -> DataFrame:
     """One row: confusion counts, scores and both ROC areas."""

@@ -19,18 +19,12 @@ from plaudit.session import materialize
 _PART = "_plaudit_part"
 
 
-def _partitions(df: DataFrame) -> int:
-    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    return max(1, int(conf))
-
-
 def prefix_sums(df: DataFrame, order_col: str, sum_cols: list[str]) -> DataFrame:
     """Add ``<c>_before``: the sum of ``c`` over all rows earlier in ``order_col`` order.
 
     ``order_col`` must be unique per row (aggregate to distinct values first).
     """
-    n = _partitions(df)
-    tagged = materialize(df.repartitionByRange(n, F.col(order_col)).withColumn(_PART, F.spark_partition_id()))
+    tagged = materialize(df.repartitionByRange(F.col(order_col)).withColumn(_PART, F.spark_partition_id()))
     part_totals = tagged.groupBy(_PART).agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     # One row per partition: a window over it is bounded by the partition count.
     w_parts = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
@@ -58,9 +52,8 @@ def rank_within_groups(df: DataFrame, group_col: str, order_cols: list, rank_col
     earlier partitions; that correction table has one row per partition and
     group it touches.
     """
-    n = _partitions(df)
     sort_keys = [F.col(group_col)] + list(order_cols)
-    ordered = df.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
+    ordered = df.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
     tagged = materialize(
         ordered.withColumn(_PART, F.spark_partition_id()).withColumn("_plaudit_pos", F.monotonically_increasing_id())
     )

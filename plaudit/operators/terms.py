@@ -84,7 +84,7 @@ def hashed_term_count_rows(labeled: DataFrame, num_buckets: int = 5000,
     docs = labeled.select("review_id", text.remove_stop_words(text.tokenize(F.col("text")), stop_words).alias("filtered"))
     hashed = HashingTF(numFeatures=num_buckets, inputCol="filtered", outputCol="counts").transform(docs.where(F.col("filtered").isNotNull()))
     entries = hashed.select("review_id", F.inline(vector_entries(F.col("counts"))))
-    return entries.select("review_id", F.col("index").alias("bucket"), F.col("value").cast("long").alias("count"))
+    return entries.select("review_id", F.col("index").alias("bucket"), F.col("value").alias("count"))
 
 
 def tfidf_rows(hashed: DataFrame, documents: DataFrame, min_doc_freq: int = 5) -> DataFrame:

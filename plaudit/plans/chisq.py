@@ -3,8 +3,8 @@
 Spark's ``ChiSquareTest`` treats every distinct value of a feature as a
 category and refuses features with more than 10,000 of them.  Those features
 (found by counting distinct values per feature, which is only needed when
-there are more rows than the limit) are replaced by equal-width
-value bins before testing; all others are tested on their exact values.
+there are more rows than the limit) are tested on quantile bins of their values,
+from stored entries alone; all others are tested on their exact values.
 Selection keeps the ``k`` features with the smallest p-value, ties broken by
 the smaller index, and applies them with a ``VectorSlicer``.
 """
@@ -15,15 +15,14 @@ import math
 
 import pandas as pd
 from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import ChiSquareTest, Summarizer
+from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.vectors import vector_entries
 
 MAX_CATEGORIES = 10_000
-BINS = 1_000
+BINS = 100
 
 
 def _too_many_values(df: DataFrame, features_col: str, limit: int) -> list[int]:
@@ -42,21 +41,37 @@ def _too_many_values(df: DataFrame, features_col: str, limit: int) -> list[int]:
     return [r["j"] for r in per_feature.where(distinct > limit).select("j").collect()]
 
 
-def binned_features(df: DataFrame, features_col: str, wide: list[int], out_col: str, bins: int = BINS) -> DataFrame:
-    """Replace the values of the ``wide`` features by equal-width bin numbers."""
-    summary = df.select(Summarizer.metrics("min", "max").summary(F.col(features_col)).alias("s")).head()[0]
-    lo, hi = summary["min"].toArray(), summary["max"].toArray()
-    n = len(lo)
-    flags = [j in set(wide) for j in range(n)]
-    spans = [float(hi[j] - lo[j]) if hi[j] > lo[j] else 1.0 for j in range(n)]
-    arr = vector_to_array(F.col(features_col))
-    info = F.lit([[float(f), float(lo[j]), spans[j]] for j, f in enumerate(flags)])
-    binned = F.zip_with(
-        arr, info,
-        lambda v, p: F.when(p[0] > 0, F.least(F.floor((v - p[1]) / p[2] * bins), F.lit(bins)).cast("double"))
-        .otherwise(v),
-    )
-    return df.withColumn(out_col, array_to_vector(binned))
+def wide_feature_tests(df: DataFrame, features_col: str, label_col: str, wide: list[int], bins: int = BINS) -> DataFrame:
+    """Chi-square tests of the ``wide`` features on quantile bins of their stored values.
+
+    Only stored non-zero entries are read.  Zeros are a category of their own,
+    counted as the rows of each label that store no entry.  With cell counts n,
+    row sums r, column sums c and N rows, the statistic is N * (sum of n * n / (r * c) - 1).
+    """
+    labels = {r["y"]: r["n"] for r in df.groupBy(F.col(label_col).alias("y")).agg(F.count("*").alias("n")).collect()}
+    total = float(sum(labels.values()))
+    of_label = F.create_map(*[F.lit(float(x)) for pair in labels.items() for x in pair])
+    stored = df.select(F.col(label_col).alias("y"), F.inline(vector_entries(F.col(features_col)))).where(F.col("index").isin(wide))
+    cuts = stored.groupBy("index").agg(F.percentile_approx("value", [k / bins for k in range(1, bins)], 100 * bins).alias("cuts"))
+    binned = stored.join(F.broadcast(cuts), "index").select(
+        "index", "y", F.size(F.filter("cuts", lambda c: c < F.col("value"))).alias("bin"))
+    cells = binned.groupBy("index", "bin", "y").agg(F.count("*").cast("double").alias("n"))
+    each = F.explode(F.array(*[F.lit(y) for y in labels]))
+    every = df.sparkSession.createDataFrame([(j,) for j in wide], "index int").select("index", each.alias("y"))
+    seen = cells.groupBy("index", "y").agg(F.sum("n").alias("seen"))
+    zeros = every.join(seen, ["index", "y"], "left").select(
+        "index", F.lit(-1).alias("bin"), "y", (of_label[F.col("y")] - F.coalesce("seen", F.lit(0.0))).alias("n"))
+    rows = cells.union(zeros.where("n > 0")).groupBy("index", "bin").agg(
+        (F.sum(F.col("n") * F.col("n") / of_label[F.col("y")]) / F.sum("n")).alias("part"))
+    tests = rows.groupBy("index").agg(
+        (F.lit(total) * F.greatest(F.sum("part") - 1, F.lit(0.0))).alias("statistic"),
+        ((F.count("*") - 1) * (len(labels) - 1)).cast("int").alias("dof"))
+
+    @F.pandas_udf("double")
+    def p_value(statistic: pd.Series, dof: pd.Series) -> pd.Series:
+        return pd.Series([math.exp(log_p_value(x, k)) for x, k in zip(statistic, dof)], dtype=float)
+
+    return tests.select(F.col("index").alias("feature_index"), "statistic", "dof", p_value("statistic", "dof").alias("p_value"))
 
 
 def chi_square_table(df: DataFrame, features_col: str, label_col: str,
@@ -66,25 +81,44 @@ def chi_square_table(df: DataFrame, features_col: str, label_col: str,
     # A feature cannot take more distinct values than there are rows, so the
     # per-feature count is needed only for inputs above the category limit.
     many_rows = data.limit(max_categories + 1).count() > max_categories
-    wide = _too_many_values(data, "f", max_categories) if many_rows else []
+    wide = sorted(_too_many_values(data, "f", max_categories)) if many_rows else []
+    index = F.col("featureIndex")
+    exact = data
     if wide:
-        data = binned_features(data, "f", wide, "f")
-    res = ChiSquareTest.test(data, "f", "y", flatten=True)
-    return res.select(
-        F.col("featureIndex").cast("int").alias("feature_index"),
+        width = data.select(F.coalesce(F.unwrap_udt("f")["size"], F.size(F.unwrap_udt("f")["values"]))).first()[0]
+        narrow = sorted(set(range(width)) - set(wide))
+        binned = wide_feature_tests(data, "f", "y", wide)
+        if not narrow:
+            return binned
+        exact = VectorSlicer(inputCol="f", outputCol="narrow", indices=narrow).transform(data).select("y", F.col("narrow").alias("f"))
+        index = F.get(F.lit(narrow), index)
+    table = ChiSquareTest.test(exact, "f", "y", flatten=True).select(
+        index.cast("int").alias("feature_index"),
         F.col("statistic").cast("double").alias("statistic"),
         F.col("degreesOfFreedom").cast("int").alias("dof"),
         F.col("pValue").cast("double").alias("p_value"),
     )
+    return table.union(binned) if wide else table
 
 
 def log_p_value(statistic: float, dof: int) -> float:
-    """Natural logarithm of the chi-square test's p-value, far below the smallest double.
+    """Natural logarithm of the chi-square test's p-value, also far below the smallest double.
 
-    The upper incomplete gamma function is taken from its continued fraction,
-    which converges for statistics above the degrees of freedom.
+    The upper incomplete gamma function is taken from its continued fraction for
+    statistics above the degrees of freedom, else as the rest of the lower one's series.
     """
     a, x = dof / 2, statistic / 2
+    if not a or x <= 0:
+        return 0.0
+    scale = a * math.log(x) - x - math.lgamma(a)
+    if x < a + 1:
+        term = total = 1 / a
+        k = a
+        while term > total * 1e-16:
+            k += 1
+            term *= x / k
+            total += term
+        return math.log1p(-min(total * math.exp(scale), 1 - 1e-16))
     b = x + 1 - a
     c, d = 1e300, 1 / b
     h = d
@@ -96,7 +130,7 @@ def log_p_value(statistic: float, dof: int) -> float:
         h *= c * d
         if abs(c * d - 1) < 1e-14:
             break
-    return a * math.log(x) - x - math.lgamma(a) + math.log(h)
+    return scale + math.log(h)
 
 
 def ranked_selection(table: DataFrame, k: int) -> DataFrame:

@@ -9,6 +9,7 @@ Estimators are seeded so that repeated runs give the same models.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -17,7 +18,7 @@ from pyspark.ml.classification import (
     NaiveBayes,
     RandomForestClassifier,
 )
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
@@ -74,9 +75,16 @@ def param_grid(name: str, est):
     raise ValueError(f"{name!r} has no tuning grid")
 
 
-def label_auc_evaluator() -> BinaryClassificationEvaluator:
-    """ROC area of the 0/1 prediction, the tuning criterion."""
-    return BinaryClassificationEvaluator(rawPredictionCol="prediction", labelCol="label", metricName="areaUnderROC")
+class LabelAreaEvaluator(Evaluator):
+    """ROC area of the 0/1 prediction, the tuning criterion, in one aggregation.
+
+    With two values to tell apart, the area is the mean of the true positive and
+    the true negative rate.  It is 0 where a label is missing.
+    """
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        area = metrics.with_scores(metrics.confusion_counts(dataset)).first()["auc_label"]
+        return 0.0 if area is None else area
 
 
 def score_column(name: str):
@@ -108,7 +116,7 @@ def fit_classifier(name: str, train: DataFrame, spec: ClassifierSpec = Classifie
         return FittedClassifier(name, est.fit(train))
     (values_a, values_b), grid, _ = param_grid(name, est)
     cv = CrossValidator(
-        estimator=est, estimatorParamMaps=grid, evaluator=label_auc_evaluator(),
+        estimator=est, estimatorParamMaps=grid, evaluator=LabelAreaEvaluator(),
         numFolds=spec.folds, foldCol="fold", parallelism=spec.parallelism, seed=spec.seed,
     )
     cv_model = cv.fit(train)
@@ -121,10 +129,12 @@ def fit_classifier(name: str, train: DataFrame, spec: ClassifierSpec = Classifie
     return FittedClassifier(name, cv_model.bestModel, table)
 
 
-def evaluate(predictions: DataFrame) -> dict:
-    """Metrics of scored rows as plain numbers: counts, scores and both ROC areas."""
-    row = metrics.metrics_row(predictions.select("label", "prediction", "score")).first()
-    return row.asDict()
+def evaluate(fitted: list[FittedClassifier], test: DataFrame) -> dict[str, dict]:
+    """Each classifier's metrics on the same test rows, computed together: counts, scores and both ROC areas."""
+    scored = [f.predict(test).select(F.lit(f.name).alias("classifier"), "label", "prediction", "score") for f in fitted]
+    found = {r["classifier"]: r.asDict() for r in metrics.metrics_by(reduce(DataFrame.union, scored), "classifier").collect()}
+    nothing = dict.fromkeys(metrics.METRIC_COLUMNS) | dict.fromkeys(("tp", "tn", "fp", "fn", "total"), 0)
+    return {f.name: found.get(f.name, nothing) for f in fitted}
 
 
 def cv_rows(fitted: FittedClassifier, test_metrics: dict) -> list[dict]:

@@ -2,26 +2,32 @@
 
 The standard experiment grid compares four vectorisers, each with no reduction, PCA and
 chi-square selection, training tuned logistic regression and boosted trees
-(plus a linear SVM in the first cell).  The labelled reviews, their split and
-folds are computed once and persisted; each vectoriser is fitted once on the
-training side and shared by its three reductions; every cell's metric rows
-are written to the results table as soon as the cell finishes, and a re-run
-skips cells whose rows are already stored.
+(plus a linear SVM in the first cell); any other list of classifiers can be
+compared the same way.  The labelled reviews, their split and folds are computed
+once and persisted; each vectoriser is fitted once on the training side and shared
+by its three reductions.  Cells do not depend on each other, so several run at the
+same time and fill the executors that a single small fit leaves idle.  A cell's
+metric rows are written to the results table as soon as it finishes, and a re-run
+skips what is already stored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor, as_completed
+from contextlib import ExitStack
 from dataclasses import replace
+from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from plaudit.operators import reviews as review_ops
 from plaudit.operators import sentiment, split
 from plaudit.plans import classifiers as clf
 from plaudit.plans import features as feat
-from plaudit.session import sized_for_training
+from plaudit.session import cached, sized_for_training
 from plaudit.sources import results
 
 # Cells of the standard experiment grid: name -> (vectoriser, reduction).
@@ -40,6 +46,8 @@ CELLS = {
     "word2vec_chisq_models": ("word2vec", "chisq"),
 }
 GRID_CLASSIFIERS = ("logistic_cv", "gradient_boost")
+COMPARED_CLASSIFIERS = ("logistic_regression", "linear_svc", "random_forest", "gradient_boost")
+CELLS_AT_ONCE = 6
 
 
 def cell_classifiers(experiment: str) -> tuple[str, ...]:
@@ -56,7 +64,7 @@ def cell_spec(experiment: str, base: feat.FeatureSpec = feat.FeatureSpec()) -> f
 def experiment_rows(reviews: DataFrame, rule: review_ops.LabelRule = review_ops.DEFAULT_RULE,
                     split_rule: split.SplitRule = split.DEFAULT_SPLIT,
                     lexicon: DataFrame | None = None, modifiers: DataFrame | None = None) -> DataFrame:
-    """Labelled reviews with side and fold, persisted for reuse by every cell.
+    """Labelled reviews with side and fold.
 
     Labels are fixed before anything is fitted; ``label`` is a double, as
     Spark ML expects.  With a lexicon, the four sentiment scores are joined on.
@@ -71,7 +79,7 @@ def experiment_rows(reviews: DataFrame, rule: review_ops.LabelRule = review_ops.
     if lexicon is not None:
         scores = sentiment.sentiment_scores(rows.select("review_id", "text"), lexicon, modifiers)
         rows = rows.join(scores, "review_id", "left").fillna(0.0, list(feat.SENTIMENT_INPUTS))
-    return rows.persist(StorageLevel.MEMORY_AND_DISK)
+    return rows
 
 
 def train_side(rows: DataFrame) -> DataFrame:
@@ -109,56 +117,80 @@ def run_cell(spark: SparkSession, rows: DataFrame, experiment: str, spec: feat.F
              cls_spec: clf.ClassifierSpec = clf.ClassifierSpec()) -> CellRun:
     """Fit features on the training side, train each classifier, score the test side.
 
-    The metric rows (one per classifier) are appended to ``results_path``.
+    All classifiers are scored in one pass.  The metric rows (one per classifier)
+    are appended to ``results_path``.
     """
     classifiers = tuple(classifiers or cell_classifiers(experiment))
     for name in classifiers:
         if name == "naive_bayes" and spec.can_be_negative:
             raise ValueError("multinomial naive Bayes needs non-negative features; this feature chain can be negative")
-    train = feat.prepare(train_side(rows), spec)
-    test = test_side(rows)
-    if text_stage is None:
-        text_stage = feat.fit_text(train, spec)
-    train_text = text_stage.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
-    featurizer = feat.fit_on_text(train_text, text_stage, spec)
     keep = ["review_id", "label", "fold", "features"]
-    n_train = train_text.count()
-    train_f = sized_for_training(featurizer.transform_text(train_text).select(*keep), n_train).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    test_f = sized_for_training(featurizer.transform(test).select(*keep), n_train).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    out, models = [], {}
-    for name in classifiers:
-        fitted = clf.fit_classifier(name, train_f, cls_spec, spec.can_be_negative)
-        models[name] = fitted
-        m = clf.evaluate(fitted.predict(test_f))
-        out.append(_result_row(experiment, spec, name, m))
+    with ExitStack() as kept:
+        train = feat.prepare(train_side(rows), spec)
+        if text_stage is None:
+            train = kept.enter_context(cached(train))
+            text_stage = feat.fit_text(train, spec)
+        train_text = kept.enter_context(cached(text_stage.transform(train)))
+        featurizer = feat.fit_on_text(train_text, text_stage, spec)
+        train_f = kept.enter_context(cached(featurizer.transform_text(train_text).select(*keep)))
+        train_f = sized_for_training(train_f)
+        test_f = kept.enter_context(cached(featurizer.transform(test_side(rows)).select(*keep)))
+        models = {name: clf.fit_classifier(name, train_f, cls_spec, spec.can_be_negative) for name in classifiers}
+        scores = clf.evaluate(list(models.values()), test_f)
+    out = [_result_row(experiment, spec, name, scores[name]) for name in classifiers]
     table = spark.createDataFrame(out, results.RESULT_SCHEMA)
     if results_path:
         results.write_results(table, results_path)
-    for df in (train_text, train_f, test_f):
-        df.unpersist()
     return CellRun(featurizer, models, table)
 
 
-def run_grid(spark: SparkSession, rows: DataFrame, results_path: str, cells=tuple(CELLS),
-             base: feat.FeatureSpec = feat.FeatureSpec()) -> DataFrame:
-    """Run every cell not yet in the results table; return the rows of all ``cells``.
+def at_once(jobs: Iterable[Callable[[], object]], most: int) -> Iterator:
+    """Results of ``jobs``, which submit Spark jobs from up to ``most`` threads, in the order they finish.
 
-    Cells sharing a vectoriser reuse one fitted text stage.
+    After a failure no further job starts, and the failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=most) as pool:
+        running = [pool.submit(inheritable_thread_target(job)) for job in jobs]
+        try:
+            for done in as_completed(running):
+                yield done.result()
+        finally:
+            for job in running:
+                job.cancel()
+
+
+def run_grid(spark: SparkSession, reviews: DataFrame, results_path: str, cells=tuple(CELLS),
+             classifiers: tuple[str, ...] | None = None, base: feat.FeatureSpec = feat.FeatureSpec(),
+             most_at_once: int = CELLS_AT_ONCE) -> DataFrame:
+    """Train and score every classifier of every cell that is not yet in the results table; return the rows of all.
+
+    Without ``classifiers``, each cell trains those of the standard grid.  Cells
+    sharing a vectoriser reuse one fitted text stage.
     """
-    done = results.stored_experiments(spark, results_path)
-    todo = [c for c in cells if c not in done]
-    by_vectorizer: dict[str, list[str]] = {}
-    for c in todo:
-        by_vectorizer.setdefault(CELLS[c][0], []).append(c)
-    for vectorizer, names in by_vectorizer.items():
-        spec0 = replace(base, vectorizer=vectorizer, reduction="none")
-        text_stage = feat.fit_text(feat.prepare(train_side(rows), spec0), spec0)
-        for name in names:
-            run_cell(spark, rows, name, cell_spec(name, base), results_path=results_path, text_stage=text_stage)
-    stored = results.read_results(spark, results_path)
-    return stored.where(F.col("experiment").isin(list(cells)))
+    wanted = {(cell, name) for cell in cells for name in classifiers or cell_classifiers(cell)}
+    missing = wanted - results.stored_runs(spark, results_path)
+    todo = {cell: tuple(n for n in classifiers or cell_classifiers(cell) if (cell, n) in missing) for cell in cells}
+    todo = {cell: names for cell, names in todo.items() if names}
+    if todo:
+        with cached(experiment_rows(reviews)) as rows:
+            def fit_text(vectorizer: str) -> tuple[str, feat.TextStage]:
+                spec = replace(base, vectorizer=vectorizer, reduction="none")
+                with cached(feat.prepare(train_side(rows), spec)) as train:
+                    return vectorizer, feat.fit_text(train, spec)
+
+            def run(cell: str) -> DataFrame:
+                stage = texts[CELLS[cell][0]]
+                return run_cell(spark, rows, cell, cell_spec(cell, base), classifiers=todo[cell], text_stage=stage).rows
+
+            vectorizers = dict.fromkeys(CELLS[cell][0] for cell in todo)
+            texts = dict(at_once([partial(fit_text, v) for v in vectorizers], most_at_once))
+            # The longest come first: dense vectors cost most.
+            order = sorted(todo, key=lambda cell: not cell_spec(cell, base).can_be_negative)
+            for finished in at_once([partial(run, cell) for cell in order], most_at_once):
+                results.write_results(finished, results_path)
+    pairs = spark.createDataFrame(sorted(wanted), "experiment string, classifier string")
+    return results.read_results(spark, results_path).join(F.broadcast(pairs), ["experiment", "classifier"]).select(
+        *results.RESULT_COLUMNS)
 
 
 def best_experiment(grid: DataFrame) -> DataFrame:
@@ -199,32 +231,34 @@ def per_category_runs(spark: SparkSession, reviews: DataFrame, category_sources:
 
     Only categories enabled in ``category_sources`` are read.  Each category's
     reviews are labelled, split and featurised on their own; sides are the
-    same as in the global split because they depend only on the review id.
+    same as in the global split because they depend only on the review id.  A
+    category that cannot train a classifier is stored as classifier ``constant``.
     """
     spec = spec or cell_spec("tfidf_chisq_models")
     from plaudit.sources.category_sources import enabled_sources
 
     enabled = {src["category"] for src in enabled_sources(category_sources)}
-    out = []
-    for category in sorted(enabled):
-        rows = experiment_rows(reviews.where(F.col("category") == category))
-        counts = rows.agg(
-            F.count("*").alias("kept"),
-            F.count_if((F.col("side") == "train") & (F.col("label") == 1)).alias("train_pos"),
-            F.count_if((F.col("side") == "train") & (F.col("label") == 0)).alias("train_neg"),
-        ).first()
-        if counts["kept"] == 0:
-            rows.unpersist()
-            continue
-        if counts["train_pos"] and counts["train_neg"]:
-            run = run_cell(spark, rows, f"per_category_{category}", spec, classifiers=("gradient_boost",))
-            m = run.rows.first().asDict()
-        else:
-            m = _result_row(f"per_category_{category}", spec, "gradient_boost", _constant_prediction(rows))
-        m["experiment"] = f"per_category_{category}"
-        results.write_results(spark.createDataFrame([m], results.RESULT_SCHEMA), results_path)
-        out.append({"category": category, "kept": counts["kept"], **{
-            k: m[k] for k in ("class_balance", "tp", "tn", "fp", "fn", "total", "accuracy", "precision",
-                              "recall", "f1", "auc_label", "auc_score")}})
-        rows.unpersist()
+
+    def run(category: str) -> dict | None:
+        experiment = f"per_category_{category}"
+        with cached(experiment_rows(reviews.where(F.col("category") == category))) as rows:
+            counts = rows.agg(
+                F.count("*").alias("kept"),
+                F.count_if((F.col("side") == "train") & (F.col("label") == 1)).alias("train_pos"),
+                F.count_if((F.col("side") == "train") & (F.col("label") == 0)).alias("train_neg"),
+            ).first()
+            if counts["kept"] == 0:
+                return None
+            if counts["train_pos"] and counts["train_neg"]:
+                m = run_cell(spark, rows, experiment, spec, classifiers=("gradient_boost",)).rows.first().asDict()
+            else:
+                m = _result_row(experiment, spec, "constant", _constant_prediction(rows))
+        return {"category": category, "kept": counts["kept"], **m}
+
+    out = [m for m in at_once([partial(run, c) for c in sorted(enabled)], CELLS_AT_ONCE) if m]
+    if out:
+        table = [{c: m[c] for c in results.RESULT_COLUMNS} for m in out]
+        results.write_results(spark.createDataFrame(table, results.RESULT_SCHEMA), results_path)
+    shown = [c.split()[0] for c in PER_CATEGORY_SCHEMA.split(", ")]
+    out = [{c: m[c] for c in shown} for m in out]
     return spark.createDataFrame(out, PER_CATEGORY_SCHEMA)

@@ -51,7 +51,7 @@ class FeatureSpec:
     min_doc_freq: int = 5             # IDF minimum and vocabulary minimum review count
     ngram_vocab: int = 2500           # unigram and bigram vocabulary sizes
     word2vec_size: int = 5000
-    word2vec_partitions: int = 1
+    word2vec_tasks: int = 1           # Spark merges several tasks' vectors in order of arrival, so they vary between runs
     pca_k: int = 500
     chi_k: int = 500
     stop_words: tuple = text.DEFAULT_STOP_WORDS
@@ -116,11 +116,13 @@ def fit_text_stages(train: DataFrame, spec: FeatureSpec) -> list:
             VectorAssembler(inputCols=["uni_vec", "bi_vec"], outputCol="text_vec"),
         ]
     elif spec.vectorizer == "word2vec":
+        # Sorted by id, so that the vectors do not depend on how the input is partitioned.
+        dealt = train.select("review_id", "tokens").repartition(spec.word2vec_tasks, "review_id").sortWithinPartitions("review_id")
         w2v = Word2Vec(
             vectorSize=spec.word2vec_size, minCount=0, seed=spec.seed, inputCol="tokens",
-            outputCol="text_vec", numPartitions=spec.word2vec_partitions,
+            outputCol="text_vec", numPartitions=spec.word2vec_tasks,
         )
-        stages.append(w2v.fit(train))
+        stages.append(w2v.fit(dealt))
     if spec.with_author:
         indexer = StringIndexer(inputCol="reviewer_id", outputCol="author_idx", handleInvalid="keep",
                                 stringOrderType="frequencyDesc").fit(train)

@@ -4,15 +4,15 @@ The sample covariance matrix is computed by Spark as a distributed Gramian
 (``Correlation.corr`` and ``Summarizer``), so the rows never leave the
 executors; only the W x W matrix, bounded by the feature width, reaches the
 driver, where a symmetric eigendecomposition (LAPACK via NumPy) gives the
-axes.  Projection multiplies each Arrow batch of rows by the W x k axis
-matrix.  As in Spark ML's ``PCA``, the projected vectors are not centred.
+axes.  Projection multiplies a row's stored entries by their rows of the W x k
+axis matrix, so sparse vectors stay sparse.  As in Spark ML's ``PCA``, the projected vectors are not centred.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,13 +57,12 @@ class PrincipalComponentsModel:
         width = axes.shape[1]
 
         @F.pandas_udf("array<double>")
-        def project(rows: pd.Series) -> pd.Series:
-            if len(rows) == 0:
-                return pd.Series([], dtype=object)
-            x = np.stack(rows.to_numpy())
-            return pd.Series(list(x @ axes))
+        def project(indices: pd.Series, values: pd.Series) -> pd.Series:
+            # A dense vector has no indices: its values stand for all axes' entries.
+            return pd.Series([v @ (axes if j is None else axes[j]) for j, v in zip(indices, values)], dtype=object)
 
-        out = project(vector_to_array(F.col(self.input_col)))
+        stored = F.unwrap_udt(F.col(self.input_col))
+        out = project(stored["indices"], stored["values"])
         if width == 0:
             out = F.array().cast("array<double>")
         return df.withColumn(self.output_col, array_to_vector(out))

@@ -18,23 +18,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit import __version__
+from plaudit.operators.reviews import DEFAULT_RULE
+from plaudit.operators.split import DEFAULT_SPLIT
 from plaudit.plans import classifiers as clf
 from plaudit.plans import experiments as X
 from plaudit.plans import features as feat
-from plaudit.session import checkpoint_root
+from plaudit.session import cached, checkpoint_root
+from plaudit.sources.fingerprint import content_key
 from plaudit.sources.stored import read_if_present
 
 BEST_SPEC = feat.FeatureSpec(vectorizer="tfidf", reduction="chisq")
 
 
-def model_dir(spark: SparkSession, data_dir: str, name: str = "best") -> str:
-    """A model folder below the shared checkpoint folder, one per input data folder."""
-    where = data_dir if "://" in data_dir else os.path.abspath(data_dir)
-    key = hashlib.sha1(where.encode()).hexdigest()[:16]
+# What models and results are made from; other columns of a review may change without making them stale.
+INPUT_COLUMNS = ("review_id", "reviewer_id", "item_id", "category", "votes", "review_text", "overall")
+
+
+def _state_dir(spark: SparkSession, name: str) -> str:
     base = checkpoint_root(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
-    return os.path.join(base, "plaudit", "models", f"{name}-{__version__}-{key}")
+    return os.path.join(base, "plaudit", "models", name)
+
+
+def table_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A folder below the shared checkpoint folder for a table that is kept current for one data folder."""
+    where = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    return _state_dir(spark, f"{name}-{__version__}-{hashlib.sha1(where.encode()).hexdigest()[:16]}")
+
+
+def model_dir(spark: SparkSession, reviews: DataFrame, name: str = "best", *settings: object) -> str:
+    """A folder for what is fitted on ``reviews``: other reviews, rules or settings have another folder."""
+    used = [c for c in INPUT_COLUMNS if c in reviews.columns]
+    key = content_key(reviews.select(*used), DEFAULT_RULE, DEFAULT_SPLIT, BEST_SPEC, clf.ClassifierSpec(), *settings)
+    return _state_dir(spark, f"{name}-{__version__}-{key}")
 
 
 class SavedModel:
@@ -49,8 +66,8 @@ class SavedModel:
 
 
 def train_best_model(spark: SparkSession, reviews: DataFrame) -> SavedModel:
-    rows = X.experiment_rows(reviews)
-    run = X.run_cell(spark, rows, "tfidf_chisq_models", BEST_SPEC, classifiers=("gradient_boost",))
+    with cached(X.experiment_rows(reviews)) as rows:
+        run = X.run_cell(spark, rows, "tfidf_chisq_models", BEST_SPEC, classifiers=("gradient_boost",))
     return SavedModel(run.featurizer, run.models["gradient_boost"].model)
 
 
@@ -73,8 +90,12 @@ def load_model(spark: SparkSession, path: str) -> SavedModel | None:
     )
 
 
-def ensure_model(spark: SparkSession, reviews: DataFrame, path: str) -> SavedModel:
-    """Load the model saved at ``path``, training and saving it first if there is none."""
+def ensure_model(spark: SparkSession, reviews: DataFrame, path: str | None = None) -> SavedModel:
+    """Load the model saved at ``path``, training and saving it first if there is none.
+
+    The default path belongs to these very reviews, so a changed table trains a new model.
+    """
+    path = path or model_dir(spark, reviews)
     model = load_model(spark, path)
     if model is None:
         save_model(spark, train_best_model(spark, reviews), path)

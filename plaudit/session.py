@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,17 +66,34 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(df) if n <= limit else df
 
 
-# Target rows per partition of model-training inputs.  Iterative learners run
-# one job per iteration; tiny partitions only add scheduling overhead.
-TRAINING_ROWS_PER_PARTITION = 50_000
+# Sizes of the parts that model-training inputs are dealt into.  Iterative learners run
+# several jobs per iteration: parts below the lower size cost more to schedule than to read.
+# Tree learners also send a histogram of every feature for each part and node, which is
+# larger than the part itself unless that holds a few thousand rows.
+LEAST_TRAINING_BYTES = 1 << 20
+MOST_TRAINING_BYTES = 64 << 20
+LEAST_TRAINING_ROWS = 2_000
 
 
-def sized_for_training(df: DataFrame, rows: int, rows_per_partition: int = TRAINING_ROWS_PER_PARTITION) -> DataFrame:
-    """Repartition ``df`` (of ``rows`` rows) so each partition holds about ``rows_per_partition``."""
-    n = max(2, -(-rows // rows_per_partition))
+def sized_for_training(df: DataFrame, vector_col: str = "features") -> DataFrame:
+    """``df`` in as many partitions as its vectors' bytes and the session's cores ask for.
+
+    Every core gets a part if the parts reach the lower size and row count; none
+    exceeds the upper size.  ``df`` is read once to be measured, so callers persist it first.
+    """
+    values = F.unwrap_udt(F.col(vector_col))["values"]
+    size, rows = df.agg(F.coalesce(F.sum(F.size(values) * 12 + 64), F.lit(0)), F.count("*")).first()
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    n = max(1, -(-size // MOST_TRAINING_BYTES), min(cores, size // LEAST_TRAINING_BYTES, rows // LEAST_TRAINING_ROWS))
     current = df.rdd.getNumPartitions()
-    if n < current:
-        return df.coalesce(n)
-    if n > current:
-        return df.repartition(n)
-    return df
+    return df.coalesce(n) if n < current else df.repartition(n) if n > current else df
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` kept by the executors until the block ends."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()

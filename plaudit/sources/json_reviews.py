@@ -68,6 +68,12 @@ def clean_columns(category: Column) -> list[Column]:
     ]
 
 
+CLEAN_SCHEMA = (
+    "review_id bigint, reviewer_id string, item_id string, reviewer_name string, votes array<bigint>, text string, "
+    "rating double, summary string, review_time bigint, category string"
+)
+
+
 def is_malformed() -> Column:
     return F.col(CORRUPT).isNotNull()
 
@@ -107,4 +113,5 @@ def ingest_reviews(spark: SparkSession, landing: str, table_path: str, quarantin
 
 
 def read_clean_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*CLEAN_COLUMNS)
+    """The clean table, its types declared: a category folder named ``007`` stays text."""
+    return spark.read.schema(CLEAN_SCHEMA).parquet(table_path).select(*CLEAN_COLUMNS)

@@ -4,7 +4,7 @@ Rows are written with dynamic partition overwrite, partitioned by the four
 key columns, so writing a row replaces any earlier row with the same key and
 leaves every other row alone.  Re-running an experiment therefore never
 duplicates its rows, and a stopped run can be resumed by skipping the
-experiments already present.
+experiments and classifiers already present.
 """
 
 from __future__ import annotations
@@ -46,5 +46,6 @@ def read_results(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*[F.col(c).cast(t.split()[1]) for c, t in zip(RESULT_COLUMNS, RESULT_SCHEMA.split(", "))])
 
 
-def stored_experiments(spark: SparkSession, path: str) -> set[str]:
-    return {r[0] for r in read_results(spark, path).select("experiment").distinct().collect()}
+def stored_runs(spark: SparkSession, path: str) -> set[tuple[str, str]]:
+    """The (experiment, classifier) pairs with a row in the results table."""
+    return {tuple(r) for r in read_results(spark, path).select("experiment", "classifier").collect()}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from plaudit.sources.json_reviews import CLEAN_COLUMNS, CORRUPT, RAW_REVIEW_SCHEMA, clean_columns, quarantine_rows
+from plaudit.sources.json_reviews import CORRUPT, RAW_REVIEW_SCHEMA, clean_columns, quarantine_rows, read_clean_table
 
 # Landing files mix categories, so each line carries its category.
 STREAM_SCHEMA = T.StructType(
@@ -56,4 +56,4 @@ def start_review_ingest(spark: SparkSession, landing: str, table_path: str, quar
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*CLEAN_COLUMNS)
+    return read_clean_table(spark, table_path)

@@ -145,7 +145,7 @@ def test_classifiers_learn_a_separable_fixture(spark, name):
     train = fz.transform(data.where("side = 'train'"))
     test = fz.transform(data.where("side = 'test'"))
     fitted = classifiers.fit_classifier(name, train)
-    m = classifiers.evaluate(fitted.predict(test))
+    m = classifiers.evaluate([fitted], test)[name]
     assert m["accuracy"] == 1.0
 
 
