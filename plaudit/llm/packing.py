@@ -17,9 +17,11 @@ packed each for itself.  An empty table gives no pieces.
 from __future__ import annotations
 
 import os
+import re
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,67 +35,95 @@ SENTENCE_PENALTY = 4  # a document cut between sentences counts as so many paddi
 WORD_PENALTY = 16  # and cut inside a sentence
 _BLOCK = 64  # windows solved at once
 _CACHED_WORDS = 1_000_000
+_CHUNK_CHARS = 2_000_000  # characters encoded together
 _ID = np.dtype("<u4")
 
 
 class WordEncoder:
     """Token ids of texts, as little-endian 32-bit integers, with the ids of known words kept.
 
-    The vocabulary never joins characters across white space, so a text's ids
-    are those of its white-space separated parts in a row.
+    Where a vocabulary ignores letter case and never joins characters across
+    white space, a text's ids are those of its words in a row: each distinct word
+    is encoded once, and texts are put together from one array of known ids.
+    Any other vocabulary encodes every text directly.
     """
 
-    _MARK = b"\x01"
+    _MARK = "\x01"
+    _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._mark = self._direct(self._MARK)
-        self._known: dict[bytes, bytes] = {}
+        self.by_words = self._same("A b", "a", "b") and self._same("Éa\n,\tB", "éa", ",", "b") and len(self._mark) == 1
+        self._forget()
 
-    def _direct(self, part: bytes) -> bytes:
+    def _same(self, text: str, *words: str) -> bool:
+        return self._direct(text).tolist() == [x for w in words for x in self._direct(w).tolist()]
+
+    def _forget(self) -> None:
+        """Start without known words.
+
+        Stem ``k`` has ``_sizes[k]`` ids from ``_ids[_starts[k]]`` on; a word is a stem and its punctuation, ``_parts``.
+        """
+        self._words: dict[bytes, int] = {}
+        self._parts = np.zeros((0, 2), dtype=np.int64)
+        self._stems: dict[str, int] = {"": 0}
+        self._ids, self._starts, self._sizes = np.zeros(0, dtype=_ID), np.zeros(1, dtype=np.int64), np.zeros(1, dtype=np.int64)
+
+    def _direct(self, text: str) -> np.ndarray:
         # A batch of one: only batches can leave out the character offsets, which cost time and are not needed.
-        coded = self._tokenizer.encode_batch_fast([part.decode("utf-8", "replace")], add_special_tokens=False)
-        return np.array(coded[0].ids, dtype=_ID).tobytes()
-
-    def _learn(self, parts: list[bytes]) -> None:
-        """Encode ``parts`` together, a mark between neighbours."""
-        plain = [p for p in parts if self._MARK not in p] if len(self._mark) == _ID.itemsize else []
-        for start in range(0, len(plain), 2000):
-            some = plain[start : start + 2000]
-            ids = np.frombuffer(self._direct((b" " + self._MARK + b" ").join(some)), dtype=_ID)
-            ends = np.flatnonzero(ids == np.frombuffer(self._mark, dtype=_ID)[0])
-            if len(ends) == len(some) - 1:
-                self._known.update(zip(some, (x.tobytes() for x in self._between(ids, ends))))
-        for p in parts:
-            if p not in self._known:
-                self._known[p] = self._direct(p)
-
-    @staticmethod
-    def _between(ids: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
-        start = 0
-        for end in [*ends.tolist(), len(ids)]:
-            yield ids[start:end]
-            start = end + 1
-
-    @staticmethod
-    def _stem(part: bytes) -> tuple[bytes, bytes]:
-        """A plain word in lower case and the punctuation after it, which are encoded apart."""
-        word = part.rstrip(b".,;:!?")
-        return (word.lower(), part[len(word) :]) if word.isalpha() else (part, b"")
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [t.encode("utf-8", "replace").split() for t in texts]
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        new = {p: self._stem(p) for p in set().union(*parts) - self._known.keys()}
-        self._learn(list({x for stem in new.values() for x in stem if x} - self._known.keys()))
-        known = self._known
-        for p, (word, tail) in new.items():
-            if p not in known:
-                known[p] = known[word] + known[tail] if tail else known[word]
-        return [b"".join(map(known.__getitem__, p)) for p in parts]
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=_ID)
+
+    def _learn_stems(self, stems: list[str]) -> None:
+        """Many are encoded together, with a mark between neighbours."""
+        ids, starts, sizes, at = [self._ids], [self._starts], [self._sizes], len(self._ids)
+        for k in range(0, len(stems), 2000):
+            some = stems[k : k + 2000]
+            found = self._direct(f" {self._MARK} ".join(some))
+            marks = np.flatnonzero(found == self._mark[0])
+            if len(marks) != len(some) - 1:  # a stem holds the mark itself
+                each = list(map(self._direct, some))
+                found = np.concatenate([x for e in each for x in (e, self._mark)])
+                marks = np.cumsum([len(e) + 1 for e in each])[:-1] - 1
+                found = found[:-1]
+            first = np.concatenate([[0], marks + 1])
+            starts.append(at + first)
+            sizes.append(np.append(marks, len(found)) - first)
+            ids.append(found)
+            at += len(found)
+        self._stems.update(zip(stems, range(len(self._stems), len(self._stems) + len(stems))))
+        self._ids, self._starts, self._sizes = np.concatenate(ids), np.concatenate(starts), np.concatenate(sizes)
+
+    def _learn(self, words: list[bytes]) -> None:
+        """A plain word in any letter case and the punctuation after it are encoded apart."""
+        parts = []
+        for word in words:
+            text = word.decode("utf-8", "replace")
+            plain = self._PLAIN.fullmatch(text)
+            parts += (plain[1].lower(), plain[2]) if plain else (text, "")
+        self._learn_stems([x for x in set(parts) if x not in self._stems])
+        numbers = np.fromiter(map(self._stems.__getitem__, parts), dtype=np.int64, count=len(parts))
+        self._words.update(zip(words, range(len(self._words), len(self._words) + len(words))))
+        self._parts = np.concatenate([self._parts, numbers.reshape(-1, 2)])
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if not self.by_words:
+            return list(map(self._direct, texts))
+        if len(self._words) > _CACHED_WORDS:
+            self._forget()
+        words = [t.encode("utf-8", "replace").split() for t in texts]
+        new = [w for w in set().union(*words) if w not in self._words]
+        if new:
+            self._learn(new)
+        ends = np.cumsum([len(w) for w in words])
+        numbers = np.fromiter(map(self._words.__getitem__, chain.from_iterable(words)), dtype=np.int64, count=ends[-1])
+        parts = self._parts[numbers].reshape(-1)
+        sizes = self._sizes[parts]
+        stops = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self._ids[np.repeat(self._starts[parts] - stops[:-1], sizes) + np.arange(stops[-1])]
+        return np.split(ids, stops[2 * ends[:-1]])
 
 
 @lru_cache(maxsize=1)
@@ -143,7 +173,7 @@ def _candidates(ids: np.ndarray, doc_ends: np.ndarray, sentence_ids: np.ndarray,
 
 def _pack_stream(batches: Iterator[pd.DataFrame], path: str, length: int) -> Iterator[pd.DataFrame]:
     encoder = _encoder(path)
-    sentence_ids = np.concatenate([np.frombuffer(encoder._direct(x), dtype=_ID) for x in (b".", b"!", b"?")])
+    sentence_ids = np.concatenate(encoder.encode([".", "!", "?"]))
     end = np.array([END_ID], dtype=_ID).tobytes()
     sequence = TaskContext.get().partitionId() << 40
     # Documents not yet packed: id, ids, and how many of the ids are packed already.
@@ -173,11 +203,11 @@ def _pack_stream(batches: Iterator[pd.DataFrame], path: str, length: int) -> Ite
         return pd.DataFrame(rows, columns=["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
     for batch in batches:
-        for at in range(0, len(batch), 256):
-            some = batch.iloc[at : at + 256]
-            for name, ids in zip(some["id"], encoder.encode([t or "" for t in some["text"]])):
-                waiting.append((name, ids + end, 0))
-                size += len(ids) // _ID.itemsize + 1
+        texts = batch["text"].fillna("")
+        for _, some in batch.assign(text=texts).groupby((texts.str.len().cumsum() // _CHUNK_CHARS).to_numpy()):
+            for name, ids in zip(some["id"], encoder.encode(some["text"].tolist())):
+                waiting.append((name, ids.tobytes() + end, 0))
+                size += len(ids) + 1
                 if size >= _BLOCK * length:
                     yield flush(last=False)
     if waiting:
