@@ -122,13 +122,14 @@ def _count_edges(frequent: Callable[[], np.ndarray],
             first[number[::-1]] = np.arange(len(number))[::-1]
             # The end of a piece is a null, which joining leaves out.
             spelled = pa.concat_arrays([names, pa.array([None, RARE], type=names.type)])
-            joined = pc.binary_join_element_wise(*[spelled.take(pa.array(c[first])) for c in columns],
-                                                 pa.scalar(" ", names.type), null_handling="skip")
+            word = [spelled.take(pa.array(c[first])) for c in columns]
+            node = pc.binary_join_element_wise(*word[:-1], pa.scalar(" ", names.type), null_handling="skip")
             counts = pa.array(np.bincount(number))
-            for at in range(0, len(joined), _BATCH_ROWS):
-                some = joined[at : at + _BATCH_ROWS].cast(pa.string())
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(some), pa.string()), some, counts[at : at + _BATCH_ROWS]],
-                                                 names=["lang", "phrase", "n"])
+            for at in range(0, len(node), _BATCH_ROWS):
+                part = [x[at : at + _BATCH_ROWS] for x in (node, word[-1], counts)]
+                langs = pa.array([lang] * len(part[0]), pa.string())
+                yield pa.RecordBatch.from_arrays([langs, part[0].cast(pa.string()), part[1].cast(pa.string()), part[2]],
+                                                 names=["lang", "phrase", "last", "n"])
 
     return counted
 
@@ -146,9 +147,15 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     lang = F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit("und"))
     rows = docs.select(lang.alias("lang"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
     bitmap = docs.sparkSession.sparkContext.broadcast(frequent_words(rows, least))
-    edges = rows.mapInArrow(_count_edges(lambda: bitmap.value, longest), "lang string, phrase string, n long")
-    counts = edges.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    for size in range(longest - 1, -1, -1):
+    edges = rows.mapInArrow(_count_edges(lambda: bitmap.value, longest), "lang string, phrase string, last string, n long")
+    # Equal edges of a chunk are summed already.  All edges of a node meet in one task, at most one for each chunk and
+    # frequent word, so that edges and the flow out of their node need a single exchange.
+    edges = edges.repartition("lang", "phrase").groupBy("lang", "phrase", "last").agg(F.sum("n").alias("n"))
+    whole = F.struct(F.concat_ws(" ", "phrase", "last").alias("phrase"), "n")
+    heavy = F.col("last").isNotNull() & (F.col("last") != RARE) & (F.col("n") >= least)
+    nodes = edges.groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.collect_list(F.when(heavy, whole)).alias("heavy"))
+    counts = nodes.select("lang", F.inline(F.concat("heavy", F.array(F.struct("phrase", "n")))))
+    for size in range(longest - 2, -1, -1):
         # All that flows out of a phrase's node begins with the phrase; what has no more words than it ends a piece there.
         words, phrase = _size(F.col("phrase")), F.col("phrase")
         stays = (words == size + 1) & (F.col("n") >= least) & ~phrase.contains(RARE) | (words > size + 1)
