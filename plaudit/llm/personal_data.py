@@ -75,7 +75,8 @@ def clear_spans(text: str) -> list[Span]:
     if not _DIGIT.search(text):
         return spans
     for m in _IP.finditer(text):
-        if all(len(x.lstrip("0")) < 4 and int(x) <= 255 for x in m[0].split(".")):
+        parts = [x.lstrip("0") or "0" for x in m[0].split(".")]
+        if all(len(x) < 4 and int(x) <= 255 for x in parts):
             spans.append((1, *m.span()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 16 and 16 <= len(d := _digits(m[0])) <= 19 and passes_luhn(d):
