@@ -265,19 +265,26 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     scoring finds it; the result lists every labelled review's non-zero scaled features.
     """
     from plaudit.functions.vectors import vector_entries
-    from plaudit.plans import experiments, features
-    from plaudit.plans.scoring import model_dir
+    from plaudit.plans import scoring
 
-    spec = features.FeatureSpec(vectorizer="tfidf", reduction="none")
     rows = materialize(_experiment_rows(spark, data_dir))
-    featurizer = features.fit_featurizer(experiments.train_side(rows), spec)
-    path = model_dir(spark, _reviews(spark, data_dir), "featurizer")
-    featurizer.save(path)
-    saved = features.Featurizer.load(path)
+    saved = scoring.fit_default_featurizer(spark, _reviews(spark, data_dir), rows)
     scored = saved.transform(rows).select("review_id", "side", F.inline(vector_entries(F.col("features"))))
     return scored.select("review_id", "side", F.col("index").alias("feature_index"), "value")
 
 
+def featurize_unlabeled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-zero features of every review with too few votes for a label, by the saved default feature chain."""
+    from plaudit.functions.vectors import vector_entries
+    from plaudit.plans import scoring
+
+    reviews_df = _reviews(spark, data_dir)
+    featurizer = scoring.ensure_default_featurizer(spark, reviews_df)
+    made = featurizer.transform(scoring.unlabelled_reviews(reviews_df))
+    entries = made.select("review_id", F.inline(vector_entries(F.col("features"))))
+    return entries.select("review_id", F.col("index").alias("feature_index"), "value")
+
+
 _CLASSIFIER_COLUMNS = ("classifier", "tp", "tn", "fp", "fn", "total", "accuracy", "precision", "recall",
                        "f1", "auc_label", "auc_score")
 
@@ -493,6 +500,27 @@ def rank_unvoted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("item_id", "review_id", "score", "rank")
 
 
+def product_review_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All reviews of each product, most helpful first, by current votes or else the saved model; written as a table."""
+    from plaudit.plans import review_order, scoring
+    from plaudit.session import work_dir
+
+    reviews_df = _reviews(spark, data_dir)
+    model = scoring.ensure_model(spark, reviews_df)
+    path = work_dir(spark, "review_order")
+    review_order.order_reviews(model, reviews_df, tables.read_vote_snapshots(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def unvoted_prediction_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether predictions for reviews nobody had voted on agree with the votes they received later."""
+    from plaudit.plans import review_order, scoring
+
+    reviews_df = _reviews(spark, data_dir)
+    model = scoring.ensure_model(spark, reviews_df)
+    return review_order.check_on_later_votes(model, reviews_df, tables.read_vote_snapshots(spark, data_dir))
+
+
 def per_category_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid's best configuration (TF-IDF, chi-square, boosted trees) run for each enabled category."""
     from plaudit.plans import experiments

@@ -18,16 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit import __version__
-from plaudit.operators.reviews import DEFAULT_RULE
+from plaudit.functions import style, votes
+from plaudit.operators.reviews import DEFAULT_RULE, LabelRule, distinct_reviews
 from plaudit.operators.split import DEFAULT_SPLIT
 from plaudit.plans import classifiers as clf
 from plaudit.plans import experiments as X
 from plaudit.plans import features as feat
-from plaudit.session import cached, checkpoint_root
+from plaudit.session import cached, checkpoint_root, materialize
 from plaudit.sources.fingerprint import content_key
 from plaudit.sources.stored import read_if_present
 
 BEST_SPEC = feat.FeatureSpec(vectorizer="tfidf", reduction="chisq")
+DEFAULT_SPEC = feat.FeatureSpec(vectorizer="tfidf", reduction="none")
 
 
 # What models and results are made from; other columns of a review may change without making them stale.
@@ -103,11 +105,31 @@ def ensure_model(spark: SparkSession, reviews: DataFrame, path: str | None = Non
     return model
 
 
+def fit_default_featurizer(spark: SparkSession, reviews: DataFrame, rows: DataFrame) -> feat.Featurizer:
+    """Fit the default feature chain on the training side of ``rows``, save it for ``reviews`` and load it again."""
+    path = model_dir(spark, reviews, "featurizer")
+    feat.fit_featurizer(X.train_side(rows), DEFAULT_SPEC).save(path)
+    return feat.Featurizer.load(path)
+
+
+def ensure_default_featurizer(spark: SparkSession, reviews: DataFrame) -> feat.Featurizer:
+    """Load the default feature chain saved for these very reviews, fitting it first if there is none."""
+    path = model_dir(spark, reviews, "featurizer")
+    # The settings are written last: where they are present, the rest is whole.
+    if read_if_present(lambda: spark.read.text(os.path.join(path, "spec"))) is not None:
+        return feat.Featurizer.load(path)
+    return fit_default_featurizer(spark, reviews, materialize(X.experiment_rows(reviews)))
+
+
+def unlabelled_reviews(reviews: DataFrame, rule: LabelRule = DEFAULT_RULE) -> DataFrame:
+    """Text and rating of the distinct reviews with too few votes for a label."""
+    few = F.coalesce(votes.total_votes(F.col("votes")) < rule.min_votes, F.lit(True))
+    return distinct_reviews(reviews.where(few),
+                            {"text": style.text_or_empty(F.col("review_text")), "rating": F.col("overall")})
+
+
 def unvoted_reviews(reviews: DataFrame) -> DataFrame:
     """Distinct reviews nobody has voted on (total votes 0 or missing), ready for scoring."""
-    from plaudit.functions import style, votes
-    from plaudit.operators.reviews import distinct_reviews
-
     per_review = distinct_reviews(
         reviews.where(F.coalesce(votes.total_votes(F.col("votes")), F.lit(0)) == 0),
         {
