@@ -17,14 +17,14 @@ packed each for itself.  An empty table gives no pieces.
 from __future__ import annotations
 
 import os
-import re
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +34,9 @@ END_ID = 2
 SENTENCE_PENALTY = 4  # a document cut between sentences counts as so many padding ids
 WORD_PENALTY = 16  # and cut inside a sentence
 _BLOCK = 64  # windows solved at once
-_CACHED_WORDS = 1_000_000
-_CHUNK_CHARS = 2_000_000  # characters encoded together
+_KNOWN_STEMS = 1_000_000
+_STEMS_AT_ONCE = 20_000
+_CHUNK_CHARS = 4_000_000  # characters encoded together
 _ID = np.dtype("<u4")
 
 
@@ -49,26 +50,23 @@ class WordEncoder:
     """
 
     _MARK = "\x01"
-    _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+    # Letters, then marks: vocabularies that ignore letter case encode the two apart.
+    _PLAIN = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-/:-@\[-`{-~]*)$"
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._mark = self._direct(self._MARK)
-        self.by_words = self._same("A b", "a", "b") and self._same("Éa\n,\tB", "éa", ",", "b") and len(self._mark) == 1
+        self.by_words = (self._same("A b", "a", "b") and self._same("Éa\n,\tB", "éa", ",", "b")
+                         and self._same("Ab'$.", "ab", "'$.") and len(self._mark) == 1)
         self._forget()
 
     def _same(self, text: str, *words: str) -> bool:
         return self._direct(text).tolist() == [x for w in words for x in self._direct(w).tolist()]
 
     def _forget(self) -> None:
-        """Start without known words.
-
-        Stem ``k`` has ``_sizes[k]`` ids from ``_ids[_starts[k]]`` on; a word is a stem and its punctuation, ``_parts``.
-        """
-        self._words: dict[bytes, int] = {}
-        self._parts = np.zeros((0, 2), dtype=np.int64)
+        """Start without known stems: the ``k``-th has ``_sizes[k]`` ids from ``_ids[_starts[k]]`` on."""
         self._stems: dict[str, int] = {"": 0}
         self._ids, self._starts, self._sizes = np.zeros(0, dtype=_ID), np.zeros(1, dtype=np.int64), np.zeros(1, dtype=np.int64)
 
@@ -76,11 +74,11 @@ class WordEncoder:
         # A batch of one: only batches can leave out the character offsets, which cost time and are not needed.
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=_ID)
 
-    def _learn_stems(self, stems: list[str]) -> None:
+    def _learn(self, stems: list[str]) -> None:
         """Many are encoded together, with a mark between neighbours."""
         ids, starts, sizes, at = [self._ids], [self._starts], [self._sizes], len(self._ids)
-        for k in range(0, len(stems), 2000):
-            some = stems[k : k + 2000]
+        for k in range(0, len(stems), _STEMS_AT_ONCE):
+            some = stems[k : k + _STEMS_AT_ONCE]
             found = self._direct(f" {self._MARK} ".join(some))
             marks = np.flatnonzero(found == self._mark[0])
             if len(marks) != len(some) - 1:  # a stem holds the mark itself
@@ -96,33 +94,32 @@ class WordEncoder:
         self._stems.update(zip(stems, range(len(self._stems), len(self._stems) + len(stems))))
         self._ids, self._starts, self._sizes = np.concatenate(ids), np.concatenate(starts), np.concatenate(sizes)
 
-    def _learn(self, words: list[bytes]) -> None:
-        """A plain word in any letter case and the punctuation after it are encoded apart."""
-        parts = []
-        for word in words:
-            text = word.decode("utf-8", "replace")
-            plain = self._PLAIN.fullmatch(text)
-            parts += (plain[1].lower(), plain[2]) if plain else (text, "")
-        self._learn_stems([x for x in set(parts) if x not in self._stems])
-        numbers = np.fromiter(map(self._stems.__getitem__, parts), dtype=np.int64, count=len(parts))
-        self._words.update(zip(words, range(len(self._words), len(self._words) + len(words))))
-        self._parts = np.concatenate([self._parts, numbers.reshape(-1, 2)])
+    def _numbers(self, parts: pa.Array) -> np.ndarray:
+        """The number of each part among the known stems, new ones learned first."""
+        coded = parts.dictionary_encode()
+        stems = coded.dictionary.to_pylist()
+        new = [x for x in stems if x not in self._stems]
+        if new:
+            self._learn(new)
+        return np.fromiter(map(self._stems.__getitem__, stems), dtype=np.int64, count=len(stems))[coded.indices.to_numpy()]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_words:
             return list(map(self._direct, texts))
-        if len(self._words) > _CACHED_WORDS:
+        if len(self._stems) > _KNOWN_STEMS:
             self._forget()
-        words = [t.encode("utf-8", "replace").split() for t in texts]
-        new = [w for w in set().union(*words) if w not in self._words]
-        if new:
-            self._learn(new)
-        ends = np.cumsum([len(w) for w in words])
-        numbers = np.fromiter(map(self._words.__getitem__, chain.from_iterable(words)), dtype=np.int64, count=ends[-1])
-        parts = self._parts[numbers].reshape(-1)
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary
+        plain = pc.extract_regex(words, self._PLAIN)
+        letters = pc.utf8_lower(pc.struct_field(plain, "letters"))
+        stem = self._numbers(pc.if_else(plain.is_valid(), letters, words))
+        marks = self._numbers(pc.if_else(plain.is_valid(), pc.struct_field(plain, "marks"), ""))
+        parts = np.stack([stem, marks], axis=1)[coded.indices.to_numpy()].reshape(-1)
         sizes = self._sizes[parts]
         stops = np.concatenate([[0], np.cumsum(sizes)])
         ids = self._ids[np.repeat(self._starts[parts] - stops[:-1], sizes) + np.arange(stops[-1])]
+        ends = np.cumsum(pc.list_value_length(split).to_numpy())
         return np.split(ids, stops[2 * ends[:-1]])
 
 
