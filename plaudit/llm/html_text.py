@@ -3,10 +3,12 @@
 A page is cut into blocks at its block-level tags.  The first pass decides the
 clear blocks: text in menus, footers and similar elements, or mostly made of
 links, is boilerplate; long text, and text rich in stop words, is content.
-Inside forms, and elements whose class, id or role hints at boilerplate, only
-much longer running text is content.  Such a hint says nothing if the element
-holds the page's longest article or most of its text.  Short blocks between are open.  The second pass gives each open block
-the label of its nearest decided neighbour, blocks of the same page region first.
+Forms, and elements whose class, id or role hints at boilerplate, hold no
+content beside an article; on a page without one, their long running text is
+content.  Such a hint says nothing if the element holds the page's article or
+nearly all of its text.  Short blocks between are open, and so is a lone link in
+an article.  The second pass gives each open block the label of its nearest
+decided neighbour, blocks of the same page region first.
 
 Defined results: a null or empty page has no text.  Unclosed or stray tags are
 tolerated.  Repeated rows are extracted one by one.
@@ -83,7 +85,7 @@ def blocks(html: str) -> list[Block]:
     parts: list[str] = []
     # Open elements: name, boilerplate, article, region, hints, number of the outermost article.
     stack: list[tuple[str, bool, bool, int, tuple[int, ...], int]] = [("", False, False, 0, (), -1)]
-    articles: list[tuple[int, ...]] = []  # the hints around each outermost article
+    articles: list[tuple[tuple[int, ...], bool]] = []  # the hints of each outermost article, and whether it has one itself
     article_chars: list[int] = []
     hint_chars: list[int] = []
     in_link, links, regions, at = False, [], 0, 0
@@ -132,31 +134,40 @@ def blocks(html: str) -> list[Block]:
                 region = regions
             page_header = name == "header" and not article
             bad = bad or name in _BOILERPLATE or page_header
-            if name == "form" or m["attrs"] and _marked(m["attrs"]):
+            marked = name == "form" or bool(m["attrs"]) and _marked(m["attrs"])
+            if marked:
                 hints += (len(hint_chars),)
                 hint_chars.append(0)
             if name in ("article", "main") and not article:
                 article, number = True, len(articles)
-                articles.append(hints)
+                articles.append((hints, marked))
                 article_chars.append(0)
             stack.append((name, bad, article, region, hints, number))
     parts.append(html[at:])
     close_block()
     total = sum(max(0, len(b.text) - b.link_chars) for b in out if not b.boilerplate)
-    longest = max(article_chars, default=0)
     void: set[int] = set()
-    if longest and longest >= min(TEASER_CHARS, ARTICLE_SHARE * total):
-        void.update(articles[article_chars.index(longest)])
-    if longest < ARTICLE_SHARE * total:
-        void |= {h for h, n in enumerate(hint_chars) if 2 * n > total}
+    clear = sum(max(0, len(b.text) - b.link_chars) for b in out if not b.boilerplate and not b.hints)
+    # Comments can be articles of their own.  They stand inside more elements with hints than the page's article,
+    # and where that is no such element, it is the text without hints.
+    full = [(len(hints), -n, hints) for (hints, marked), n in zip(articles, article_chars)
+            if n and n >= min(TEASER_CHARS, ARTICLE_SHARE * total) and not (marked and clear >= ARTICLE_SHARE * total)]
+    if full:
+        void.update(min(full)[2])
+    if max(article_chars, default=0) < ARTICLE_SHARE * total:
+        void |= {h for h, n in enumerate(hint_chars) if n > (1 - ARTICLE_SHARE) * total}
     for b in out:
         b.hints = tuple(h for h in b.hints if h not in void)
     return out
 
 
-def _first_pass(b: Block) -> bool | None:
+def _mostly_link(b: Block) -> bool:
+    return b.link_chars > LINK_SHARE * len(b.text)
+
+
+def _own_label(b: Block) -> bool | None:
     """True: content, False: boilerplate, None: open."""
-    if b.boilerplate or b.link_chars > LINK_SHARE * len(b.text):
+    if b.boilerplate or _mostly_link(b):
         return False
     words = b.text.lower().split()
     if len(words) >= LONG_WORDS and not b.hints:
@@ -167,6 +178,22 @@ def _first_pass(b: Block) -> bool | None:
     return True if len(words) > 3 and stops >= STOP_SHARE * len(words) else None
 
 
+def _first_pass(found: list[Block]) -> list[bool | None]:
+    """Each block's own label, minding what else the page holds."""
+    labels = [_own_label(b) for b in found]
+    for k, b in enumerate(found):
+        if b.article and not b.boilerplate and not b.hints and _mostly_link(b):
+            # Menus and lists of related pages have several links in a row.
+            beside = found[max(0, k - 1) : k] + found[k + 1 : k + 2]
+            if not any(_mostly_link(n) for n in beside if n.region == b.region):
+                labels[k] = None
+    clear = sum(len(b.text) for b, good in zip(found, labels) if good and not b.hints)
+    hinted = sum(len(b.text) for b, good in zip(found, labels) if good and b.hints)
+    if clear >= ARTICLE_SHARE * (clear + hinted):
+        labels = [good and not b.hints if good is not None else None for b, good in zip(found, labels)]
+    return labels
+
+
 def _second_pass(found: list[Block], labels: list[bool | None]) -> list[bool]:
     """Open blocks take the nearest decided label of their region, else of the page; content wins a tie."""
     far = len(found) + 1
@@ -196,7 +223,7 @@ def _second_pass(found: list[Block], labels: list[bool | None]) -> list[bool]:
 def main_text(html: str | None) -> str:
     """The content blocks of a page, one to a line."""
     found = blocks(html or "")
-    keep = _second_pass(found, [_first_pass(b) for b in found])
+    keep = _second_pass(found, _first_pass(found))
     return "\n".join(b.text for b, k in zip(found, keep) if k)
 
 
