@@ -1,9 +1,10 @@
-"""Personal data in texts: emails, IP addresses, card and phone numbers.
+"""Personal data in texts: emails, IP addresses, card and phone numbers, and secrets such as access keys.
 
 Clear cases are found by their written form.  A character-level tagger (a
 bidirectional LSTM with CRF transitions) then looks for further spellings, such
-as phone numbers without a country code.  It is trained on lines made from
-templates, whose spans are known exactly.
+as phone numbers without a country code, and for secrets: passwords, tokens and
+keys with letters and digits, which only their surroundings tell from other
+codes.  It is trained on lines made from templates, whose spans are known exactly.
 
 Every span holds a digit or an ``@``, so the tagger reads the surroundings of
 those characters only.  Long surroundings are read in overlapping windows; each
@@ -21,6 +22,7 @@ import random
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import takewhile
 
 import numpy as np
 import pandas as pd
@@ -29,7 +31,8 @@ from pyspark.sql import functions as F
 
 from plaudit.llm.tagger import Tagger, train
 
-KINDS = ("email", "ip", "card", "phone")
+CLEAR_KINDS = ("email", "ip", "card", "phone")  # also found by their written form
+KINDS = (*CLEAR_KINDS, "secret")
 Span = tuple[int, int, int]  # index in KINDS, start, end
 
 WINDOW = 64
@@ -43,6 +46,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _CUE = re.compile(r"[0-9@]")
+_CODE = re.compile(r"[A-Za-z0-9_+/-]+")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -104,10 +108,11 @@ _N_CODES = 5 + len(_MARKS)
 
 
 def _made_up_span(rng: random.Random) -> tuple[str, int | None]:
-    """A made-up piece of personal data and its kind, or a look-alike without one."""
+    """A made-up piece of personal data and its kind, or a look-alike without one.  Bars enclose a span inside a piece."""
     n = lambda k: "".join(rng.choice("0123456789") for _ in range(k))
     w = lambda a, b: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randint(a, b)))
-    kind = rng.randrange(9)
+    some = lambda signs, a, b: "".join(rng.choice(signs) for _ in range(rng.randint(a, b)))
+    kind = rng.randrange(12)
     if kind == 0:
         at = rng.choice(["@", "@", " @ "])
         return f"{w(2, 9)}{rng.choice(['', '.', '_', '-'])}{rng.choice([w(1, 6), n(2)])}{at}{w(3, 9)}.{w(2, 4)}", 0
@@ -120,10 +125,19 @@ def _made_up_span(rng: random.Random) -> tuple[str, int | None]:
         area, a, b = n(3), n(3), n(4)
         return rng.choice([f"+{n(1)} ({area}) {a}-{b}", f"({area}) {a}-{b}", f"{area}-{a}-{b}", f"+{n(2)} {n(3)} {n(7)}",
                            f"{area}.{a}.{b}", f"00{n(2)} {n(3)} {n(6)}"]), 3
+    if kind in (5, 6):
+        hexes, low = "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz0123456789"
+        value = rng.choice([some(hexes, 24, 64), some(low + low.upper(), 12, 48), some(low, 8, 20) + n(1)])
+        quote = rng.choice(['"', '"', "'", ""])
+        name = w(3, 8) + rng.choice(["", "", "_" + w(3, 5)])
+        return rng.choice([f"{name}{rng.choice([' = ', '=', ': '])}{quote}|{value}|{quote}",
+                           "|AKIA" + some("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 16, 16) + "|"]), 4
+    if kind == 7:  # a checksum or revision: like a secret, but nothing is set to it
+        return some("0123456789abcdef", 20, 64), None
     return rng.choice([
         n(rng.randint(1, 6)), f"{n(4)}-{n(2)}-{n(2)}", f"{n(2)}.{n(2)}.{n(4)}", f"{n(1)}.{n(1)}", f"{n(1)}.{n(2)}.{n(1)}", f"${n(2)}.{n(2)}",
-        f"{n(2)}:{n(2)}", f'token = "{rng.randbytes(20).hex()}"', f"password={rng.randbytes(9).hex()}", f"{n(1)},{n(3)},{n(3)}",
-        "AKIA" + "".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567") for _ in range(16)), f"@{w(3, 9)}", f"{n(4)}/{n(4)}",
+        f"{n(2)}:{n(2)}", rng.randbytes(20).hex(), f"{w(2, 6)} = {n(3)}", f"https://{w(3, 8)}.com/{some('abcdef0123456789', 6, 16)}?{w(1, 3)}={n(5)}", f"/{w(2, 6)}/{some('abcdef0123456789', 6, 16)}/{n(3)}", f"{w(2, 5)}={n(1)}", f'{w(2, 6)}="{w(3, 9)}"', f"{n(1)},{n(3)},{n(3)}",
+        f"@{w(3, 9)}", f"{n(4)}/{n(4)}",
         f"{n(3)}-{n(1)}-{n(2)}-{n(6)}-{n(1)}", f"{w(2, 5)}{n(3)}", f"{n(2)}%", n(rng.randint(20, 30)),
     ]), None
 
@@ -143,9 +157,12 @@ def labelled_windows(count: int, seed: int = 11) -> tuple[np.ndarray, np.ndarray
             for _ in range(rng.randint(1, 5)):
                 text += word() + rng.choice([" "] * 9 + ["\n"])
             piece, kind = _made_up_span(rng)
+            before, bar, rest = piece.partition("|")
             if kind is not None:
-                marks.append((kind, len(text), len(text) + len(piece)))
-            text += piece + rng.choice([" ", " ", ", ", ". ", "\n"])
+                inner = rest.partition("|")[0] if bar else piece
+                start = len(text) + (len(before) if bar else 0)
+                marks.append((kind, start, start + len(inner)))
+            text += piece.replace("|", "") + rng.choice([" ", " ", ", ", ". ", "\n"])
         labels = np.zeros(len(text), dtype=np.int64)
         for kind, a, b in marks:
             labels[a:b], labels[a] = 2 * kind + 2, 2 * kind + 1
@@ -222,6 +239,14 @@ def _tagged_spans(tags: np.ndarray, start: int) -> Iterator[Span]:
         yield int(kind), start + a, start + k
 
 
+def _whole_code(text: str, a: int, b: int) -> tuple[int, int]:
+    """The longest run of letters, digits and the like that the span touches, from its first to its last character."""
+    while a > 0 and _CODE.match(text, a - 1, a):
+        a -= 1
+    runs = list(takewhile(lambda m: m.start() < b, _CODE.finditer(text, a)))
+    return max((m.span() for m in runs), key=lambda s: s[1] - s[0], default=(a, b))
+
+
 def _plausible(kind: int, text: str) -> bool:
     d = _digits(text)
     if kind == 0:
@@ -231,6 +256,8 @@ def _plausible(kind: int, text: str) -> bool:
         return len(p := text.split(".")) == 4 and all(x.isdecimal() and len(x) < 4 and int(x) <= 255 for x in p)
     if kind == 2:
         return 13 <= len(d) <= 19 and passes_luhn(d)
+    if kind == 4:
+        return len(text) >= 12 and 0 < len(d) < sum(map(str.isalnum, text))
     return 9 <= len(d) <= 15 and not d == text
 
 
@@ -240,13 +267,22 @@ def find_in(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     for text, stretches in zip(texts, tag_texts(tagger, texts)):
         clear = clear_spans(text)
         taken = sorted((a, b) for _, a, b in clear)
-        more, k = [], 0
+        more, k, code_end = [], 0, 0
         for start, tags in sorted(stretches.items()):
             for kind, a, b in _tagged_spans(tags, start):
+                if kind == 4:
+                    if a < code_end:
+                        continue
+                    first = a
+                    a, b = _whole_code(text, a, b)
+                    code_end = b
+                    if first > a + 2:  # what a code is shows before it, so a tag that begins inside is a guess
+                        continue
                 b = a + len(text[a:b].rstrip(" \n\t.,;"))
                 while k < len(taken) and taken[k][1] <= a:
                     k += 1
-                if b > a and not (k < len(taken) and taken[k][0] < b) and _plausible(kind, text[a:b]):
+                free = all(y <= a or b <= x for x, y in taken[max(0, k - 1) : k + 1])
+                if b > a and free and _plausible(kind, text[a:b]):
                     more.append((kind, a, b))
         out.append(sorted(clear + more))
     return out

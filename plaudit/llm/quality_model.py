@@ -3,33 +3,33 @@
 A logistic model over text measures minimises the non-negative unbiased risk of
 positive-unlabelled learning.  The loss of unlabelled rows, taken as negatives,
 is reduced by the share that positives cause in it; that share is the estimated
-class prior times the positives' own loss.  Where the difference falls below
-zero the model has begun to fit the sample, and the step undoes it.
+class prior times the positives' own loss.  A difference below zero counts as
+zero: there the model has begun to fit the sample, and the fit ends.
 
-The measures of every document are computed once.  The model is fitted on the
-driver from at most ``MAX_POSITIVES`` and ``MAX_UNLABELLED`` rows of numbers,
-drawn by the hash of their id, and then applied to every row.
+The measures of every document are computed once.  Each step of the fit sums
+loss, gradient and curvature over all rows in their partitions; only these sums,
+whose size is that of the model, reach the driver.
 
 Defined results: a null or empty text has measures of zero and is scored like
-any other.  Repeated rows are scored alike.  Without any positive row every
-score is 0.5.
+any other.  Repeated rows are scored alike.  Without any positive or any
+unlabelled row every score is 0.5.  An empty table has no scores.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.llm.quality_rules import STOP_WORDS
+from plaudit.session import materialize
 
-MAX_POSITIVES = 20_000
-MAX_UNLABELLED = 40_000
 _STOP = frozenset(STOP_WORDS)
 _MARKS = "!?|#$%&*<>=_/\\{}[]~^"
 
@@ -91,46 +91,91 @@ def _expand(z: np.ndarray) -> np.ndarray:
     return np.concatenate([z, z * z / 4, np.ones((len(z), 1))], axis=1)
 
 
-def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600, rate: float = 0.05,
-        decay: float = 1e-4) -> QualityModel:
-    """Minimise the non-negative risk with the logistic loss by full-batch Adam steps."""
-    mean, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-3
+def _sums(x: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Count and sum of expanded rows, and their loss as negatives with its gradient and curvature, in one array."""
+    f = x @ w
+    s = _sigmoid(f)
+    curvature = (x * (s * (1 - s))[:, None]).T @ x
+    return np.concatenate([[len(x), np.logaddexp(0, f).sum()], x.sum(axis=0), s @ x, curvature.ravel()])
+
+
+def minimise(sums: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], width: int, prior: float, steps: int = 30,
+             decay: float = 1e-2) -> np.ndarray:
+    """Weights of least non-negative risk, by Newton steps.
+
+    ``sums`` gives those of the positive and of the unlabelled rows for some weights.
+    A positive's loss as a positive is its loss as a negative less its value, so
+    the whole risk is the unlabelled loss less the positives' mean value, times ``prior``.
+    """
+
+    def risk(w: np.ndarray) -> tuple[float, float, np.ndarray, np.ndarray]:
+        p, u = (total / total[0] for total in sums(w))
+        centre = prior * p[2 : 2 + width]
+        negative = u[1] - prior * p[1]
+        return (prior * p[1] - centre @ w + max(0.0, negative) + decay / 2 * w @ w, negative,
+                u[2 + width : 2 + 2 * width] - centre + decay * w, u[2 + 2 * width :].reshape(width, width) + decay * np.eye(width))
+
+    w = np.zeros(width)
+    value, negative, gradient, curvature = risk(w)
+    for _ in range(steps):
+        move = np.linalg.solve(curvature, gradient)
+        tried = risk(w - move)
+        while tried[0] > value and np.abs(move).max() > 1e-3:
+            move = move / 2
+            tried = risk(w - move)
+        gain = value - tried[0]
+        if gain > 0:
+            w, (value, negative, gradient, curvature) = w - move, tried
+        if gain < 1e-5 or negative < 0:
+            break
+    return w
+
+
+def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
+    """Fit to measures held in memory."""
+    both = np.concatenate([positive, unlabelled])
+    mean, scale = both.mean(axis=0), both.std(axis=0) + 1e-3
     p, u = _expand((positive - mean) / scale), _expand((unlabelled - mean) / scale)
-    w = np.zeros(p.shape[1])
-    m, v = np.zeros_like(w), np.zeros_like(w)
-    for t in range(1, steps + 1):
-        fp, fu = p @ w, u @ w
-        # Loss as a positive: log(1 + e^-f); as a negative: log(1 + e^f).
-        as_positive = -(p * _sigmoid(-fp)[:, None]).mean(axis=0)
-        negative_risk = np.logaddexp(0, fu).mean() - prior * np.logaddexp(0, fp).mean()
-        as_negative = (u * _sigmoid(fu)[:, None]).mean(axis=0) - prior * (p * _sigmoid(fp)[:, None]).mean(axis=0)
-        gradient = prior * as_positive + as_negative if negative_risk >= 0 else -as_negative
-        gradient = gradient + decay * w
-        m, v = 0.9 * m + 0.1 * gradient, 0.999 * v + 0.001 * gradient**2
-        w = w - rate * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
-    return QualityModel(mean, scale, w, prior)
-
-
-def fit_from(rows: DataFrame, quality: str = "quality", vector: str = "measures", id_col: str = "id",
-             may_learn: str = "may_learn") -> QualityModel | None:
+    return QualityModel(mean, scale, minimise(lambda w: (_sums(p, w), _sums(u, w)), p.shape[1], prior), prior)
+
+
+def fit_from(rows: DataFrame, quality: str = "quality", vector: str = "measures", may_learn: str = "may_learn") -> QualityModel | None:
     """Fit from measured ``rows``; ``quality`` is 1, 0 or null, and counts only where ``may_learn`` holds.
 
     Rows of quality 1 are the trusted positives.  The prior is their share among
     labelled rows; rows without a usable label are the unlabelled text.
     """
     label = F.when(F.col(may_learn), F.col(quality))
-    known = rows.select(label.alias("label"), vector, F.xxhash64(id_col).alias("draw"))
-    prior = known.agg(F.avg("label")).first()[0]
-
-    def sample(which: Column, most: int) -> np.ndarray:
-        drawn = known.where(which).orderBy("draw").limit(most).select(vector).toPandas()[vector]
-        return np.array(drawn.tolist(), dtype=float)
-
-    positive = sample(F.col("label") == 1, MAX_POSITIVES)
-    unlabelled = sample(F.col("label").isNull(), MAX_UNLABELLED)
-    if not len(positive) or not len(unlabelled):
+    known = materialize(rows.select(label.alias("label"), F.col(vector).alias("measures")))
+    n = len(measures(None))
+    at = [F.col("measures")[k] for k in range(n)]
+    found = known.agg(F.avg("label"), F.count_if(F.col("label") == 1), F.count_if(F.col("label").isNull()),
+                      *map(F.avg, at), *map(F.stddev_pop, at)).first()
+    prior, positives, unlabelled = found[:3]
+    if not positives or not unlabelled:
         return None
-    return fit(positive, unlabelled, min(float(prior), 0.99))
+    mean, scale = np.array(found[3 : 3 + n]), np.array(found[3 + n :]) + 1e-3
+    used = known.where("label = 1 or label is null").select(F.col("label").isNotNull().alias("positive"), "measures")
+
+    def sums(w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def of_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = {True: 0.0, False: 0.0}
+            for batch in batches:
+                x = _expand((batch.column("measures").flatten().to_numpy().reshape(-1, n) - mean) / scale)
+                positive = batch.column("positive").to_numpy(zero_copy_only=False)
+                for which in totals:
+                    totals[which] = totals[which] + _sums(x[positive == which], w)
+            some = {k: v for k, v in totals.items() if np.ndim(v)}
+            yield pa.RecordBatch.from_pydict({"positive": pa.array(some.keys(), pa.bool_()),
+                                              "sums": pa.array(list(some.values()), pa.list_(pa.float64()))})
+
+        parts = used.mapInArrow(of_part, "positive boolean, sums array<double>")
+        places = parts.select("positive", F.posexplode("sums").alias("place", "value"))
+        total = places.groupBy("positive", "place").agg(F.sum("value").alias("value")).toPandas().sort_values("place")
+        return total.loc[total["positive"], "value"].to_numpy(), total.loc[~total["positive"], "value"].to_numpy()
+
+    prior = min(float(prior), 0.99)
+    return QualityModel(mean, scale, minimise(sums, 2 * n + 1, prior), prior)
 
 
 def score(model: QualityModel | None, vector: Column) -> Column:

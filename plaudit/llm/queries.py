@@ -86,20 +86,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = materialize(docs.select("doc_id", held_out.alias("held_out"),
                                        quality_model.with_measures(F.col("text")).alias("measures")))
     rows = measured.join(labels, "doc_id", "left").withColumn("may_learn", ~F.col("held_out"))
-    model = quality_model.fit_from(rows, id_col="doc_id")
+    model = quality_model.fit_from(rows)
     scored = measured.select("doc_id", "held_out", quality_model.score(model, F.col("measures")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds emails, IP addresses, card and phone numbers."""
+    """Where each document holds emails, IP addresses, card and phone numbers, and secrets."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", personal_data.find_spans(F.col("text")).alias("spans"))
     # Spans come by kind, then start.
     written = lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])
     clear = F.filter("spans", lambda s: s["clear"])
     staged = docs.select("doc_id", "spans", clear.alias("clear"))
     count = lambda kind: F.size(F.filter("clear", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    counts = [count(kind) for kind in personal_data.KINDS]
+    counts = [count(kind) for kind in personal_data.CLEAR_KINDS]
     return staged.select(
         "doc_id", *counts, F.sha2(F.array_join(F.transform("clear", written), ","), 256).alias("base_sha256"),
         F.array_join(F.transform("spans", written), ",").alias("spans"),
