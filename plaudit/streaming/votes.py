@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plaudit.sources import keyed_table
+from plaudit.streaming import MOST_FILES_AT_ONCE
 
 SNAPSHOT_SCHEMA = (
     "snapshot_id bigint, review_id bigint, observed_at timestamp, helpful_votes bigint, "
@@ -37,7 +38,7 @@ def latest_votes_stream(snapshots: DataFrame) -> DataFrame:
 
 
 def start_latest_votes(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                       available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
+                       available_now: bool = True, max_files_per_trigger: int = MOST_FILES_AT_ONCE) -> StreamingQuery:
     snapshots = spark.readStream.schema(SNAPSHOT_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

@@ -143,3 +143,16 @@ def test_vote_table_rerun_changes_nothing(spark, scratch):
     tie = spark.createDataFrame([(1, 1, 2, dt.datetime(2015, 1, 1), "snapshot", dt.datetime(2015, 1, 3), 1)], vote_table.VOTE_SCHEMA)
     merged = {r["review_id"]: r["total_votes"] for r in vote_table.upsert_votes(spark, tie, path).collect()}
     assert merged == {1: 2, 2: 9}
+
+
+def test_a_backlog_of_files_is_read_in_one_batch(spark, scratch):
+    import datetime as dt
+
+    t0 = dt.datetime(2015, 1, 1)
+    src, table, cp = (os.path.join(scratch, p) for p in ("src", "t", "cp"))
+    for k in range(3):
+        row = (k, 7, t0 + k * dt.timedelta(days=1), k, 9, t0, "crawler")  # made up for the test
+        spark.createDataFrame([row], vote_streams.SNAPSHOT_SCHEMA).write.parquet(os.path.join(src, f"c{k}"))
+    vote_streams.start_latest_votes(spark, os.path.join(src, "c*"), table, cp).awaitTermination()
+    assert [d for d in os.listdir(table) if d.startswith("batch=")] == ["batch=0"]
+    assert [r["helpful_votes"] for r in vote_streams.read_latest_votes(spark, table).collect()] == [2]
