@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from plaudit.sources.json_reviews import CORRUPT, RAW_REVIEW_SCHEMA, clean_columns, quarantine_rows, read_clean_table
+from plaudit.streaming import MOST_FILES_AT_ONCE
 
 # Landing files mix categories, so each line carries its category.
 STREAM_SCHEMA = T.StructType(
@@ -24,7 +25,7 @@ STREAM_SCHEMA = T.StructType(
 )
 
 
-def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int = MOST_FILES_AT_ONCE) -> DataFrame:
     return (
         spark.readStream.schema(STREAM_SCHEMA)
         .option("mode", "PERMISSIVE")
@@ -37,7 +38,7 @@ def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int =
 
 def start_review_ingest(spark: SparkSession, landing: str, table_path: str, quarantine_path: str,
                         checkpoint: str, available_now: bool = True,
-                        max_files_per_trigger: int = 1) -> list[StreamingQuery]:
+                        max_files_per_trigger: int = MOST_FILES_AT_ONCE) -> list[StreamingQuery]:
     """Start the clean-table and quarantine queries; returns both handles."""
     raw = read_landing(spark, landing, max_files_per_trigger)
     good = raw.where(F.col(CORRUPT).isNull() & F.col("review_id").isNotNull())
