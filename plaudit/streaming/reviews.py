@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plaudit.functions import votes
 from plaudit.operators.reports import utc_month
 from plaudit.sources import keyed_table
+from plaudit.streaming import MOST_FILES_AT_ONCE
 
 REVIEW_SCHEMA = (
     "review_id bigint, reviewer_id string, item_id string, reviewer_name string, votes array<bigint>, "
@@ -26,7 +27,7 @@ MONTHLY_SCHEMA = "category string, month string, reviews bigint, voted bigint, k
 SCORED_SCHEMA = "review_id bigint, item_id string, score double, prediction int"
 
 
-def read_review_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_review_stream(spark: SparkSession, source: str, max_files_per_trigger: int = MOST_FILES_AT_ONCE) -> DataFrame:
     return spark.readStream.schema(REVIEW_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
 
 
