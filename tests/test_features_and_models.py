@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -60,6 +61,22 @@ def test_pca_axes_are_unit_eigenvectors_of_sample_covariance(spark):
         assert abs(abs(float(model.axes[:, j] @ top[:, j])) - 1.0) < 1e-8
 
 
+def test_pca_sends_only_the_axes_to_the_driver(spark):
+    rng = np.random.default_rng(2)
+    x = rng.poisson(0.1, size=(90, 700)).astype(float)
+    # Sparse and dense vectors may stand in one column.
+    rows = [(Vectors.dense(r) if i % 3 else Vectors.sparse(700, np.flatnonzero(r), r[r != 0]),) for i, r in enumerate(x)]
+    df = spark.createDataFrame(rows, ["v"]).repartition(4)
+    tracemalloc.start()
+    try:
+        axes = PrincipalComponents(3, "v", "p").fit(df).axes
+        assert tracemalloc.get_traced_memory()[1] < 700 * 700 * 8 / 2  # half of the whole matrix
+    finally:
+        tracemalloc.stop()
+    w, v = np.linalg.eigh(np.cov(x, rowvar=False))
+    assert np.allclose(np.abs((axes * v[:, np.argsort(-w)[:3]]).sum(axis=0)), 1.0)
+
+
 def test_scaled_rows_use_sample_deviation(spark):
     rows = spark.createDataFrame(
         [(i, j, float(v)) for i, (vec, _) in enumerate(BASE) for j, v in enumerate(vec) if v != 0],
