@@ -19,6 +19,7 @@ from plaudit.operators.terms import hashed_term_count_rows
 from plaudit.plans import chisq, classifiers, features
 from plaudit.plans.chisq import log_p_value, ranked_selection
 from plaudit.plans.pca import PrincipalComponents
+from plaudit.session import sized_for_training
 
 BASE = [([1.0, 1.0, 0.0], 1.0), ([2.0, 0.0, 0.0], 0.0), ([3.0, 1.0, 1.0], 1.0), ([6.0, 0.0, 0.0], 0.0)]
 
@@ -210,3 +211,11 @@ def test_distinct_value_count_includes_implicit_zeros(spark):
     df = spark.createDataFrame(rows, ["f"])
     assert chisq._too_many_values(df, "f", 5) == [0]
     assert chisq._too_many_values(df, "f", 6) == []
+
+
+def test_wide_sparse_rows_are_trained_on_in_more_parts(spark):
+    # Tree learners hold a row densely: here 16 MB each, though it stores one value.
+    rows = [(Vectors.sparse(1_000_000, [i], [1.0]),) for i in range(100)]
+    assert sized_for_training(spark.createDataFrame(rows, ["features"]).coalesce(1)).rdd.getNumPartitions() == 2
+    rows = [(Vectors.sparse(10, [1], [1.0]),)] * 100
+    assert sized_for_training(spark.createDataFrame(rows, ["features"])).rdd.getNumPartitions() == 1
