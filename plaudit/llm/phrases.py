@@ -7,11 +7,11 @@ shorter.  Equal edges are summed once over the whole corpus.  The count of every
 shorter phrase then follows from the graph: the flow out of its node, corrected
 by the pieces that end there, so no shorter phrase is ever counted in the texts.
 
-Most edges are unique and lead to rare words.  A word below the least count
-cannot be part of a phrase, so edges are cut off at such words, and equal
-remainders are summed.  Which words are rare is looked up in a bitmap of
-``2 ** FILTER_BITS`` hashed words.  A rare word that shares its bit with a frequent one
-passes as frequent; that costs some space and changes no count.
+Most edges are unique and lead to rare words or pairs.  A word or a pair of
+neighbours below the least count cannot be part of a phrase, so edges are cut off
+there, and equal remainders are summed.  Which ones are rare is looked up in a bitmap
+of ``2 ** FILTER_BITS`` hashed words and pairs.  A rare one that shares its bit with a
+frequent one passes as frequent; that costs some space and changes no count.
 
 Heavy edges that follow each other without a branch are compacted into one path:
 a passage that repeats as a whole.  Phrases tell how long the passage around them is.
@@ -36,10 +36,11 @@ from plaudit.session import materialize
 LEAST_COUNT = 10
 LONGEST = 3
 PHRASES_PER_LANGUAGE = 2000
-FILTER_BITS = 26
-RARE = "\t"  # stands for a rare word and all that follows it; no word holds a tab
+FILTER_BITS = 28
+RARE = "\t"  # stands for a rare word, or the end of a rare pair, and all that follows it; no word holds a tab
 _CHUNK_CHARS = 2_000_000
 _BATCH_ROWS = 100_000
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 _WORD, _BLANK, _BREAK = 0, 1, 2
@@ -71,26 +72,38 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[str]]]:
                 yield lang, some.tolist()
 
 
-def _buckets(lang: str, words: pa.Array) -> np.ndarray:
-    """The bit of each word of a language in the bitmap."""
+def _hashes(lang: str, words: pa.Array) -> np.ndarray:
     names = np.array([f"{lang} {w}" for w in words.to_pylist()], dtype=object)
-    return (pd.util.hash_array(names, categorize=False) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    return pd.util.hash_array(names, categorize=False)
+
+
+def _pair_hashes(hashes: np.ndarray) -> np.ndarray:
+    """A hash of every word and the next one, from those of the words in a row."""
+    return hashes[:-1] * _ODD + hashes[1:]
+
+
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    """The bit of each word or pair in the bitmap."""
+    return (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for lang, texts in _chunks(batches):
-        codes, names, _ = _words(texts)
-        yield pd.DataFrame({"bucket": _buckets(lang, names), "n": np.bincount(codes, minlength=len(names))})
+        codes, names, pieces = _words(texts)
+        hashes = _hashes(lang, names)
+        yield pd.DataFrame({"bucket": _buckets(hashes), "n": np.bincount(codes, minlength=len(names))})
+        pairs = _buckets(_pair_hashes(hashes[codes])[pieces[1:] == pieces[:-1]])
+        yield pd.DataFrame(dict(zip(("bucket", "n"), np.unique(pairs, return_counts=True))))
 
 
 def frequent_words(rows: DataFrame, least: int) -> np.ndarray:
-    """A bitmap that holds every word found ``least`` times or more in its language, and few others."""
+    """A bitmap that holds every word and pair found ``least`` times or more in its language, and few others."""
     counts = rows.mapInPandas(_count_words, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     at = F.col("bucket") + 1  # Spark counts the places of a bitmap from 1
     bitmaps = counts.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(at).alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
     found = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8)
-    for part, bits in bitmaps.collect():  # 8 MB at most
+    for part, bits in bitmaps.collect():  # 32 MB at most
         found[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, dtype=np.uint8)
     return found
 
@@ -99,32 +112,32 @@ def _count_edges(frequent: Callable[[], np.ndarray],
                  longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = frequent()
+        known = lambda hashes: (bitmap[(at := _buckets(hashes)) >> 3] >> (at & 7) & 1).astype(bool)
         for lang, texts in _chunks(b.to_pandas() for b in batches):
             codes, names, pieces = _words(texts)
             if not len(codes):
                 continue
             end, rare = len(names), len(names) + 1
-            bucket = _buckets(lang, names)
-            known = (bitmap[bucket >> 3] >> (bucket & 7) & 1).astype(bool)
-            codes = np.where(known[codes], codes, rare)
+            hashes = _hashes(lang, names)
+            joined = known(_pair_hashes(hashes[codes]))
+            codes = np.where(known(hashes)[codes], codes, rare)
             columns, open_ = [codes], codes != rare
             edge = codes
             for k in range(1, longest):
                 following = np.full(len(codes), end, dtype=np.int64)
                 same = pieces[k:] == pieces[:-k]
-                following[: len(same)][same] = codes[k:][same]
+                following[: len(same)][same] = np.where(joined[k - 1 :], codes[k:], rare)[same]
                 following[~open_] = end
                 open_ = open_ & (following < end)
                 columns.append(following)
                 edge = pd.factorize(edge)[0] * np.int64(len(names) + 2) + following
-            number, distinct = pd.factorize(edge)
-            first = np.zeros(len(distinct), dtype=np.int64)
-            first[number[::-1]] = np.arange(len(number))[::-1]
+            # In order, the edges of a node are neighbours, so that their rows compress well.
+            _, first, times = np.unique(edge, return_index=True, return_counts=True)
             # The end of a piece is a null, which joining leaves out.
             spelled = pa.concat_arrays([names, pa.array([None, RARE], type=names.type)])
             word = [spelled.take(pa.array(c[first])) for c in columns]
             node = pc.binary_join_element_wise(*word[:-1], pa.scalar(" ", names.type), null_handling="skip")
-            counts = pa.array(np.bincount(number))
+            counts = pa.array(times)
             for at in range(0, len(node), _BATCH_ROWS):
                 part = [x[at : at + _BATCH_ROWS] for x in (node, word[-1], counts)]
                 langs = pa.array([lang] * len(part[0]), pa.string())
@@ -151,10 +164,11 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     # Equal edges of a chunk are summed already.  All edges of a node meet in one task, at most one for each chunk and
     # frequent word, so that edges and the flow out of their node need a single exchange.
     edges = edges.repartition("lang", "phrase").groupBy("lang", "phrase", "last").agg(F.sum("n").alias("n"))
-    whole = F.struct(F.concat_ws(" ", "phrase", "last").alias("phrase"), "n")
     heavy = F.col("last").isNotNull() & (F.col("last") != RARE) & (F.col("n") >= least)
-    nodes = edges.groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.collect_list(F.when(heavy, whole)).alias("heavy"))
-    counts = nodes.select("lang", F.inline(F.concat("heavy", F.array(F.struct("phrase", "n")))))
+    # A heavy edge counts for itself and for its node, any other edge for its node alone.  The node's rows have no last word.
+    node = F.array(F.lit(None).cast("string"))
+    flows = edges.select("lang", "phrase", "n", F.explode(F.when(heavy, F.concat(node, F.array("last"))).otherwise(node)).alias("last"))
+    counts = flows.groupBy("lang", "phrase", "last").agg(F.sum("n").alias("n")).select("lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "n")
     for size in range(longest - 2, -1, -1):
         # All that flows out of a phrase's node begins with the phrase; what has no more words than it ends a piece there.
         words, phrase = _size(F.col("phrase")), F.col("phrase")

@@ -76,6 +76,15 @@ def test_counts_are_exact_when_rare_words_pass_the_filter(docs, monkeypatch):
     assert sorted(map(tuple, phrases.collocations(docs).drop("passage_words").collect())) == plain_collocations(made_up_texts(), 10, 2000)
 
 
+def test_edges_end_at_rare_pairs(spark):
+    # Frequent words in random order, made up for the test: no two of them are neighbours ten times.
+    rng = random.Random(5)
+    rows = spark.createDataFrame([("en", " ".join(rng.choices([f"w{k}" for k in range(60)], k=3000)))], "lang string, text string")
+    bitmap = phrases.frequent_words(rows, 10)
+    edges = rows.mapInArrow(phrases._count_edges(lambda: bitmap, 3), "lang string, phrase string, last string, n long")
+    assert edges.count() < 70 and edges.agg(F.sum("n")).first()[0] == 3000
+
+
 def test_passages_are_compacted(docs, spark):
     passage = {r["phrase"]: r["passage_words"] for r in phrases.collocations(docs).where("lang = 'en'").collect()}
     assert passage["w0 w1 w2"] == passage["w57 w58 w59"] == 60
