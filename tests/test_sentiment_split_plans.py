@@ -44,6 +44,19 @@ def test_sentiment_rules(spark):
         assert total == pytest.approx(1.0) or total == 0.0
 
 
+def test_modifiers_reach_three_words_far(spark):
+    s = _scores(spark, ["it is not so very good", "not one of them good", "not any of good", "one two three good"])
+    assert s[0]["compound"] < 0 < s[1]["compound"] == s[3]["compound"]
+    assert s[2]["compound"] < 0
+
+
+def test_other_words_are_dropped_before_sorting(spark):
+    docs = spark.createDataFrame([(1, "plain words and good ones")], "review_id long, text string")
+    scored = sentiment.sentiment_scores(docs, _lexicon(spark), _modifiers(spark))
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "OR isnotnull(" in plan[plan.rindex("Window") :]
+
+
 def test_lexicon_valence_collisions_and_stripping(spark):
     raw = spark.createDataFrame(
         [(1, "GOOD, good! (bad)"), (2, None), (3, "goodness")], "review_id long, review_text string")
