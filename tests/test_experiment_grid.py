@@ -107,3 +107,16 @@ def test_categories_stay_text(spark, scratch):
     spark.createDataFrame(row, json_reviews.CLEAN_SCHEMA).write.partitionBy("category").parquet(scratch + "/t")
     assert json_reviews.read_clean_table(spark, scratch + "/t").first()["category"] == "007"
     assert math.isclose(math.exp(chisq.log_p_value(3.841458820694124, 1)), 0.05)
+
+
+@pytest.mark.parametrize("vectorizer", ["tfidf", "bigram"])
+def test_kept_training_rows_hold_no_text(spark, reviews, monkeypatch, vectorizer):
+    kept, keep = [], experiments.cached
+    monkeypatch.setattr(experiments, "cached", lambda df: kept.append(set(df.columns)) or keep(df))
+    spec = features.FeatureSpec(vectorizer=vectorizer, num_features=64, ngram_vocab=16, min_doc_freq=1)
+    rows = experiments.experiment_rows(reviews)
+    run = experiments.run_cell(spark, rows, "cell", spec, classifiers=("naive_bayes",)).rows
+    assert run.first()["total"] == experiments.test_side(rows).count()
+    assert not any("text" in columns for columns in kept)
+    with_vectors = [columns for columns in kept if "text_vec" in columns]
+    assert with_vectors and not any(columns & {"tokens", "filtered", "bigrams", "uni_vec", "bi_vec", "tf"} for columns in with_vectors)
