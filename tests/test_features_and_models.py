@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from plaudit.operators import terms
 from plaudit.operators.terms import hashed_term_count_rows
 from plaudit.plans import chisq, classifiers, features
 from plaudit.plans.chisq import log_p_value, ranked_selection
-from plaudit.plans.pca import PrincipalComponents
+from plaudit.plans.pca import PrincipalComponents, PrincipalComponentsModel
 from plaudit.session import sized_for_training
 
 BASE = [([1.0, 1.0, 0.0], 1.0), ([2.0, 0.0, 0.0], 0.0), ([3.0, 1.0, 1.0], 1.0), ([6.0, 0.0, 0.0], 0.0)]
@@ -219,3 +220,13 @@ def test_wide_sparse_rows_are_trained_on_in_more_parts(spark):
     assert sized_for_training(spark.createDataFrame(rows, ["features"]).coalesce(1)).rdd.getNumPartitions() == 2
     rows = [(Vectors.sparse(10, [1], [1.0]),)] * 100
     assert sized_for_training(spark.createDataFrame(rows, ["features"])).rdd.getNumPartitions() == 1
+
+
+def test_principal_axes_are_sent_out_once(spark, monkeypatch):
+    sent, send = [], SparkContext.broadcast
+    monkeypatch.setattr(SparkContext, "broadcast", lambda sc, value: sent.append(value) or send(sc, value))
+    model = PrincipalComponentsModel(np.eye(600, 400), "v", "p")  # large enough that a task would not carry them
+    df = spark.createDataFrame([(Vectors.sparse(600, [3], [2.0]),)], ["v"])
+    for _ in range(3):
+        assert model.transform(df).first()["p"][3] == 2.0
+    assert len(sent) == 1
