@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.llm import mixing
+from plaudit.llm.common import pack_numbers, unpack_numbers
 from plaudit.session import materialize
 
 SENT_WORDS = 500_000
@@ -145,17 +146,6 @@ def _split(texts: list[bytes]) -> Iterator[list[bytes]]:
         yield texts[some[0] : some[-1] + 1]
 
 
-def _packed(numbers: np.ndarray) -> bytes:
-    """The numbers compressed, first bytes first: the high bytes of small numbers are all alike."""
-    planes = np.ascontiguousarray(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T)
-    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
-
-
-def _unpacked(data: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, decompressed_size=8 * n, codec="zstd", asbytes=True), dtype=np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).ravel()
-
-
 def context_counts(batches: DataFrame, code: mixing.BitCode, shares: int) -> DataFrame:
     """``(batch, share, passed)``: ``path_counts`` of a batch's keys, in key order, over all training texts.
 
@@ -172,15 +162,15 @@ def context_counts(batches: DataFrame, code: mixing.BitCode, shares: int) -> Dat
                 n = np.diff(np.append(begin, len(keys)))
                 keys = keys[begin]
                 cuts = np.flatnonzero(np.diff(keys >> shift)) + 1
-                parts = [(int(k[0] >> shift), len(k), _packed(np.diff(k, prepend=np.uint64(0)).view(np.int64)), _packed(m))
+                parts = [(int(k[0] >> shift), len(k), pack_numbers(np.diff(k, prepend=np.uint64(0)).view(np.int64)), pack_numbers(m))
                          for k, m in zip(np.split(keys, cuts), np.split(n, cuts))]
                 yield pd.DataFrame(parts, columns=["share", "size", "keys", "n"]).assign(batch=batch, held_out=held_out)
 
     def add_up(part: pa.Table) -> pa.Table:
         sizes = part["size"].to_pylist()
-        keys = [np.cumsum(_unpacked(x, m).view(np.uint64), dtype=np.uint64) for x, m in zip(part["keys"].to_pylist(), sizes)]
+        keys = [np.cumsum(unpack_numbers(x, m).view(np.uint64), dtype=np.uint64) for x, m in zip(part["keys"].to_pylist(), sizes)]
         # Held-out texts ask and add nothing.
-        n = [_unpacked(x, m) * (not h) for x, m, h in zip(part["n"].to_pylist(), sizes, part["held_out"].to_pylist())]
+        n = [unpack_numbers(x, m) * (not h) for x, m, h in zip(part["n"].to_pylist(), sizes, part["held_out"].to_pylist())]
         every = np.concatenate(keys)
         order = np.argsort(every)
         every = every[order]
@@ -190,7 +180,7 @@ def context_counts(batches: DataFrame, code: mixing.BitCode, shares: int) -> Dat
         nodes = code.length[known & np.uint64(255)] + 1
         first = np.cumsum(nodes) - nodes
         found = (np.searchsorted(known, k) for k in keys)
-        answers = [_packed(passed[mixing.places(first[at], nodes[at])]) for at in found]
+        answers = [pack_numbers(passed[mixing.places(first[at], nodes[at])]) for at in found]
         return pa.table({"batch": part["batch"], "share": part["share"], "passed": pa.array(answers, pa.binary())})
 
     listed = batches.select("batch", "held_out", "sizes", "text").mapInPandas(
@@ -221,7 +211,7 @@ def _keys(code: mixing.BitCode, texts: list[bytes], shares: int) -> tuple[np.nda
 
 
 def _passed(answers: list[bytes], nodes: list[int]) -> np.ndarray:
-    return np.concatenate([_unpacked(x, n) for x, n in zip(answers, nodes)])
+    return np.concatenate([unpack_numbers(x, n) for x, n in zip(answers, nodes)])
 
 
 def fit_batches(batches: DataFrame, counts: DataFrame, code: mixing.BitCode, shares: int) -> DataFrame:

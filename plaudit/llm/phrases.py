@@ -7,11 +7,12 @@ shorter.  Equal edges are summed once over the whole corpus.  The count of every
 shorter phrase then follows from the graph: the flow out of its node, corrected
 by the pieces that end there, so no shorter phrase is ever counted in the texts.
 
-Most edges are unique and lead to rare words or pairs.  A word or a pair of
-neighbours below the least count cannot be part of a phrase, so edges are cut off
-there, and equal remainders are summed.  Which ones are rare is looked up in a bitmap
-of ``2 ** FILTER_BITS`` hashed words and pairs.  A rare one that shares its bit with a
-frequent one passes as frequent; that costs some space and changes no count.
+Most edges are unique.  Words in a row that are found less often than the least
+count cannot be part of a phrase, so an edge is cut off where its first words become
+rare, and equal remainders are summed.  Which runs of words are rare is looked up in a
+bitmap of ``2 ** FILTER_BITS`` bits, made from counts of their hashes.  A rare run that
+shares its bit with a frequent one passes as frequent; that costs some space and changes
+no count.
 
 Heavy edges that follow each other without a branch are compacted into one path:
 a passage that repeats as a whole.  Phrases tell how long the passage around them is.
@@ -31,15 +32,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plaudit.llm.common import pack_numbers, unpack_numbers
 from plaudit.session import materialize
 
 LEAST_COUNT = 10
 LONGEST = 3
 PHRASES_PER_LANGUAGE = 2000
 FILTER_BITS = 28
-RARE = "\t"  # stands for a rare word, or the end of a rare pair, and all that follows it; no word holds a tab
+KEY_BITS = 34  # of a hash, for counting: more than in the bitmap, so that many rare runs do not pass for a frequent one
+RUN = 3  # words in a row, at most, that are looked up in the bitmap
+SHARE_BITS = 10  # the first bits of a key tell the part in which it is counted
+RARE = "\t"  # stands for an edge that begins with a rare word; no word holds a tab
 _CHUNK_CHARS = 2_000_000
-_BATCH_ROWS = 100_000
+_BATCH_ROWS = 500_000
+_EDGE_SHARES = 512
+_KEYS_AT_ONCE = 4_000_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
@@ -77,63 +84,99 @@ def _hashes(lang: str, words: pa.Array) -> np.ndarray:
     return pd.util.hash_array(names, categorize=False)
 
 
-def _pair_hashes(hashes: np.ndarray) -> np.ndarray:
-    """A hash of every word and the next one, from those of the words in a row."""
-    return hashes[:-1] * _ODD + hashes[1:]
+def _run_hashes(hashes: np.ndarray, pieces: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 1 to ``RUN`` words in a row: a hash of those from each word on, and whether they lie in one piece."""
+    runs = hashes
+    yield runs, np.ones(len(runs), dtype=bool)
+    for k in range(1, RUN):
+        runs = runs[: len(hashes) - k] * _ODD + hashes[k:]
+        yield runs, pieces[k:] == pieces[: len(runs)]
 
 
-def _buckets(hashes: np.ndarray) -> np.ndarray:
-    """The bit of each word or pair in the bitmap."""
-    return (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+def _count_runs(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts of the keys of all runs of words, many to a row: sorted, as differences, and compressed."""
 
+    def listed(keys: np.ndarray) -> pa.RecordBatch:
+        keys, n = np.unique(keys, return_counts=True)
+        share = keys >> np.uint64(KEY_BITS - SHARE_BITS)
+        begin = np.flatnonzero(np.append(True, share[1:] != share[:-1]))
+        parts = [(pack_numbers(np.diff(k, prepend=k[:1])), pack_numbers(m)) for k, m in zip(
+            np.split(keys, begin[1:]), np.split(np.minimum(n, least), begin[1:]))]
+        return pa.RecordBatch.from_pydict({
+            "share": pa.array(share[begin].astype(np.int32)), "first": pa.array(keys[begin].astype(np.int64)),
+            "size": pa.array(np.diff(np.append(begin, len(keys)))),
+            "keys": pa.array([k for k, _ in parts], pa.binary()), "n": pa.array([m for _, m in parts], pa.binary()),
+        })
 
-def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for lang, texts in _chunks(batches):
-        codes, names, pieces = _words(texts)
-        hashes = _hashes(lang, names)
-        yield pd.DataFrame({"bucket": _buckets(hashes), "n": np.bincount(codes, minlength=len(names))})
-        pairs = _buckets(_pair_hashes(hashes[codes])[pieces[1:] == pieces[:-1]])
-        yield pd.DataFrame(dict(zip(("bucket", "n"), np.unique(pairs, return_counts=True))))
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for lang, texts in _chunks(b.to_pandas() for b in batches):
+            codes, names, pieces = _words(texts)
+            runs = _run_hashes(_hashes(lang, names)[codes], pieces)
+            held += [h[whole] >> np.uint64(64 - KEY_BITS) for h, whole in runs]
+            if sum(map(len, held)) >= _KEYS_AT_ONCE:
+                yield listed(np.concatenate(held))
+                held = []
+        if any(map(len, held)):
+            yield listed(np.concatenate(held))
+
+    return counted
 
 
 def frequent_words(rows: DataFrame, least: int) -> np.ndarray:
-    """A bitmap that holds every word and pair found ``least`` times or more in its language, and few others."""
-    counts = rows.mapInPandas(_count_words, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    at = F.col("bucket") + 1  # Spark counts the places of a bitmap from 1
-    bitmaps = counts.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(at).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
-    found = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8)
-    for part, bits in bitmaps.collect():  # 32 MB at most
-        found[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, dtype=np.uint8)
-    return found
+    """A bitmap that holds all runs of up to ``RUN`` words found ``least`` times or more in their language, and few others."""
+    width = 1 << (FILTER_BITS - SHARE_BITS)
+
+    def add_up(part: pa.Table) -> pa.Table:
+        sizes = part["size"].to_pylist()
+        keys = [np.cumsum(unpack_numbers(k, m)) + first for k, m, first in zip(part["keys"].to_pylist(), sizes, part["first"].to_pylist())]
+        keys, n = np.concatenate(keys), np.concatenate([unpack_numbers(x, m) for x, m in zip(part["n"].to_pylist(), sizes)])
+        order = np.argsort(keys)
+        keys = keys[order]
+        begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        found = keys[begin[np.add.reduceat(n[order], begin) >= least]]
+        bits = np.zeros(width, dtype=bool)
+        bits[(found >> (KEY_BITS - FILTER_BITS)) % width] = True
+        return pa.table({"share": part["share"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+    counts = rows.mapInArrow(_count_runs(least), "share int, first long, size long, keys binary, n binary")
+    bitmap = np.zeros((1 << SHARE_BITS, width // 8), dtype=np.uint8)
+    for share, bits in counts.groupBy("share").applyInArrow(add_up, "share int, bits binary").collect():  # 32 MB at most
+        bitmap[share] = np.frombuffer(bits, dtype=np.uint8)
+    return bitmap.ravel()
 
 
 def _count_edges(frequent: Callable[[], np.ndarray],
                  longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = frequent()
-        known = lambda hashes: (bitmap[(at := _buckets(hashes)) >> 3] >> (at & 7) & 1).astype(bool)
+
+        def known(hashes: np.ndarray) -> np.ndarray:
+            at = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+            return (bitmap[at >> 3] >> (at & 7) & 1).astype(bool)
+
         for lang, texts in _chunks(b.to_pandas() for b in batches):
             codes, names, pieces = _words(texts)
             if not len(codes):
                 continue
             end, rare = len(names), len(names) + 1
-            hashes = _hashes(lang, names)
-            joined = known(_pair_hashes(hashes[codes]))
-            codes = np.where(known(hashes)[codes], codes, rare)
-            columns, open_ = [codes], codes != rare
-            edge = codes
-            for k in range(1, longest):
-                following = np.full(len(codes), end, dtype=np.int64)
-                same = pieces[k:] == pieces[:-k]
-                following[: len(same)][same] = np.where(joined[k - 1 :], codes[k:], rare)[same]
+            codes = codes.astype(np.int32)
+            columns, open_ = [], np.ones(len(codes), dtype=bool)
+            edge = np.zeros(len(codes), dtype=np.int64)
+            passes = [known(runs) for runs, _ in _run_hashes(_hashes(lang, names)[codes], pieces)]
+            for k in range(longest):
+                following = np.full(len(codes), end, dtype=np.int32)
+                same = pieces[k:] == pieces[: max(len(pieces) - k, 0)]
+                # The run of words that ends here; in a long edge it begins after the edge does.
+                size = min(k + 1, RUN)
+                following[: len(same)][same] = np.where(passes[size - 1][k + 1 - size :], codes[k:], end if k else rare)[same]
                 following[~open_] = end
                 open_ = open_ & (following < end)
                 columns.append(following)
                 edge = pd.factorize(edge)[0] * np.int64(len(names) + 2) + following
             # In order, the edges of a node are neighbours, so that their rows compress well.
             _, first, times = np.unique(edge, return_index=True, return_counts=True)
-            # The end of a piece is a null, which joining leaves out.
+            # The end of an edge, at a rare run or the end of a piece, is a null, which joining leaves out.
             spelled = pa.concat_arrays([names, pa.array([None, RARE], type=names.type)])
             word = [spelled.take(pa.array(c[first])) for c in columns]
             node = pc.binary_join_element_wise(*word[:-1], pa.scalar(" ", names.type), null_handling="skip")
@@ -147,6 +190,46 @@ def _count_edges(frequent: Callable[[], np.ndarray],
     return counted
 
 
+def _pack_edges(edges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The edges of one language and one share of the nodes in a row, compressed."""
+    for batch in edges:
+        share = (pd.util.hash_array(batch["phrase"].to_numpy(zero_copy_only=False), categorize=False) % _EDGE_SHARES).astype(np.int32)
+        order = np.argsort(share, kind="stable")
+        share, n = share[order], batch["n"].to_numpy()[order]
+        phrase, last = (batch[c].take(pa.array(order)).cast(pa.large_string()) for c in ("phrase", "last"))
+        # No word holds a line end.
+        lines = pc.binary_join_element_wise(phrase, pc.fill_null(last, ""), *(pa.scalar(x, pa.large_string()) for x in ("", "\n")))
+        cuts = np.append(np.flatnonzero(np.append(True, share[1:] != share[:-1])), len(share))
+        places = np.frombuffer(lines.buffers()[1], dtype=np.int64)[cuts].tolist()
+        text = lines.buffers()[2]
+        yield pa.RecordBatch.from_pydict({
+            "share": pa.array(share[cuts[:-1]]), "lang": batch["lang"][: len(cuts) - 1],
+            "size": pa.array(np.diff(cuts)), "length": pa.array(np.diff(places)),
+            "edges": pa.array([pa.compress(text[a:b], codec="zstd", asbytes=True) for a, b in zip(places, places[1:])], pa.binary()),
+            "n": pa.array([pack_numbers(n[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
+        })
+
+
+def _sum_edges(least: int) -> Callable[[pa.Table], pa.Table]:
+    """Sums up the edges of a share: the count of every node, and of every edge found ``least`` times or more."""
+
+    def summed(part: pa.Table) -> pa.Table:
+        found = []
+        for lang, size, length, edges, n in zip(*(part[c].to_pylist() for c in ("lang", "size", "length", "edges", "n"))):
+            text = pa.decompress(edges, decompressed_size=length, codec="zstd", asbytes=True).decode()
+            words = pc.split_pattern(pa.array([text], pa.large_string()), "\n").flatten()
+            found.append(pa.table({"lang": pa.repeat(lang, size), "phrase": words.take(pa.array(np.arange(0, 2 * size, 2))),
+                                   "last": words.take(pa.array(np.arange(1, 2 * size, 2))), "n": unpack_numbers(n, size)}))
+        edges = pa.concat_tables(found).group_by(["lang", "phrase", "last"]).aggregate([("n", "sum")]).rename_columns(["lang", "phrase", "last", "n"])
+        nodes = edges.group_by(["lang", "phrase"]).aggregate([("n", "sum")]).rename_columns(["lang", "phrase", "n"])
+        heavy = edges.filter((pc.field("last") != "") & (pc.field("n") >= least))
+        whole = pc.binary_join_element_wise(heavy["phrase"], heavy["last"], pa.scalar(" ", pa.large_string()))
+        both = pa.concat_tables([nodes, pa.table({"lang": heavy["lang"], "phrase": whole, "n": heavy["n"]})])
+        return both.set_column(1, "phrase", both["phrase"].cast(pa.string()))
+
+    return summed
+
+
 def _size(phrase: Column) -> Column:
     return F.when(phrase == "", 0).otherwise(F.length(phrase) - F.length(F.replace(phrase, F.lit(" "), F.lit(""))) + 1)
 
@@ -160,15 +243,11 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     lang = F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit("und"))
     rows = docs.select(lang.alias("lang"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
     bitmap = docs.sparkSession.sparkContext.broadcast(frequent_words(rows, least))
-    edges = rows.mapInArrow(_count_edges(lambda: bitmap.value, longest), "lang string, phrase string, last string, n long")
-    # Equal edges of a chunk are summed already.  All edges of a node meet in one task, at most one for each chunk and
-    # frequent word, so that edges and the flow out of their node need a single exchange.
-    edges = edges.repartition("lang", "phrase").groupBy("lang", "phrase", "last").agg(F.sum("n").alias("n"))
-    heavy = F.col("last").isNotNull() & (F.col("last") != RARE) & (F.col("n") >= least)
-    # A heavy edge counts for itself and for its node, any other edge for its node alone.  The node's rows have no last word.
-    node = F.array(F.lit(None).cast("string"))
-    flows = edges.select("lang", "phrase", "n", F.explode(F.when(heavy, F.concat(node, F.array("last"))).otherwise(node)).alias("last"))
-    counts = flows.groupBy("lang", "phrase", "last").agg(F.sum("n").alias("n")).select("lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "n")
+    count = _count_edges(lambda: bitmap.value, longest)
+    edges = rows.mapInArrow(lambda batches: _pack_edges(count(batches)),
+                            "share int, lang string, size long, length long, edges binary, n binary")
+    # All edges of a node meet in one share, so that edges and the flow out of their node need a single exchange.
+    counts = edges.groupBy("share").applyInArrow(_sum_edges(least), "lang string, phrase string, n long")
     for size in range(longest - 2, -1, -1):
         # All that flows out of a phrase's node begins with the phrase; what has no more words than it ends a piece there.
         words, phrase = _size(F.col("phrase")), F.col("phrase")

@@ -85,6 +85,29 @@ def test_edges_end_at_rare_pairs(spark):
     assert edges.count() < 70 and edges.agg(F.sum("n")).first()[0] == 3000
 
 
+def test_edges_end_at_rare_triples(spark):
+    # Frequent pairs in random order, made up for the test: every pair of neighbours is frequent, no three words in a row are.
+    rng = random.Random(7)
+    words = rng.choices([f"w{k}" for k in range(12)], k=3000)
+    rows = spark.createDataFrame([("en", " ".join(words))], "lang string, text string")
+    pairs, triples = Counter(zip(words, words[1:])), Counter(zip(words, words[1:], words[2:]))
+    assert min(pairs.values()) >= 8 and max(triples.values()) < 12
+    bitmap = phrases.frequent_words(rows, 12)
+    edges = rows.mapInArrow(phrases._count_edges(lambda: bitmap, 3), "lang string, phrase string, last string, n long")
+    assert edges.count() <= len(pairs) + 12 and edges.agg(F.sum("n")).first()[0] == 3000
+
+
+@pytest.mark.parametrize("longest", [2, 4])
+def test_phrases_of_other_lengths_are_counted_exactly(docs, longest):
+    expected = Counter()
+    for _, t, lang, *_ in made_up_texts():
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (t or "").translate(LOWER)):
+            w = re.findall(r"[^\x20\x09]+", piece)
+            expected.update((lang or "und", " ".join(w[k : k + n])) for n in range(1, longest + 1) for k in range(len(w) - n + 1))
+    found = phrases.phrase_counts(docs, longest=longest).where("phrase != ''").collect()
+    assert {(r["lang"], r["phrase"]): r["n"] for r in found} == {key: n for key, n in expected.items() if n >= 10}
+
+
 def test_passages_are_compacted(docs, spark):
     passage = {r["phrase"]: r["passage_words"] for r in phrases.collocations(docs).where("lang = 'en'").collect()}
     assert passage["w0 w1 w2"] == passage["w57 w58 w59"] == 60
